@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tablesift.functions import typemap
 from tablesift.functions.numbers import mib, percent_text, two_decimals_text
 from tablesift.functions.text import col
-from tablesift.operators.cleanse import PRESENT_PREFIX, REASON_COLUMN, visible_columns
+from tablesift.operators.cleanse import HIDDEN_PREFIX, PRESENT_PREFIX, REASON_COLUMN, visible_columns
 
 DEAD = "MUERTA (BORRAR)"
 ACTIVE = "ACTIVA"
@@ -72,7 +72,7 @@ def row_bytes(df: DataFrame) -> Column:
     fixed = 0
     parts = []
     for f in df.schema.fields:
-        if f.name.startswith(PRESENT_PREFIX) or f.name == REASON_COLUMN:
+        if f.name.startswith(HIDDEN_PREFIX) or f.name == REASON_COLUMN:
             continue
         dt = f.dataType
         if isinstance(dt, FIXED_WIDTH_TYPES):
