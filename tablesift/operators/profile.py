@@ -89,16 +89,21 @@ def row_bytes(df: DataFrame) -> Column:
     return total
 
 
-def row_mode_metrics(df: DataFrame, dirty: Column | None = None) -> DataFrame:
-    """One-row aggregate of a cleansed frame: rows, bytes, clean (when a dirty
-    condition is given) and n<i>, the null count of the i-th visible column
-    (NaN counted as null, binary judged before masking)."""
-    cols = visible_columns(df)
+def row_mode_metric_columns(df: DataFrame, dirty: Column | None = None, columns=None) -> list[Column]:
+    """Aggregate columns of the row-mode profile: rows, bytes, clean (when a
+    dirty condition is given) and n<i>, the null count of the i-th profiled
+    column (NaN counted as null, binary judged before masking)."""
+    cols = visible_columns(df) if columns is None else columns
     aggs = [F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(df)).alias("bytes")]
     if dirty is not None:
         aggs.append(F.count_if(~dirty).alias("clean"))
     aggs += [F.count_if(_row_mode_null(df, c)).alias(f"n{i}") for i, c in enumerate(cols)]
-    return df.agg(*aggs)
+    return aggs
+
+
+def row_mode_metrics(df: DataFrame, dirty: Column | None = None) -> DataFrame:
+    """One-row aggregate of `row_mode_metric_columns` over a cleansed frame."""
+    return df.agg(*row_mode_metric_columns(df, dirty))
 
 
 def column_detail_rows(df: DataFrame, metrics: DataFrame, tabla: str) -> DataFrame:
