@@ -342,3 +342,35 @@ def report_file_manifest(spark: SparkSession, root: str) -> DataFrame:
         store_row_report(spark, root, store, t)
     export_profiles(column_profile(spark, root), store.path("export"))
     return file_manifest(spark, store.root)
+
+
+# --- recovery from run logs ----------------------------------------------------------------
+
+RECOVERY_CUTOFF = "2025-05-01 00:00:00"
+
+
+def rebuild_master_report(spark: SparkSession, root: str, out: str, cutoff: str = RECOVERY_CUTOFF) -> DataFrame:
+    """Rebuild a lost master report into `out`: the volume lists from the run
+    logs and the general section and type catalog from the stored reports
+    written strictly before `cutoff`.  Constraint detail cannot be recovered
+    from logs and is left out.  Stops when no report qualifies."""
+    from tablesift.operators import logs as lg
+    events = lg.parse_run_log(read_table(spark, root, "run_log"))
+    lists = lg.volume_findings_from_events(events).select("lista", "nombre", "registros")
+    summary = read_table(spark, root, "report_summary")
+    limit = F.lit(cutoff).cast("timestamp_ntz")
+    before = summary.where(F.col("written_at") < limit)
+    if not _non_empty(before):
+        raise ValueError(f"no stored report was written before {cutoff}")
+    general = ms.general_inventory(before)
+    types = ms.type_catalog_mixed(before, read_table(spark, root, "report_columns"))
+    store = rp.ReportStore(spark, out)
+    sections = master_sections(general, types, None, lists)
+    store.write_master(sections)
+    return _master_counts(store, list(sections))
+
+
+def rebuild_report_from_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Recover the master report from logs and pre-cutoff reports into a
+    separate location; sections and row counts read back."""
+    return rebuild_master_report(spark, root, new_work_dir(spark, "recovered-master"))
