@@ -54,17 +54,18 @@ def drop_heavy_columns(df: DataFrame, keywords=HEAVY_KEYWORDS) -> DataFrame:
     return df.select(*[col(c) for c in keep])
 
 
-def _utc_wall_clock(spark: SparkSession, c: Column, dt: T.DataType) -> Column:
-    if isinstance(dt, T.TimestampType):
-        tz = spark.conf.get("spark.sql.session.timeZone", "UTC")
-        return F.convert_timezone(F.lit(tz), F.lit("UTC"), c.cast("timestamp_ntz"))
-    return c
-
-
 def datetime_text(spark: SparkSession, c: Column, dt: T.DataType) -> Column:
     """Date or timestamp as 'yyyy-MM-dd HH:mm:ss' of its UTC wall clock;
-    fractions of a second are dropped."""
-    return F.date_format(_utc_wall_clock(spark, c, dt), DATETIME_TEXT_FORMAT)
+    fractions of a second are dropped, not rounded.
+
+    Wall-clock timestamps and dates are cast to text directly, which involves
+    no time zone; instants are first moved to their UTC wall clock."""
+    if isinstance(dt, T.DateType):
+        return F.concat(c.cast("string"), F.lit(" 00:00:00"))
+    if isinstance(dt, T.TimestampType):
+        tz = spark.conf.get("spark.sql.session.timeZone", "UTC")
+        c = F.convert_timezone(F.lit(tz), F.lit("UTC"), c.cast("timestamp_ntz"))
+    return F.substring(c.cast("string"), 1, 19)
 
 
 def normalize_types(df: DataFrame) -> DataFrame:

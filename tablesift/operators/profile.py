@@ -191,13 +191,31 @@ def column_cardinality(df: DataFrame, tabla: str) -> DataFrame:
         F.col("c.non_null").cast("long").alias("non_null"))
 
 
-def approx_cardinality(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values per column in one
-    pass; `rsd` is the relative standard deviation of each estimate."""
-    cols = df.columns
-    m = df.agg(*[F.approx_count_distinct(col(c), rsd).alias(f"a{i}") for i, c in enumerate(cols)])
-    structs = [F.struct(F.lit(c).alias("COLUMNA"), F.col(f"a{i}").cast("double").alias("approx_distinct"))
-               for i, c in enumerate(cols)]
+def _sketch_key(name: str, dt: T.DataType) -> Column:
+    """A value the HLL sketch accepts that keeps distinct values distinct:
+    strings, binary and integers as they are, other types as text (NaN is one
+    value; -0.0 and 0.0 are one value, as they compare equal)."""
+    c = col(name)
+    if isinstance(dt, (T.StringType, T.BinaryType, T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        return c
+    if isinstance(dt, (T.FloatType, T.DoubleType)):
+        return F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double")).cast("string")
+    if isinstance(dt, (T.ArrayType, T.MapType, T.StructType)):
+        return F.to_json(c)
+    return c.cast("string")
+
+
+def approx_cardinality(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null values per column in one pass, from one
+    HyperLogLog sketch per column with 2^lg_config_k buckets (relative
+    standard error about 1.04 / sqrt(2^lg_config_k), 0.8% at 14; small
+    cardinalities are counted exactly).  Sketches merge across tasks, so the
+    pass needs no shuffle of values."""
+    fields = df.schema.fields
+    m = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_key(f.name, f.dataType), lg_config_k)).alias(f"a{i}")
+                 for i, f in enumerate(fields)])
+    structs = [F.struct(F.lit(f.name).alias("COLUMNA"), F.col(f"a{i}").cast("double").alias("approx_distinct"))
+               for i, f in enumerate(fields)]
     return m.select(F.explode(F.array(*structs)).alias("c")).select("c.*")
 
 

@@ -55,8 +55,9 @@ def column_length_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_column_cardinality(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct values per column of the largest table (1% RSD)."""
-    return pf.approx_cardinality(read_table(spark, root, SOURCE_TABLES[LARGEST_SOURCE]), rsd=0.01)
+    """Estimated distinct values per column of the largest table; relative
+    standard error about 0.8% per estimate."""
+    return pf.approx_cardinality(read_table(spark, root, SOURCE_TABLES[LARGEST_SOURCE]), lg_config_k=14)
 
 
 def approx_text_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
