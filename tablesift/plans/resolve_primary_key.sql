@@ -8,6 +8,6 @@ cc AS (SELECT DISTINCT c.owner, c.table_name, c.constraint_name, c.constraint_ty
   FROM (SELECT DISTINCT owner, constraint_name, constraint_type, table_name FROM dict_constraints WHERE owner = 'EMPLEO') c
   JOIN (SELECT DISTINCT owner, constraint_name, column_name, position FROM dict_cons_columns WHERE owner = 'EMPLEO') cc
   ON c.owner = cc.owner AND c.constraint_name = cc.constraint_name),
-pk AS (SELECT table_name, list(column_name ORDER BY constraint_name, position, column_name) AS pk_columns
+pk AS (SELECT table_name, list(column_name ORDER BY constraint_name, position NULLS FIRST, column_name) AS pk_columns
        FROM cc WHERE constraint_type = 'P' GROUP BY table_name)
 SELECT n.TABLA, pk.pk_columns FROM names n LEFT JOIN pk ON pk.table_name = n.TABLA
