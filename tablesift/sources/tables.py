@@ -29,3 +29,19 @@ def read_sources(spark: SparkSession, root: str, names: dict | None = None) -> d
     """Catalog name -> raw source DataFrame, in catalog-name order."""
     names = SOURCE_TABLES if names is None else names
     return {tabla: read_table(spark, root, ds) for tabla, ds in sorted(names.items())}
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+                    partition_column: str | None = None, lower_bound: int | None = None,
+                    upper_bound: int | None = None, num_partitions: int | None = None,
+                    fetch_size: int = 30000) -> DataFrame:
+    """Read a table of a live database in parallel slices of a numeric or
+    date column; rows stream in `fetch_size` batches per slice."""
+    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", table)
+              .option("fetchsize", fetch_size))
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower_bound)
+                  .option("upperBound", upper_bound).option("numPartitions", num_partitions))
+    return reader.load()
