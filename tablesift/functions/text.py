@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # Characters deleted by scrubbing: C0 controls except tab, LF and CR, plus the
 # Unicode replacement character U+FFFD.  DEL (U+007F) is kept.
 SCRUB_CLASS = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\x{FFFD}]"
+SCRUB_CHARS = "".join(chr(i) for i in [*range(0x00, 0x09), 0x0B, 0x0C, *range(0x0E, 0x20), 0xFFFD])
 
 # White space as Python's str.strip() understands it (str.isspace), so that
 # listings and log names are stripped the same way whatever produced them.
@@ -32,8 +33,9 @@ def col(name: str) -> Column:
 
 
 def scrub(c: Column) -> Column:
-    """Delete control and replacement characters; null stays null."""
-    return F.regexp_replace(c, SCRUB_CLASS, "")
+    """Delete control and replacement characters; null stays null.  A
+    character-set deletion, cheaper per value than a regular expression."""
+    return F.translate(c, SCRUB_CHARS, "")
 
 
 def strip(c: Column) -> Column:

@@ -12,7 +12,7 @@ from tablesift.functions.text import col, has_question_mark, is_invalid_email, s
 from tablesift.operators import cleanse as cl
 from tablesift.operators import profile as pf
 from tablesift.operators import rules as ru
-from tablesift.plans.settings import rule_settings, sensitive_names, with_sensitivity
+from tablesift.plans.settings import declared_keys, rule_settings, sensitive_names, with_sensitivity
 from tablesift.session import new_work_dir
 from tablesift.sources.tables import SOURCE_TABLES, read_table
 
@@ -208,7 +208,9 @@ def table_summary(spark: SparkSession, root: str) -> DataFrame:
     """Row-mode summary (rows, size, clean and dirty rows, columns, dead
     columns, sensitivity, quality index) of each source table."""
     sens = sensitive_names(spark, root)
-    parts = [row_audit(spark, root, t).summary(sens) for t in sorted(SOURCE_TABLES)]
+    keys = declared_keys(spark, root, sorted(SOURCE_TABLES))
+    parts = [row_audit(spark, root, t, settings=rule_settings(spark, root, t, keys[t])).summary(sens)
+             for t in sorted(SOURCE_TABLES)]
     return _union(parts)
 
 

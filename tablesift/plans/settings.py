@@ -36,8 +36,17 @@ def declared_key(spark: SparkSession, root: str, tabla: str, owner: str = AUDITE
     return CONFIGURED_KEYS.get(tabla, ())
 
 
-def rule_settings(spark: SparkSession, root: str, tabla: str) -> RuleSettings:
-    return RuleSettings(key=declared_key(spark, root, tabla), required=REQUIRED_COLUMNS.get(tabla, ()))
+def declared_keys(spark: SparkSession, root: str, tables, owner: str = AUDITED_OWNER) -> dict[str, tuple[str, ...]]:
+    """Declared primary keys of several tables in one lookup."""
+    tables = list(tables)
+    pk = cat.primary_keys(constraint_columns(spark, root, owner).where(F.col("table_name").isin(tables)))
+    found = {r["TABLA"]: tuple(r["pk_columns"]) for r in pk.collect() if r["pk_columns"]}
+    return {t: found.get(t, CONFIGURED_KEYS.get(t, ())) for t in tables}
+
+
+def rule_settings(spark: SparkSession, root: str, tabla: str, key: tuple[str, ...] | None = None) -> RuleSettings:
+    key = declared_key(spark, root, tabla) if key is None else key
+    return RuleSettings(key=key, required=REQUIRED_COLUMNS.get(tabla, ()))
 
 
 def sensitive_names(spark: SparkSession, root: str) -> DataFrame:

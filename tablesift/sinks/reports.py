@@ -120,7 +120,8 @@ class ReportStore:
     # --- reading ---------------------------------------------------------------------
 
     def read_section(self, section: str, schema) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(section))
+        """Read a stored section; an unreadable report file is skipped."""
+        return self.spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(self.path(section))
 
     def has_section(self, section: str) -> bool:
         from tablesift.session import hadoop_path_exists

@@ -155,3 +155,21 @@ def test_latest_reports_and_cutoff(spark):
     assert latest == {"A": (2, 2), "B": (4, 2), "C": (5, 1)}
     before = sorted(r["report_id"] for r in ms.reports_as_of(df, "2025-05-01 00:00:00").collect())
     assert before == [1, 5]
+
+
+def test_text_logs_get_line_numbers_per_file(spark, tmp_path):
+    from tablesift.sources.textlog import read_text_lines
+    a = [f"2024-01-01 08:00:{i % 60:02d},000 [INFO] line {i}" for i in range(3000)]
+    b = ["first", "second", "third"]
+    (tmp_path / "a.log").write_text("\n".join(a) + "\n")
+    (tmp_path / "b.log").write_bytes(("\r\n".join(b) + "\r\n").encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = read_text_lines(spark, str(tmp_path), strip_cr=True).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    by_file = {}
+    for r in got:
+        by_file.setdefault(r["file"].rsplit("/", 1)[1], {})[r["line_no"]] = r["value"]
+    assert by_file["a.log"] == {i + 1: v for i, v in enumerate(a)}
+    assert by_file["b.log"] == {1: "first", 2: "second", 3: "third"}
