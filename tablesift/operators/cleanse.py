@@ -14,16 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesift.functions.text import col, quote, scrub
+from tablesift.functions.text import col, scrub
 
 # Keywords that mark a column as heavy (large text, XML, attachments) when the
 # upper-cased column name contains one of them.  Such columns are left out of
 # row profiling.
 HEAVY_KEYWORDS = ("DESCRIPCION", "COMENTARIO", "OBSERVACION", "XML", "DATA", "IMG", "FILE")
 
-# Fixed text form of date and time values, so out-of-range years survive.
-DATETIME_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 REASON_COLUMN = "REJECTION_REASON"
 PRESENT_PREFIX = "__present__"
 
@@ -153,7 +150,7 @@ def presence_flag(df: DataFrame, name: str) -> str | None:
 
 
 __all__ = [
-    "HEAVY_KEYWORDS", "DATETIME_TEXT_FORMAT", "REASON_COLUMN", "CleanseOptions", "cleanse",
+    "HEAVY_KEYWORDS", "REASON_COLUMN", "CleanseOptions", "cleanse",
     "drop_heavy_columns", "normalize_types", "mask_binary", "scrub_control_chars",
-    "heavy_columns", "is_heavy", "visible_columns", "drop_hidden", "presence_flag", "quote",
+    "heavy_columns", "is_heavy", "visible_columns", "drop_hidden", "presence_flag",
 ]

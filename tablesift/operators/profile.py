@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablesift.functions import typemap
-from tablesift.functions.numbers import mib, percent_text, two_decimals_text
+from tablesift.functions.numbers import mib, percent_text
 from tablesift.functions.text import col
 from tablesift.operators.cleanse import HIDDEN_PREFIX, PRESENT_PREFIX, REASON_COLUMN, visible_columns
 
@@ -281,5 +281,5 @@ __all__ = [
     "DEAD", "ACTIVE", "row_count", "volume_class", "volume_list_name", "row_bytes", "row_mode_metrics",
     "column_detail_rows", "summary_row", "null_counts", "dead_columns", "column_cardinality",
     "approx_cardinality", "length_profile", "approx_length_quantiles", "duplicate_key_groups",
-    "size_from_stats", "two_decimals_text",
+    "size_from_stats",
 ]

@@ -17,13 +17,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesift.functions import typemap
 from tablesift.operators import catalog as cat
 from tablesift.operators import master as ms
 from tablesift.operators import profile as pf
-from tablesift.operators.cleanse import REASON_COLUMN, visible_columns
+from tablesift.operators.cleanse import visible_columns
 from tablesift.plans import profiles as pp
-from tablesift.plans.catalog import build_table_catalog, catalog_names
+from tablesift.plans.catalog import catalog_names
 from tablesift.plans.rows import COLUMN_DETAIL_COLUMNS, SUMMARY_COLUMNS, column_profile, row_audit
 from tablesift.plans.settings import MASSIVE_ABOVE, constraint_columns, sensitive_names, with_sensitivity
 from tablesift.session import new_work_dir
@@ -71,7 +70,7 @@ def store_row_report(spark: SparkSession, root: str, store: rp.ReportStore, tabl
             store.write_section(spark.createDataFrame([(tabla, rows, "MASIVA")], rp.VOLUME_SCHEMA), "volume")
             store.write_status(tabla, "SKIP_MASIVA")
             return
-    got = _write_rows(store, annotated, cols, tabla, metrics)
+    got = store.write_rows(annotated, cols, tabla, metrics)
     got = dict(got)
     got["clean"] = got.pop("__clean")
     m = _metrics_frame(spark, got, len(cols))
@@ -88,25 +87,6 @@ def store_row_report(spark: SparkSession, root: str, store: rp.ReportStore, tabl
     store.write_status(tabla, "EXITOSO")
 
 
-def _write_rows(store: rp.ReportStore, annotated: DataFrame, cols, tabla, metrics) -> dict:
-    """Observe metrics over the annotated frame (hidden flags included) and
-    write its visible columns plus the reason."""
-    from pyspark.sql import Observation
-    obs = Observation(f"rows-{tabla}")
-    dirty = F.col(REASON_COLUMN) != ""
-    observed = annotated.observe(obs, F.count_if(~dirty).alias("__clean"), F.count_if(dirty).alias("__dirty"), *metrics)
-    out = observed.select(*[F.col(f"`{c}`") for c in cols], F.col(REASON_COLUMN))
-    base = store.path("rows", tabla)
-    out.withColumn(rp.SECTION, F.when(~dirty, F.lit(rp.CLEAN)).otherwise(F.lit(rp.DIRTY))).write.mode(
-        "overwrite").partitionBy(rp.SECTION).parquet(base)
-    got = obs.get
-    empty = annotated.select(*[F.col(f"`{c}`") for c in cols], F.col(REASON_COLUMN)).limit(0)
-    for section, n in ((rp.CLEAN, got["__clean"]), (rp.DIRTY, got["__dirty"])):
-        if n == 0:
-            empty.write.mode("overwrite").parquet(f"{base}/{rp.SECTION}={section}")
-    return got
-
-
 def _audit_tables(spark: SparkSession, root: str) -> list[str]:
     """Catalog names that have a source table (a short list of names)."""
     names = catalog_names(spark, root).where(F.col("TABLA").isin(list(SOURCE_TABLES)))

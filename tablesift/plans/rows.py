@@ -75,6 +75,13 @@ def rejection_reasons(spark: SparkSession, root: str) -> DataFrame:
     return _visible(row_audit(spark, root, JOB_SEEKERS).annotated)
 
 
+def rejection_reasons_vacantes(spark: SparkSession, root: str) -> DataFrame:
+    """Cleansed job-offer rows with their ordered reasons: the declared key
+    is the (employer, sequence) pair and the numeric column whose name says
+    e-mail fails the address rule whenever it holds a value."""
+    return _visible(row_audit(spark, root, JOB_OFFERS).annotated)
+
+
 def _write_and_read(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(spark, purpose)
     df.write.mode("overwrite").parquet(path)
@@ -168,6 +175,19 @@ def quality_by_municipality(spark: SparkSession, root: str) -> DataFrame:
                     percent_text(F.col("total_rows") - F.col("dirty_rows"), F.col("total_rows")).alias("INDICE_CALIDAD"))
 
 
+def quality_by_employer(spark: SparkSession, root: str) -> DataFrame:
+    """Clean-row share of job offers per employer, to find the employers whose
+    offers are rejected most; one employer may hold a large share of offers,
+    which partial aggregation absorbs."""
+    from tablesift.functions.numbers import percent_text
+    a = row_audit(spark, root, JOB_OFFERS)
+    dirty = ru.dirty_column(a.flags)
+    g = a.joined.groupBy("ID_EMPRESA").agg(F.count(F.lit(1)).cast("long").alias("total_rows"),
+                                          F.count_if(dirty).cast("long").alias("dirty_rows"))
+    return g.select("ID_EMPRESA", "total_rows", "dirty_rows",
+                    percent_text(F.col("total_rows") - F.col("dirty_rows"), F.col("total_rows")).alias("INDICE_CALIDAD"))
+
+
 def duplicate_key_groups(spark: SparkSession, root: str) -> DataFrame:
     """Each repeated job-seeker key: rows sharing it and distinct versions."""
     raw = read_table(spark, root, SOURCE_TABLES[JOB_SEEKERS])

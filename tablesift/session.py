@@ -3,7 +3,6 @@ work folder where jobs write reports and cut lineage."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,4 +61,4 @@ def hadoop_path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-__all__ = ["local_session", "checkpoint_root", "new_work_dir", "hadoop_path_exists", "os"]
+__all__ = ["local_session", "checkpoint_root", "new_work_dir", "hadoop_path_exists"]

@@ -86,21 +86,25 @@ class ReportStore:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("TABLA").parquet(self.path(section)))
 
-    def write_rows(self, annotated: DataFrame, tabla: str, metrics: list) -> dict:
-        """Write clean and dirty rows of one table in one pass, gathering
-        `metrics` (aggregate columns) while writing.  Returns the metrics.
-        An empty section is still stored, typed, with no rows."""
+    def write_rows(self, annotated: DataFrame, columns: list[str], tabla: str, metrics: list) -> dict:
+        """Write the clean and dirty rows of one table in one pass: the
+        `columns` plus the reason, partitioned by SECTION.  The aggregate
+        `metrics` are gathered by observing that same pass and returned with
+        `__clean` and `__dirty` counts.  An empty section is still stored,
+        typed, with no rows."""
         obs = Observation(f"rows-{tabla}")
-        verdict = F.when(F.col(REASON_COLUMN) == "", F.lit(CLEAN)).otherwise(F.lit(DIRTY))
         dirty = F.col(REASON_COLUMN) != ""
         observed = annotated.observe(obs, F.count_if(~dirty).alias("__clean"), F.count_if(dirty).alias("__dirty"),
                                      *metrics)
+        out = observed.select(*[F.col(f"`{c}`") for c in columns], F.col(REASON_COLUMN))
         base = self.path("rows", tabla)
-        observed.withColumn(SECTION, verdict).write.mode("overwrite").partitionBy(SECTION).parquet(base)
+        verdict = F.when(~dirty, F.lit(CLEAN)).otherwise(F.lit(DIRTY))
+        out.withColumn(SECTION, verdict).write.mode("overwrite").partitionBy(SECTION).parquet(base)
         got = obs.get
+        empty = annotated.select(*[F.col(f"`{c}`") for c in columns], F.col(REASON_COLUMN)).limit(0)
         for section, n in ((CLEAN, got["__clean"]), (DIRTY, got["__dirty"])):
             if n == 0:
-                annotated.limit(0).write.mode("overwrite").parquet(f"{base}/{SECTION}={section}")
+                empty.write.mode("overwrite").parquet(f"{base}/{SECTION}={section}")
         return got
 
     def write_section(self, df: DataFrame, section: str, schema: T.StructType | str | None = None) -> None:
