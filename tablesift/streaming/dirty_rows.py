@@ -8,16 +8,21 @@ duplicate reason then.
 
 State, all under one folder and written per batch:
 
-    rows/batch=<b>/         every cleansed row with a stable row id and its
-                            row-local reasons
-    keys/batch=<b>/         row count of each key value within batch b
+    rows/batch=<b>/         every cleansed row with a stable row id
+                            (batch, position) and its row-local reasons
+    keys/batch=<b>/         per key value of batch b: its row count and the
+                            id of its first row
+    totals/batch=<c>/       every `compact_every` batches, the running count
+                            and first row id of every key seen so far
     quarantine/batch=<b>/   quarantine entries decided in batch b
 
-For batch b the key totals of the batch's keys are summed over `keys`
-(grouped, so a hot key is pre-aggregated).  Keys seen exactly once before and
-repeated now are newly duplicated: their earlier row is re-entered with the
-duplicate reason.  The quarantine view keeps each row id's latest entry.
-Once all rows are in, the view equals the batch audit's dirty rows.
+For batch b, the totals of the batch's keys come from the latest compacted
+totals plus the key files written since (grouped, so a hot key is
+pre-aggregated).  A key seen exactly once before and repeated now is newly
+duplicated; its one earlier row is the key's first row, which is read back
+from the single batch folder that holds it.  The quarantine view keeps each
+row id's latest entry.  Once all rows are in, it equals the batch audit's
+dirty rows.
 """
 
 from __future__ import annotations
@@ -34,64 +39,89 @@ from tablesift.streaming.common import BATCH, file_stream, null_safe_match, read
 
 ROW_ID = "__row_id"
 LOCAL = "__local_reason"
+COMPACT_EVERY = 20
 
 
 class QuarantineBatches:
     """foreachBatch handler that maintains the quarantine of one table."""
 
-    def __init__(self, state: str, settings: ru.RuleSettings):
+    def __init__(self, state: str, settings: ru.RuleSettings, compact_every: int = COMPACT_EVERY):
         self.state = state.rstrip("/")
         self.settings = settings
         self.key = tuple(settings.key)
-        self.columns: list[str] | None = None
-
-    def _paths(self):
-        return f"{self.state}/rows", f"{self.state}/keys", f"{self.state}/quarantine"
+        self.compact_every = compact_every
+
+    def _dir(self, name: str) -> str:
+        return f"{self.state}/{name}"
+
+    def _key_aliases(self):
+        return [f"__k{i}" for i in range(len(self.key))]
+
+    def _running_totals(self, spark: SparkSession, upto: int) -> DataFrame | None:
+        """Count and first row id of every key in batches <= upto, from the
+        latest compacted totals before `upto` and the key files after it."""
+        aliases = self._key_aliases()
+        totals = read_batches(spark, self._dir("totals"))
+        base, since = None, -1
+        if totals is not None:
+            done = totals.where(F.col(BATCH) < upto).agg(F.max(BATCH).alias("m")).collect()[0]["m"]
+            if done is not None:
+                since = done
+                base = totals.where(F.col(BATCH) == done).select(*aliases, "n", "first")
+        deltas = read_batches(spark, self._dir("keys"))
+        deltas = deltas.where((F.col(BATCH) > since) & (F.col(BATCH) <= upto)).select(*aliases, "n", "first")
+        parts = deltas if base is None else base.unionByName(deltas)
+        return parts.groupBy(*aliases).agg(F.sum("n").alias("n"), F.min("first").alias("first"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows_dir, keys_dir, quarantine_dir = self._paths()
         cleansed = cl.cleanse(batch)
         flags = ru.rule_flags(cleansed, self.settings, key_rows=None)
         visible = cl.visible_columns(cleansed)
         staged = cleansed.select(
             F.struct(F.lit(batch_id).cast("long").alias("b"), F.monotonically_increasing_id().alias("i")).alias(ROW_ID),
             *[col(c) for c in visible], ru.reason_column(flags).alias(LOCAL))
-        write_batch(staged, rows_dir, batch_id)
-        rows_b = spark.read.parquet(f"{rows_dir}/{BATCH}={batch_id}")
-        key = [k for k in self.key if k in visible]
-        if len(key) != len(self.key) or not key:
+        write_batch(staged, self._dir("rows"), batch_id)
+        rows_b = spark.read.parquet(f"{self._dir('rows')}/{BATCH}={batch_id}")
+        key = list(self.key)
+        if not key or any(k not in visible for k in key):
             entries = rows_b.where(F.col(LOCAL) != "").select(
                 ROW_ID, *[col(c) for c in visible], F.col(LOCAL).alias(cl.REASON_COLUMN))
-            write_batch(entries, quarantine_dir, batch_id)
+            write_batch(entries, self._dir("quarantine"), batch_id)
             return
-        counts_b = rows_b.groupBy(*[col(k) for k in key]).agg(F.count(F.lit(1)).alias("n_b"))
-        write_batch(counts_b, keys_dir, batch_id)
-        counts_b = spark.read.parquet(f"{keys_dir}/{BATCH}={batch_id}")
-        history = read_batches(spark, keys_dir)
-        kb = counts_b.select(*[col(k).alias(f"__k{i}") for i, k in enumerate(key)], "n_b")
-        mine = history.where(F.col(BATCH) <= batch_id)
-        totals = (mine.join(kb, null_safe_match(mine, kb, [(k, f"__k{i}") for i, k in enumerate(key)]), "inner")
-                  .groupBy(*[f"__k{i}" for i in range(len(key))])
-                  .agg(F.sum(mine["n_b"]).alias("total"), F.max(kb["n_b"]).alias("now")))
-        totals = totals.withColumn("prev", F.col("total") - F.col("now"))
+        aliases = self._key_aliases()
+        counts_b = rows_b.groupBy(*[col(k).alias(a) for k, a in zip(key, aliases)]).agg(
+            F.count(F.lit(1)).alias("n"), F.min(ROW_ID).alias("first"))
+        write_batch(counts_b, self._dir("keys"), batch_id)
+        counts_b = spark.read.parquet(f"{self._dir('keys')}/{BATCH}={batch_id}")
+
+        running = self._running_totals(spark, batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            write_batch(running, self._dir("totals"), batch_id)
+            running = spark.read.parquet(f"{self._dir('totals')}/{BATCH}={batch_id}")
+        mine = counts_b.select(*[F.col(a).alias(f"__m{a}") for a in aliases], F.col("n").alias("now"))
+        totals = (running.join(mine, null_safe_match(running, mine, [(a, f"__m{a}") for a in aliases]), "inner")
+                  .select(*aliases, "n", "first", "now").withColumn("prev", F.col("n") - F.col("now")))
         dup_token = F.lit(ru.duplicate_token(self.key) + ru.SEPARATOR)
 
         # Rows of this batch: duplicated keys gain the duplicate reason first.
-        t = totals.select(*[f"__k{i}" for i in range(len(key))], "total")
-        joined = rows_b.join(t, null_safe_match(rows_b, t, [(k, f"__k{i}") for i, k in enumerate(key)]), "left")
+        t = totals.select(*aliases, F.col("n").alias("total"))
+        joined = rows_b.join(t, null_safe_match(rows_b, t, list(zip(key, aliases))), "left")
         reason = F.concat(F.when(F.col("total") > 1, dup_token).otherwise(F.lit("")), F.col(LOCAL))
         current = joined.select(ROW_ID, *[rows_b[f"`{c}`"] for c in visible], reason.alias(cl.REASON_COLUMN)).where(
             F.col(cl.REASON_COLUMN) != "")
 
-        # The one earlier row of each key that becomes duplicated now.
-        newly = totals.where((F.col("prev") == 1) & (F.col("total") > 1)).select(*[f"__k{i}" for i in range(len(key))])
-        earlier = read_batches(spark, rows_dir)
-        earlier = earlier.where(F.col(BATCH) < batch_id)
-        back = earlier.join(newly, null_safe_match(earlier, newly, [(k, f"__k{i}") for i, k in enumerate(key)]),
-                            "left_semi").select(ROW_ID, *[col(c) for c in visible],
-                                                F.concat(dup_token, F.col(LOCAL)).alias(cl.REASON_COLUMN))
-        write_batch(current.unionByName(back), quarantine_dir, batch_id)
+        # The one earlier row of each key that becomes duplicated now is the
+        # key's first row; read only the batch folders that hold such rows.
+        newly = totals.where((F.col("prev") == 1) & (F.col("n") > 1)).select(F.col("first").alias(ROW_ID))
+        holders = sorted({r["b"] for r in newly.select(F.col(f"{ROW_ID}.b").alias("b")).distinct().collect()})
+        out = current
+        if holders:
+            earlier = read_batches(spark, self._dir("rows")).where(F.col(BATCH).isin(holders))
+            back = earlier.join(newly, ROW_ID, "left_semi").select(
+                ROW_ID, *[col(c) for c in visible], F.concat(dup_token, F.col(LOCAL)).alias(cl.REASON_COLUMN))
+            out = current.unionByName(back)
+        write_batch(out, self._dir("quarantine"), batch_id)
 
 
 def quarantine_view(spark: SparkSession, state: str) -> DataFrame | None:

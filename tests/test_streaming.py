@@ -54,12 +54,13 @@ def test_replayed_quarantine_batch_changes_nothing(spark, sf0001):
     raw = read_table(spark, sf0001, "oferentes")
     settings = rule_settings(spark, sf0001, "OFERENTES")
     state = tempfile.mkdtemp(prefix="stream-replay-")
-    handler = sq.QuarantineBatches(state, settings)
-    a, b = raw.randomSplit([0.5, 0.5], seed=11)
-    handler(a, 0)
-    handler(b, 1)
+    # Compact the key counts every two batches so both paths are exercised.
+    handler = sq.QuarantineBatches(state, settings, compact_every=2)
+    parts = raw.randomSplit([0.2, 0.2, 0.2, 0.2, 0.2], seed=11)
+    for i, part in enumerate(parts):
+        handler(part, i)
     first = rows_of_spark(sq.quarantine_view(spark, state))
-    handler(b, 1)  # the same batch again, as after a failure before its commit
+    handler(parts[-1], len(parts) - 1)  # the same batch again, as after a failure before its commit
     assert compare(rows_of_spark(sq.quarantine_view(spark, state)), first) is None
     assert compare(first, rows_of_spark(dirty_rows(spark, sf0001))) is None
 
