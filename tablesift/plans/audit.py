@@ -133,17 +133,20 @@ def store_metadata_report(spark: SparkSession, root: str, store: rp.ReportStore,
     if not dic.limit(1).collect():
         store.write_status(tabla, "SIN_COLUMNAS")
         return False
-    detail = pp.metadata_column_detail(spark, root, {tabla: raw}, dic).persist()
-    summary = pp.metadata_summary(spark, root, {tabla: raw}, detail, keep_without_columns=False)
+    # The null counts of every column and the row count come from one
+    # aggregate over the table; it is one row per column, kept for reuse.
+    counts = pp.table_null_counts({tabla: raw}).persist()
+    detail = pp.metadata_column_detail(spark, root, {tabla: raw}, dic, counts=counts)
+    summary = pp.metadata_summary(spark, root, counts, detail, keep_without_columns=False)
     summary = summary.withColumn("modo", F.lit(ms.METADATA_MODE)).withColumn("written_at", F.localtimestamp())
-    rows = detail.select("TOTAL_FILAS").limit(1).collect()[0]["TOTAL_FILAS"]
+    rows = counts.select("TOTAL_FILAS").limit(1).collect()[0]["TOTAL_FILAS"]
     volume = spark.createDataFrame([(tabla, rows)], "TABLA string, registros bigint").select(
         "TABLA", "registros", pf.volume_class(F.col("registros"), massive_above).alias("clase"))
     store.write_section(detail.drop("column_id", "TOTAL_FILAS"), "columns", rp.COLUMN_DETAIL_SCHEMA)
     store.write_section(volume, "volume")
     store.write_section(summary, "summary", rp.ROW_SUMMARY_SCHEMA)
     store.write_status(tabla, "EXITOSO")
-    detail.unpersist()
+    counts.unpersist()
     return True
 
 

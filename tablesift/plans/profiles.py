@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tablesift.functions import typemap
 from tablesift.functions.numbers import percent_text
@@ -107,18 +108,26 @@ def declared_columns(spark: SparkSession, root: str, owner: str = AUDITED_OWNER)
     return cat.describe_columns(read_table(spark, root, "dict_columns"), owner)
 
 
+def table_null_counts(tables: dict) -> DataFrame:
+    """True-null counts of every column of each table, one aggregate per
+    table: TABLA, COLUMNA, CANTIDAD_NULOS, TOTAL_FILAS, pos."""
+    return _union([pf.null_counts(df, t) for t, df in sorted(tables.items())])
+
+
 def metadata_column_detail(spark: SparkSession, root: str, tables: dict | None = None,
-                           dictionary: DataFrame | None = None) -> DataFrame:
+                           dictionary: DataFrame | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Declared columns of each table with true-null counts over the whole
     table (all columns counted in one pass per table)."""
     tables = dict(_sources(spark, root)) if tables is None else tables
     dic = declared_columns(spark, root) if dictionary is None else dictionary
-    counts = _union([pf.null_counts(df, t) for t, df in sorted(tables.items())])
-    rows = counts.select("TABLA", "TOTAL_FILAS").distinct()
+    counts = table_null_counts(tables) if counts is None else counts
     names = list(tables)
     d = dic.where(F.col("TABLA").isin(names))
-    j = (d.join(rows, "TABLA", "left")
-         .join(counts.select("TABLA", "COLUMNA", "CANTIDAD_NULOS"), ["TABLA", "COLUMNA"], "left"))
+    # Every count row carries its table's row count; a declared column absent
+    # from the data takes it from its table's other columns (a window over
+    # one table's declared columns), so the aggregate is referenced once.
+    j = d.join(counts.select("TABLA", "COLUMNA", "CANTIDAD_NULOS", "TOTAL_FILAS"), ["TABLA", "COLUMNA"], "left")
+    j = j.withColumn("TOTAL_FILAS", F.max("TOTAL_FILAS").over(Window.partitionBy("TABLA")))
     total = F.coalesce(F.col("TOTAL_FILAS"), F.lit(0))
     dead = (total > 0) & (F.col("CANTIDAD_NULOS") == total)
     return j.select(
@@ -140,13 +149,15 @@ METADATA_SUMMARY_COLUMNS = ["TABLA", "TOTAL_FILAS_ORACLE", "PESO_ESTIMADO_MB", "
                             "COLUMNAS_MUERTAS", "SENSIBLE", "INDICE_CALIDAD"]
 
 
-def metadata_summary(spark: SparkSession, root: str, tables: dict, detail: DataFrame,
+def metadata_summary(spark: SparkSession, root: str, counts: DataFrame, detail: DataFrame,
                      keep_without_columns: bool = True) -> DataFrame:
-    counts = _union([pf.row_count(df, t) for t, df in sorted(tables.items())])
+    """Metadata-mode summary from the tables' null-count aggregate (which
+    also carries the row count, so no second scan) and their column detail."""
+    rows = counts.select("TABLA", F.col("TOTAL_FILAS").alias("registros")).distinct()
     per = detail.groupBy("TABLA").agg(F.count(F.lit(1)).alias("cols"),
                                       F.count_if(F.col("ESTADO_COLUMNA") == pf.DEAD).alias("dead"))
     st = _stats(spark, root).select(F.col("table_name").alias("TABLA"), "avg_row_len")
-    j = counts.join(per, "TABLA", "left" if keep_without_columns else "inner").join(st, "TABLA", "left")
+    j = rows.join(per, "TABLA", "left" if keep_without_columns else "inner").join(st, "TABLA", "left")
     cols = F.coalesce(F.col("cols"), F.lit(0))
     dead = F.coalesce(F.col("dead"), F.lit(0))
     quality = F.when(cols > 0, percent_text(cols - dead, cols)).otherwise(F.lit("0.00%"))
@@ -161,7 +172,8 @@ def metadata_summary(spark: SparkSession, root: str, tables: dict, detail: DataF
 def table_summary_metadata(spark: SparkSession, root: str) -> DataFrame:
     """Metadata-mode summary of each source table."""
     tables = dict(_sources(spark, root))
-    return metadata_summary(spark, root, tables, metadata_column_detail(spark, root, tables))
+    counts = table_null_counts(tables)
+    return metadata_summary(spark, root, counts, metadata_column_detail(spark, root, tables, counts=counts))
 
 
 def schema_drift(spark: SparkSession, root: str) -> DataFrame:

@@ -54,7 +54,9 @@ def sensitive_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def with_sensitivity(df: DataFrame, sensitive: DataFrame) -> DataFrame:
-    """Add SENSIBLE ('SI'/'NO') by exact name match on TABLA."""
-    flagged = cat.flag_sensitive(df.select("TABLA").distinct(), sensitive).withColumnRenamed("sensible", "__sens")
-    return df.join(flagged, "TABLA", "left").withColumn(
-        "SENSIBLE", F.when(F.col("__sens"), F.lit("SI")).otherwise(F.lit("NO"))).drop("__sens")
+    """Add SENSIBLE ('SI'/'NO') by exact name match on TABLA, with one left
+    join to the distinct listed names."""
+    listed = sensitive.select(F.col("table_name").alias("__sname")).distinct().withColumn("__sens", F.lit(True))
+    return (df.join(listed, df["TABLA"] == listed["__sname"], "left")
+            .withColumn("SENSIBLE", F.when(F.col("__sens"), F.lit("SI")).otherwise(F.lit("NO")))
+            .drop("__sname", "__sens"))

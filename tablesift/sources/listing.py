@@ -9,11 +9,10 @@ from tablesift.functions.text import strip
 
 
 def read_listing_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a listing file as (line_no, value), numbering lines from 1 in file
-    order.  Suited to the catalog-sized listings the audit starts from."""
-    lines = spark.read.option("wholetext", True).text(path)
-    return lines.select(F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "value")).select(
-        (F.col("pos") + 1).cast("long").alias("line_no"), "value")
+    """Read a plain-text listing file as (line_no, value), numbering lines
+    from 1 in file order."""
+    from tablesift.sources.textlog import read_text_lines
+    return read_text_lines(spark, path).select("line_no", "value")
 
 
 def parse_table_list(listing: DataFrame) -> DataFrame:

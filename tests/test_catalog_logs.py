@@ -173,3 +173,11 @@ def test_text_logs_get_line_numbers_per_file(spark, tmp_path):
         by_file.setdefault(r["file"].rsplit("/", 1)[1], {})[r["line_no"]] = r["value"]
     assert by_file["a.log"] == {i + 1: v for i, v in enumerate(a)}
     assert by_file["b.log"] == {1: "first", 2: "second", 3: "third"}
+
+
+def test_listing_file_is_read_in_order(spark, tmp_path):
+    from tablesift.sources.listing import read_listing_text
+    lines = ["TABLE_NAME", "----------", "  A | 1", "B", "", "C$X"]
+    (tmp_path / "tablas.txt").write_text("\n".join(lines) + "\n")
+    got = [r["TABLA"] for r in parse_table_list(read_listing_text(spark, str(tmp_path / "tablas.txt"))).orderBy("line_no").collect()]
+    assert got == ["A", "B", "C$X"]

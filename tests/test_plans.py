@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from tablesift.plans import catalog, profiles, rows
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -29,3 +31,22 @@ def test_date_window_is_pushed_into_the_scan(spark, sf0001):
 def test_null_counts_scan_once_per_table(spark, sf0001):
     text = plan_text(profiles.column_null_counts(spark, sf0001))
     assert text.count("FileScan parquet") == 2
+
+
+def _final_plan(df) -> str:
+    df.collect()
+    return plan_text(df).split("== Initial Plan ==")[0]
+
+
+def test_metadata_summary_reads_each_table_once(spark, sf0001):
+    text = _final_plan(profiles.table_summary_metadata(spark, sf0001))
+    assert len(re.findall(r"FileScan parquet \[ID_OFERENTE#", text)) == 1
+    assert len(re.findall(r"FileScan parquet \[ID_EMPRESA#", text)) == 1
+
+
+def test_row_summary_reads_rows_once_plus_the_key_column(spark, sf0001):
+    text = _final_plan(rows.table_summary(spark, sf0001))
+    # one full read for the profile, one key-only read for the repeated keys
+    assert len(re.findall(r"FileScan parquet \[ID_OFERENTE#\d+L,TIPO_DOCUMENTO", text)) == 1
+    assert len(re.findall(r"FileScan parquet \[ID_OFERENTE#\d+L\]", text)) == 1
+    assert "FileScan parquet []" not in text
