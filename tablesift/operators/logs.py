@@ -33,8 +33,11 @@ INCOMPLETE = "INCOMPLETO"
 LISTS = {"VACIA": "TABLAS_VACIAS", "MASIVA": "TABLAS_MASIVAS", "POCOS": "TABLAS_POCOS_REGISTROS"}
 
 
-def parse_run_log(lines: DataFrame) -> DataFrame:
-    """file, line_no, tipo, nombre, registros for lines matching a pattern."""
+def log_events(lines: DataFrame) -> DataFrame:
+    """The lines that matter, parsed once: every line matching a message
+    pattern or holding a status marker, with file, line_no, tipo, nombre,
+    registros, ts (the leading 23-character timestamp) and one boolean per
+    status marker.  Usually a small share of all lines."""
     v = F.col("value")
     proc = v.rlike(PROCESSING_PATTERN)
     mas = v.rlike(MASSIVE_PATTERN)
@@ -49,9 +52,24 @@ def parse_run_log(lines: DataFrame) -> DataFrame:
                  .when(mas, F.regexp_extract(v, MASSIVE_PATTERN, 2).try_cast("long"))
                  .when(few, F.regexp_extract(v, FEW_ROWS_PATTERN, 2).try_cast("long"))
                  .when(emp, F.lit(0).cast("long")))
-    return (lines.select("file", F.col("line_no").cast("long").alias("line_no"), tipo.alias("tipo"),
-                         nombre.alias("nombre"), registros.alias("registros"))
-            .where(F.col("tipo").isNotNull()))
+    flags = [v.contains(marker).alias(f"__{name}") for name, marker in STATUS_MARKERS]
+    parsed = lines.select("file", F.col("line_no").cast("long").alias("line_no"), tipo.alias("tipo"),
+                          nombre.alias("nombre"), registros.alias("registros"),
+                          F.substring(v, 1, 23).alias("ts"), *flags)
+    any_flag = F.lit(False)
+    for name, _ in STATUS_MARKERS:
+        any_flag = any_flag | F.col(f"__{name}")
+    return parsed.where(F.col("tipo").isNotNull() | any_flag)
+
+
+def typed_events(events: DataFrame) -> DataFrame:
+    """file, line_no, tipo, nombre, registros of lines matching a pattern."""
+    return events.where(F.col("tipo").isNotNull()).select("file", "line_no", "tipo", "nombre", "registros")
+
+
+def parse_run_log(lines: DataFrame) -> DataFrame:
+    """file, line_no, tipo, nombre, registros for lines matching a pattern."""
+    return typed_events(log_events(lines))
 
 
 def carry_current_table(events: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
@@ -75,17 +93,15 @@ def volume_findings_from_events(events: DataFrame, block: int = DEFAULT_BLOCK) -
     return direct.unionByName(empty)
 
 
-def table_status_from_logs(lines: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+def table_status_from_events(events: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Per table name: number of blocks (runs), status of the latest block and
     where that block starts.  A block is a PROCESANDO line and the lines of its
-    file that follow it up to the next PROCESANDO line."""
-    v = F.col("value")
-    markers = lines.where(v.rlike(PROCESSING_PATTERN)).select(
-        "file", F.col("line_no").cast("long").alias("line_no"),
-        strip(F.regexp_extract(v, PROCESSING_PATTERN, 1)).alias("nombre"), F.substring(v, 1, 23).alias("ts"))
-    flags = [v.contains(marker).alias(f"__{name}") for name, marker in STATUS_MARKERS]
-    probes = lines.select("file", F.col("line_no").cast("long").alias("line_no"), *flags)
-    owned = latest_marker(probes, markers, "file", "line_no", "line_no", inclusive=True, block=block, out="start")
+    file that follow it up to the next PROCESANDO line; only lines holding a
+    status marker can change a block's status, so only those are assigned to
+    blocks."""
+    markers = events.where(F.col("tipo") == "PROCESANDO").select("file", "line_no", "nombre", "ts")
+    flagged = events.select("file", "line_no", *[f"__{name}" for name, _ in STATUS_MARKERS])
+    owned = latest_marker(flagged, markers, "file", "line_no", "line_no", inclusive=True, block=block, out="start")
     per_block = owned.where(F.col("start").isNotNull()).groupBy("file", "start").agg(
         *[F.max(F.col(f"__{name}").cast("int")).alias(name) for name, _ in STATUS_MARKERS])
     status = None
@@ -93,10 +109,14 @@ def table_status_from_logs(lines: DataFrame, block: int = DEFAULT_BLOCK) -> Data
         cond = F.col(name) == 1
         status = F.when(cond, F.lit(name)) if status is None else status.when(cond, F.lit(name))
     status = status.otherwise(F.lit(INCOMPLETE))
-    blocks = per_block.select("file", "start", status.alias("estado")).join(
-        markers.select("file", F.col("line_no").alias("start"), "nombre", "ts"), ["file", "start"])
+    blocks = markers.select("file", F.col("line_no").alias("start"), "nombre", "ts").join(
+        per_block, ["file", "start"], "left").select("file", "start", "nombre", "ts", status.alias("estado"))
     rank = F.struct("ts", "file", "start")
     latest = F.struct(F.col("estado"), F.col("file").alias("last_file"), F.col("start").alias("last_line_no"))
     return blocks.groupBy("nombre").agg(F.count(F.lit(1)).cast("long").alias("runs"),
                                         F.max_by(latest, rank).alias("l")).select(
         "nombre", "runs", "l.estado", "l.last_file", "l.last_line_no")
+
+
+def table_status_from_logs(lines: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+    return table_status_from_events(log_events(lines), block)

@@ -338,7 +338,8 @@ def rebuild_master_report(spark: SparkSession, root: str, out: str, cutoff: str
     written strictly before `cutoff`.  Constraint detail cannot be recovered
     from logs and is left out.  Stops when no report qualifies."""
     from tablesift.operators import logs as lg
-    events = lg.parse_run_log(read_table(spark, root, "run_log"))
+    from tablesift.plans.logs import log_events
+    events = lg.typed_events(log_events(spark, root))
     lists = lg.volume_findings_from_events(events).select("lista", "nombre", "registros")
     summary = read_table(spark, root, "report_summary")
     limit = F.lit(cutoff).cast("timestamp_ntz")
