@@ -3,9 +3,12 @@ declared constraints and columns of the audited owner."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesift.operators import catalog as cat
+from tablesift.session import new_work_dir
 from tablesift.plans.settings import constraint_columns as _constraint_columns
 from tablesift.sources.listing import parse_table_list as _parse
 from tablesift.sources.tables import AUDITED_OWNER, read_table
@@ -20,15 +23,34 @@ def catalog_names(spark: SparkSession, root: str) -> DataFrame:
     return cat.catalog_names(parse_table_list(spark, root))
 
 
-def build_table_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """The audit catalog: one entry per listed table."""
+log = logging.getLogger(__name__)
+
+
+def catalog_of(spark: SparkSession, root: str) -> DataFrame:
+    """The audit catalog as a lazy plan: one entry per listed table."""
     return cat.build_catalog(parse_table_list(spark, root), read_table(spark, root, "dict_constraints"),
                              read_table(spark, root, "sensitive_names"), AUDITED_OWNER)
 
 
+def write_catalog(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Build the catalog, store it as a table at `out`, log its totals and
+    return the stored table."""
+    catalog = catalog_of(spark, root)
+    catalog.write.mode("overwrite").parquet(out)
+    stored = spark.read.parquet(out)
+    totals = cat.catalog_totals(parse_table_list(spark, root), stored).collect()[0].asDict()
+    log.info("catalog built: %s", ", ".join(f"{k}={v}" for k, v in totals.items()))
+    return stored
+
+
+def build_table_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The audit catalog, stored as a table and read back."""
+    return write_catalog(spark, root, new_work_dir(spark, "catalog"))
+
+
 def catalog_totals(spark: SparkSession, root: str) -> DataFrame:
     """Counts reported when the catalog is built."""
-    return cat.catalog_totals(parse_table_list(spark, root), build_table_catalog(spark, root))
+    return cat.catalog_totals(parse_table_list(spark, root), catalog_of(spark, root))
 
 
 def suggest_destination(spark: SparkSession, root: str) -> DataFrame:
@@ -90,7 +112,7 @@ def catalog_dictionary_diff(spark: SparkSession, root: str) -> DataFrame:
 
 def migration_size_by_destination(spark: SparkSession, root: str) -> DataFrame:
     """Estimated size of catalog tables per suggested destination."""
-    return cat.migration_size_by_destination(build_table_catalog(spark, root), read_table(spark, root, "table_stats"),
+    return cat.migration_size_by_destination(catalog_of(spark, root), read_table(spark, root, "table_stats"),
                                              AUDITED_OWNER)
 
 
