@@ -124,8 +124,12 @@ class ReportStore:
     # --- reading ---------------------------------------------------------------------
 
     def read_section(self, section: str, schema) -> DataFrame:
-        """Read a stored section; an unreadable report file is skipped."""
-        return self.spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(self.path(section))
+        """Read a stored section in its declared column order; an unreadable
+        report file is skipped."""
+        df = self.spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(self.path(section))
+        names = (schema.fieldNames() if isinstance(schema, T.StructType)
+                 else self.spark.createDataFrame([], schema).columns)
+        return df.select(*[F.col(f"`{n}`") for n in names])
 
     def has_section(self, section: str) -> bool:
         from tablesift.session import hadoop_path_exists
