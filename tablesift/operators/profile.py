@@ -175,20 +175,45 @@ def dead_columns(counts: DataFrame) -> DataFrame:
         "TABLA", "COLUMNA", F.lit(DEAD).alias("ESTADO_COLUMNA"))
 
 
+def _distinct_key(name: str, dt: T.DataType) -> Column:
+    """Text that is equal for two values exactly when the values are equal
+    as grouping keys: strings as they are, binary as hex of its bytes, NaN as
+    one value and -0.0 as 0.0, other types by their exact text form."""
+    c = col(name)
+    if isinstance(dt, T.StringType):
+        return c
+    if isinstance(dt, T.BinaryType):
+        return F.hex(c)
+    if isinstance(dt, (T.FloatType, T.DoubleType)):
+        return F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double")).cast("string")
+    if isinstance(dt, (T.ArrayType, T.MapType, T.StructType)):
+        return F.to_json(c)
+    return c.cast("string")
+
+
 def column_cardinality(df: DataFrame, tabla: str) -> DataFrame:
     """Exact distinct non-null values and non-null values of every column.
-    NaN values group together, binary values compare by bytes."""
-    cols = df.columns
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [F.count_distinct(col(c)).alias(f"d{i}"), F.count(col(c)).alias(f"v{i}")]
-    m = df.agg(*aggs)
-    structs = [F.struct(F.lit(c).alias("COLUMNA"), F.col(f"d{i}").alias("distinct_values"), F.col(f"v{i}").alias("non_null"))
-               for i, c in enumerate(cols)]
-    return m.select(F.explode(F.array(*structs)).alias("c")).select(
-        F.lit(tabla).alias("TABLA"), "c.COLUMNA",
-        F.col("c.distinct_values").cast("long").alias("distinct_values"),
-        F.col("c.non_null").cast("long").alias("non_null"))
+
+    Every non-null cell becomes a narrow (column, value) pair; pairs are
+    grouped (repeated values collapse in each task before the shuffle) and
+    then counted per column.  NaN values group together, binary values
+    compare by bytes."""
+    fields = df.schema.fields
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), _distinct_key(f.name, f.dataType).alias("v")) for i, f in enumerate(fields)
+    ])).alias("p")).select("p.i", "p.v").where(F.col("v").isNotNull())
+    counts = pairs.groupBy("i", "v").agg(F.count(F.lit(1)).alias("n")).groupBy("i").agg(
+        F.count(F.lit(1)).alias("d"), F.sum("n").alias("v"))
+    names = spark_names(df, fields)
+    every = names.join(counts, "i", "left")
+    return every.select(F.lit(tabla).alias("TABLA"), "COLUMNA",
+                        F.coalesce(F.col("d"), F.lit(0)).cast("long").alias("distinct_values"),
+                        F.coalesce(F.col("v"), F.lit(0)).cast("long").alias("non_null"))
+
+
+def spark_names(df: DataFrame, fields) -> DataFrame:
+    """(i, COLUMNA) for the columns of `df`, from its schema."""
+    return df.sparkSession.createDataFrame([(i, f.name) for i, f in enumerate(fields)], "i int, COLUMNA string")
 
 
 def _sketch_key(name: str, dt: T.DataType) -> Column:
