@@ -72,7 +72,7 @@ def main(argv=None) -> int:
     else:
         df = find_query(args.name)(spark, args.root)
         if args.out:
-            writer = df.write.mode("overwrite")
+            writer = df.write
             if args.format == "csv":
                 writer = writer.option("header", True)
             getattr(writer, args.format)(args.out)

@@ -60,6 +60,7 @@ def store_row_report(spark: SparkSession, root: str, store: rp.ReportStore, tabl
     """Audit one table in row mode and store its four sections; the summary
     is written last.  Rows are read once: clean and dirty rows are written in
     one pass while the profile metrics are gathered."""
+    version = rp.new_version()
     audit = row_audit(spark, root, tabla)
     cols = visible_columns(audit.cleansed)
     annotated = audit.annotated
@@ -67,10 +68,10 @@ def store_row_report(spark: SparkSession, root: str, store: rp.ReportStore, tabl
     if skip_massive:
         rows = read_table(spark, root, SOURCE_TABLES[tabla]).count()
         if rows > massive_above:
-            store.write_section(spark.createDataFrame([(tabla, rows, "MASIVA")], rp.VOLUME_SCHEMA), "volume")
+            store.write_section(spark.createDataFrame([(tabla, rows, "MASIVA")], rp.VOLUME_SCHEMA), "volume", version)
             store.write_status(tabla, "SKIP_MASIVA")
             return
-    got = store.write_rows(annotated, cols, tabla, metrics)
+    got = store.write_rows(annotated, cols, tabla, metrics, version)
     got = dict(got)
     got["clean"] = got.pop("__clean")
     m = _metrics_frame(spark, got, len(cols))
@@ -80,10 +81,10 @@ def store_row_report(spark: SparkSession, root: str, store: rp.ReportStore, tabl
     volume = spark.createDataFrame([(tabla, got["rows"])], "TABLA string, registros bigint").select(
         "TABLA", "registros", pf.volume_class(F.col("registros"), massive_above).alias("clase"))
     detail_c = cat.constraint_detail(spark.createDataFrame([(tabla,)], "TABLA string"), constraint_columns(spark, root))
-    store.write_section(detail, "columns", rp.COLUMN_DETAIL_SCHEMA)
-    store.write_section(detail_c, "constraints")
-    store.write_section(volume, "volume")
-    store.write_section(summary, "summary", rp.ROW_SUMMARY_SCHEMA)
+    store.write_section(detail, "columns", version, rp.COLUMN_DETAIL_SCHEMA)
+    store.write_section(detail_c, "constraints", version)
+    store.write_section(volume, "volume", version)
+    store.write_section(summary, "summary", version, rp.ROW_SUMMARY_SCHEMA)
     store.write_status(tabla, "EXITOSO")
 
 
@@ -142,9 +143,10 @@ def store_metadata_report(spark: SparkSession, root: str, store: rp.ReportStore,
     rows = counts.select("TOTAL_FILAS").limit(1).collect()[0]["TOTAL_FILAS"]
     volume = spark.createDataFrame([(tabla, rows)], "TABLA string, registros bigint").select(
         "TABLA", "registros", pf.volume_class(F.col("registros"), massive_above).alias("clase"))
-    store.write_section(detail.drop("column_id", "TOTAL_FILAS"), "columns", rp.COLUMN_DETAIL_SCHEMA)
-    store.write_section(volume, "volume")
-    store.write_section(summary, "summary", rp.ROW_SUMMARY_SCHEMA)
+    version = rp.new_version()
+    store.write_section(detail.drop("column_id", "TOTAL_FILAS"), "columns", version, rp.COLUMN_DETAIL_SCHEMA)
+    store.write_section(volume, "volume", version)
+    store.write_section(summary, "summary", version, rp.ROW_SUMMARY_SCHEMA)
     store.write_status(tabla, "EXITOSO")
     counts.unpersist()
     return True
@@ -210,8 +212,7 @@ def write_master_report(spark: SparkSession, root: str, store: rp.ReportStore, m
     names = catalog_names(spark, root)
     detail = cat.constraint_detail(names, constraint_columns(spark, root))
     detail = detail if _non_empty(detail) else None
-    stored_volume = (store.read_section("volume", rp.VOLUME_SCHEMA) if store.has_section("volume")
-                     else spark.createDataFrame([], rp.VOLUME_SCHEMA))
+    stored_volume = store.read_section("volume", rp.VOLUME_SCHEMA)
     from_stats = pp.volume_classes(spark, root).join(names, "TABLA", "left_semi").join(
         stored_volume.select("TABLA"), "TABLA", "left_anti")
     volume = stored_volume.unionByName(from_stats)
@@ -294,10 +295,11 @@ def store_metadata_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_profiles(df: DataFrame, out: str, max_records_per_file: int = 1_000_000) -> None:
-    """Write a profile as CSV (header, UTF-8) and as JSON lines."""
-    (df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
+    """Write a profile as CSV (header, UTF-8) and as JSON lines into the new
+    folders `out`/csv and `out`/json (an existing folder is an error)."""
+    (df.write.option("header", True).option("encoding", "UTF-8")
      .option("maxRecordsPerFile", max_records_per_file).csv(f"{out}/csv"))
-    df.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file).json(f"{out}/json")
+    df.write.option("maxRecordsPerFile", max_records_per_file).json(f"{out}/json")
 
 
 def export_column_profiles(spark: SparkSession, root: str) -> DataFrame:

@@ -33,10 +33,10 @@ def catalog_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_catalog(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Build the catalog, store it as a table at `out`, log its totals and
-    return the stored table."""
+    """Build the catalog, store it as a table in the new folder `out` (an
+    existing folder is an error), log its totals and return the stored table."""
     catalog = catalog_of(spark, root)
-    catalog.write.mode("overwrite").parquet(out)
+    catalog.write.parquet(out)
     stored = spark.read.parquet(out)
     totals = cat.catalog_totals(parse_table_list(spark, root), stored).collect()[0].asDict()
     log.info("catalog built: %s", ", ".join(f"{k}={v}" for k, v in totals.items()))

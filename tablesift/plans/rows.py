@@ -84,7 +84,7 @@ def rejection_reasons_vacantes(spark: SparkSession, root: str) -> DataFrame:
 
 def _write_and_read(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(spark, purpose)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -1,29 +1,41 @@
-"""Storage of audit reports as datasets.
-
-Layout under one root per audit mode:
-
-    <root>/rows/<TABLA>/SECTION=CLEAN|DIRTY/   clean and rejected rows (schema per table)
-    <root>/columns/TABLA=<t>/                    column detail (DETALLE_COLUMNAS)
-    <root>/constraints/TABLA=<t>/                constraint detail of the table
-    <root>/volume/TABLA=<t>/                     volume class of the table
-    <root>/status/TABLA=<t>/                     outcome of the table's audit
-    <root>/summary/TABLA=<t>/                    summary (ANALISIS_TECNICO), written last
-    <root>/master/<SECTION>/                     master-report sections
-
-Per-table sections are partitioned by TABLA and written with dynamic partition
-overwrite, so rewriting a table replaces only that table's report.  The
-summary is the commit marker: a table counts as audited once its summary
-partition exists.
+"""Storage of audit reports as datasets, append-only and versioned.
+
+Layout under one root per audit mode; every write of a table's report gets a
+new version (a sortable id) and nothing is ever deleted:
+
+    <root>/rows/<TABLA>/run=<v>/SECTION=CLEAN|DIRTY/   clean and rejected rows
+    <root>/columns/TABLA=<t>/run=<v>/                  column detail (DETALLE_COLUMNAS)
+    <root>/constraints/TABLA=<t>/run=<v>/              constraint detail of the table
+    <root>/volume/TABLA=<t>/run=<v>/                   volume class of the table
+    <root>/status/TABLA=<t>/run=<v>/                   outcome of one audit of the table
+    <root>/summary/TABLA=<t>/run=<v>/                  summary (ANALISIS_TECNICO), written last
+    <root>/master/run=<v>/<SECTION>/                   master-report sections
+
+The summary is the commit marker: a table's standing report is the version of
+its latest summary, and readers take every other section at that version.
+Rewriting a table therefore replaces its report for every reader while the
+earlier files stay in place.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablesift.operators.cleanse import REASON_COLUMN
 
+RUN = "run"
+
+
+def new_version() -> str:
+    """A sortable, unique version id: nanosecond clock, then random."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 ROW_SUMMARY_SCHEMA = T.StructType([
     T.StructField("TABLA", T.StringType()),
     T.StructField("TOTAL_FILAS_ORACLE", T.LongType()),
@@ -82,76 +94,116 @@ class ReportStore:
 
     # --- writing ---------------------------------------------------------------------
 
-    def _write_partitioned(self, df: DataFrame, section: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("TABLA").parquet(self.path(section)))
+    def _write_partitioned(self, df: DataFrame, section: str, version: str) -> None:
+        """Add one version of some tables' rows to a section (append only)."""
+        (df.withColumn(RUN, F.lit(version)).write.mode("append")
+         .partitionBy("TABLA", RUN).parquet(self.path(section)))
 
-    def write_rows(self, annotated: DataFrame, columns: list[str], tabla: str, metrics: list) -> dict:
+    def write_rows(self, annotated: DataFrame, columns: list[str], tabla: str, metrics: list, version: str) -> dict:
         """Write the clean and dirty rows of one table in one pass: the
-        `columns` plus the reason, partitioned by SECTION.  The aggregate
-        `metrics` are gathered by observing that same pass and returned with
-        `__clean` and `__dirty` counts.  An empty section is still stored,
-        typed, with no rows."""
-        obs = Observation(f"rows-{tabla}")
+        `columns` plus the reason, partitioned by SECTION, in a new version
+        folder.  The aggregate `metrics` are gathered by observing that same
+        pass and returned with `__clean` and `__dirty` counts.  An empty
+        section is still stored, typed, with no rows."""
+        obs = Observation(f"rows-{tabla}-{version}")
         dirty = F.col(REASON_COLUMN) != ""
         observed = annotated.observe(obs, F.count_if(~dirty).alias("__clean"), F.count_if(dirty).alias("__dirty"),
                                      *metrics)
         out = observed.select(*[F.col(f"`{c}`") for c in columns], F.col(REASON_COLUMN))
-        base = self.path("rows", tabla)
+        base = self.path("rows", tabla, f"{RUN}={version}")
         verdict = F.when(~dirty, F.lit(CLEAN)).otherwise(F.lit(DIRTY))
-        out.withColumn(SECTION, verdict).write.mode("overwrite").partitionBy(SECTION).parquet(base)
+        out.withColumn(SECTION, verdict).write.partitionBy(SECTION).parquet(base)
         got = obs.get
         empty = annotated.select(*[F.col(f"`{c}`") for c in columns], F.col(REASON_COLUMN)).limit(0)
         for section, n in ((CLEAN, got["__clean"]), (DIRTY, got["__dirty"])):
             if n == 0:
-                empty.write.mode("overwrite").parquet(f"{base}/{SECTION}={section}")
+                empty.write.parquet(f"{base}/{SECTION}={section}")
         return got
 
-    def write_section(self, df: DataFrame, section: str, schema: T.StructType | str | None = None) -> None:
+    def write_section(self, df: DataFrame, section: str, version: str,
+                      schema: T.StructType | str | None = None) -> None:
         if isinstance(schema, T.StructType):
             df = _conform(df, schema)
-        self._write_partitioned(df, section)
+        self._write_partitioned(df, section, version)
 
     def write_status(self, tabla: str, estado: str, error: str | None = None) -> None:
         df = self.spark.createDataFrame([(tabla, estado, error)], "TABLA string, estado string, error string").withColumn(
             "written_at", F.localtimestamp())
-        self._write_partitioned(df, "status")
+        self._write_partitioned(df, "status", new_version())
 
-    def write_master(self, sections: dict[str, DataFrame]) -> None:
+    def write_master(self, sections: dict[str, DataFrame]) -> str:
+        """Write one master report, every section in a new version folder."""
+        version = new_version()
         for name, df in sections.items():
-            df.write.mode("overwrite").parquet(self.path("master", name))
+            df.write.parquet(self.path("master", f"{RUN}={version}", name))
+        return version
 
     # --- reading ---------------------------------------------------------------------
 
-    def read_section(self, section: str, schema) -> DataFrame:
-        """Read a stored section in its declared column order; an unreadable
-        report file is skipped."""
-        df = self.spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(self.path(section))
-        names = (schema.fieldNames() if isinstance(schema, T.StructType)
-                 else self.spark.createDataFrame([], schema).columns)
-        return df.select(*[F.col(f"`{n}`") for n in names])
+    def _read_versions(self, section: str, schema) -> DataFrame:
+        struct = schema if isinstance(schema, T.StructType) else self.spark.createDataFrame([], schema).schema
+        full = T.StructType(list(struct.fields) + [T.StructField(RUN, T.StringType())])
+        df = self.spark.read.schema(full).option("ignoreCorruptFiles", True).parquet(self.path(section))
+        return df.select(*[F.col(f"`{n}`") for n in full.fieldNames()])
 
     def has_section(self, section: str) -> bool:
         from tablesift.session import hadoop_path_exists
         return hadoop_path_exists(self.spark, self.path(section))
 
-    def summaries(self) -> DataFrame:
+    def committed(self) -> DataFrame:
+        """(TABLA, run): the version of each table's latest summary."""
         if not self.has_section("summary"):
-            return self.spark.createDataFrame([], ROW_SUMMARY_SCHEMA)
+            return self.spark.createDataFrame([], f"TABLA string, {RUN} string")
+        v = self._read_versions("summary", ROW_SUMMARY_SCHEMA)
+        return v.groupBy("TABLA").agg(F.max(RUN).alias(RUN))
+
+    def read_section(self, section: str, schema) -> DataFrame:
+        """A stored section at each table's committed version, in its
+        declared column order; an unreadable report file is skipped."""
+        names = (schema.fieldNames() if isinstance(schema, T.StructType)
+                 else self.spark.createDataFrame([], schema).columns)
+        if not self.has_section(section):
+            return self.spark.createDataFrame([], schema)
+        v = self._read_versions(section, schema)
+        return v.join(self.committed(), ["TABLA", RUN], "left_semi").select(*[F.col(f"`{n}`") for n in names])
+
+    def latest_status(self) -> DataFrame:
+        """The outcome of each table's latest audit, committed or not."""
+        v = self._read_versions("status", STATUS_SCHEMA)
+        latest = v.groupBy("TABLA").agg(F.max(RUN).alias(RUN))
+        return v.join(latest, ["TABLA", RUN], "left_semi").drop(RUN)
+
+    def summaries(self) -> DataFrame:
         return self.read_section("summary", ROW_SUMMARY_SCHEMA)
 
     def column_details(self) -> DataFrame:
-        if not self.has_section("columns"):
-            return self.spark.createDataFrame([], COLUMN_DETAIL_SCHEMA)
         return self.read_section("columns", COLUMN_DETAIL_SCHEMA)
 
     def stored_tables(self) -> DataFrame:
         """Tables with a stored summary (the commit marker)."""
-        return self.summaries().select("TABLA").distinct()
+        return self.committed().select("TABLA")
+
+    def committed_version(self, tabla: str) -> str | None:
+        rows = self.committed().where(F.col("TABLA") == tabla).collect()
+        return rows[0][RUN] if rows else None
 
     def read_rows(self, tabla: str, section: str) -> DataFrame:
-        df = self.spark.read.parquet(f"{self.path('rows', tabla)}/{SECTION}={section}")
+        version = self.committed_version(tabla)
+        if version is None:
+            raise LookupError(f"no committed report for {tabla}")
+        df = self.spark.read.parquet(self.path("rows", tabla, f"{RUN}={version}", f"{SECTION}={section}"))
         return df.drop(REASON_COLUMN) if section == CLEAN else df
 
+    def master_version(self) -> str | None:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path("master"))
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(p):
+            return None
+        names = [st.getPath().getName() for st in fs.listStatus(p)]
+        runs = sorted(n.split("=", 1)[1] for n in names if n.startswith(f"{RUN}="))
+        return runs[-1] if runs else None
+
     def read_master(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path("master", name))
+        """A section of the latest master report."""
+        return self.spark.read.parquet(self.path("master", f"{RUN}={self.master_version()}", name))

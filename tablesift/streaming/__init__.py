@@ -1,7 +1,8 @@
 """Incremental jobs on Structured Streaming.
 
 Every job here uses `foreachBatch`: a micro-batch writes its results into a
-partition named after its batch id, so a batch replayed after a failure
-overwrites its own output instead of adding to it.  Views over these
-append-only stores give the current result.
+new attempt folder under a folder named after its batch id, and readers take
+the latest finished attempt of each batch, so a batch replayed after a
+failure is neither lost nor counted twice and no file is deleted.  Views over
+these append-only stores give the current result.
 """

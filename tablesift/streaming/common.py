@@ -10,23 +10,47 @@ from pyspark.sql import functions as F
 from tablesift.session import hadoop_path_exists
 
 BATCH = "batch"
+ATTEMPT = "attempt"
 
 
-def batch_path(base: str, batch_id: int) -> str:
-    return f"{base}/{BATCH}={batch_id}"
+def write_batch(df: DataFrame, base: str, batch_id: int) -> str:
+    """Write one batch's output into a new attempt folder and return it.  A
+    batch replayed after a failure writes another attempt; readers take the
+    latest attempt that finished, so nothing is deleted or doubled."""
+    from tablesift.sinks.reports import new_version
+    path = f"{base}/{BATCH}={batch_id}/{ATTEMPT}={new_version()}"
+    df.write.parquet(path)
+    return path
 
 
-def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
-    """Write one batch's output; a replay of the batch replaces it."""
-    df.write.mode("overwrite").parquet(batch_path(base, batch_id))
-
-
-def read_batches(spark: SparkSession, base: str, schema: str | None = None) -> DataFrame | None:
-    """All batch outputs under `base` with their batch id, or None."""
+def committed_attempts(spark: SparkSession, base: str) -> dict[int, str]:
+    """Batch id -> folder of its latest finished attempt (one with a success
+    marker) under `base`; a listing of folder names on the driver."""
     if not hadoop_path_exists(spark, base):
+        return {}
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{base}/{BATCH}=*/{ATTEMPT}=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found: dict[int, str] = {}
+    for st in fs.globStatus(pattern) or []:
+        attempt = st.getPath().getParent()
+        batch = int(attempt.getParent().getName().split("=", 1)[1])
+        if batch not in found or attempt.getName() > found[batch].rsplit("/", 1)[1]:
+            found[batch] = attempt.toString()
+    return found
+
+
+def read_batches(spark: SparkSession, base: str, only=None) -> DataFrame | None:
+    """Finished batch outputs under `base` with their batch id, or None.
+    `only` restricts the read to some batch ids."""
+    attempts = committed_attempts(spark, base)
+    if only is not None:
+        wanted = set(only)
+        attempts = {b: p for b, p in attempts.items() if b in wanted}
+    if not attempts:
         return None
-    reader = spark.read.option("basePath", base)
-    return reader.parquet(base).withColumn(BATCH, F.col(BATCH).cast("long"))
+    df = spark.read.option("basePath", base).parquet(*[attempts[b] for b in sorted(attempts)])
+    return df.withColumn(BATCH, F.col(BATCH).cast("long")).drop(ATTEMPT)
 
 
 def null_safe_match(left: DataFrame, right: DataFrame, pairs) -> object:

@@ -6,7 +6,8 @@ depends on rows not yet seen, so a row first seen as clean must enter the
 quarantine when a later row repeats its key, and a quarantined row gains the
 duplicate reason then.
 
-State, all under one folder and written per batch:
+State, all under one folder and written per batch (each batch attempt in
+its own `attempt=` folder, see `streaming.common`):
 
     rows/batch=<b>/         every cleansed row with a stable row id
                             (batch, position) and its row-local reasons
@@ -35,7 +36,9 @@ from tablesift.operators import cleanse as cl
 from tablesift.operators import rules as ru
 from tablesift.session import new_work_dir
 from tablesift.sources.tables import SOURCE_TABLES, read_table
-from tablesift.streaming.common import BATCH, file_stream, null_safe_match, read_batches, run_to_end, write_batch
+from tablesift.streaming.common import (
+    BATCH, committed_attempts, file_stream, null_safe_match, read_batches, run_to_end, write_batch,
+)
 
 ROW_ID = "__row_id"
 LOCAL = "__local_reason"
@@ -61,17 +64,16 @@ class QuarantineBatches:
         """Count and first row id of every key in batches <= upto, from the
         latest compacted totals before `upto` and the key files after it."""
         aliases = self._key_aliases()
-        totals = read_batches(spark, self._dir("totals"))
-        base, since = None, -1
-        if totals is not None:
-            done = totals.where(F.col(BATCH) < upto).agg(F.max(BATCH).alias("m")).collect()[0]["m"]
-            if done is not None:
-                since = done
-                base = totals.where(F.col(BATCH) == done).select(*aliases, "n", "first")
-        deltas = read_batches(spark, self._dir("keys"))
-        deltas = deltas.where((F.col(BATCH) > since) & (F.col(BATCH) <= upto)).select(*aliases, "n", "first")
-        parts = deltas if base is None else base.unionByName(deltas)
-        return parts.groupBy(*aliases).agg(F.sum("n").alias("n"), F.min("first").alias("first"))
+        snapshots = committed_attempts(spark, self._dir("totals"))
+        done = max((b for b in snapshots if b < upto), default=None)
+        since = -1 if done is None else done
+        key_files = committed_attempts(spark, self._dir("keys"))
+        deltas = read_batches(spark, self._dir("keys"), only=[b for b in key_files if since < b <= upto])
+        parts = [] if deltas is None else [deltas.select(*aliases, "n", "first")]
+        if done is not None:
+            parts.append(spark.read.parquet(snapshots[done]).select(*aliases, "n", "first"))
+        merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return merged.groupBy(*aliases).agg(F.sum("n").alias("n"), F.min("first").alias("first"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -81,8 +83,7 @@ class QuarantineBatches:
         staged = cleansed.select(
             F.struct(F.lit(batch_id).cast("long").alias("b"), F.monotonically_increasing_id().alias("i")).alias(ROW_ID),
             *[col(c) for c in visible], ru.reason_column(flags).alias(LOCAL))
-        write_batch(staged, self._dir("rows"), batch_id)
-        rows_b = spark.read.parquet(f"{self._dir('rows')}/{BATCH}={batch_id}")
+        rows_b = spark.read.parquet(write_batch(staged, self._dir("rows"), batch_id))
         key = list(self.key)
         if not key or any(k not in visible for k in key):
             entries = rows_b.where(F.col(LOCAL) != "").select(
@@ -92,13 +93,11 @@ class QuarantineBatches:
         aliases = self._key_aliases()
         counts_b = rows_b.groupBy(*[col(k).alias(a) for k, a in zip(key, aliases)]).agg(
             F.count(F.lit(1)).alias("n"), F.min(ROW_ID).alias("first"))
-        write_batch(counts_b, self._dir("keys"), batch_id)
-        counts_b = spark.read.parquet(f"{self._dir('keys')}/{BATCH}={batch_id}")
+        counts_b = spark.read.parquet(write_batch(counts_b, self._dir("keys"), batch_id))
 
         running = self._running_totals(spark, batch_id)
         if (batch_id + 1) % self.compact_every == 0:
-            write_batch(running, self._dir("totals"), batch_id)
-            running = spark.read.parquet(f"{self._dir('totals')}/{BATCH}={batch_id}")
+            running = spark.read.parquet(write_batch(running, self._dir("totals"), batch_id))
         mine = counts_b.select(*[F.col(a).alias(f"__m{a}") for a in aliases], F.col("n").alias("now"))
         totals = (running.join(mine, null_safe_match(running, mine, [(a, f"__m{a}") for a in aliases]), "inner")
                   .select(*aliases, "n", "first", "now").withColumn("prev", F.col("n") - F.col("now")))
@@ -117,7 +116,7 @@ class QuarantineBatches:
         holders = sorted({r["b"] for r in newly.select(F.col(f"{ROW_ID}.b").alias("b")).distinct().collect()})
         out = current
         if holders:
-            earlier = read_batches(spark, self._dir("rows")).where(F.col(BATCH).isin(holders))
+            earlier = read_batches(spark, self._dir("rows"), only=holders)
             back = earlier.join(newly, ROW_ID, "left_semi").select(
                 ROW_ID, *[col(c) for c in visible], F.concat(dup_token, F.col(LOCAL)).alias(cl.REASON_COLUMN))
             out = current.unionByName(back)

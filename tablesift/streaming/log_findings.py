@@ -35,11 +35,8 @@ class LogFindingBatches:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         events_dir, findings_dir, covered_dir = (f"{self.state}/{n}" for n in ("events", "findings", "covered"))
-        write_batch(lg.parse_run_log(batch), events_dir, batch_id)
-        mine = spark.read.parquet(f"{events_dir}/{BATCH}={batch_id}")
-        touched = mine.select("file").distinct()
-        write_batch(touched, covered_dir, batch_id)
-        touched = spark.read.parquet(f"{covered_dir}/{BATCH}={batch_id}")
+        mine = spark.read.parquet(write_batch(lg.parse_run_log(batch), events_dir, batch_id))
+        touched = spark.read.parquet(write_batch(mine.select("file").distinct(), covered_dir, batch_id))
         events = read_batches(spark, events_dir)
         events = events.where(F.col(BATCH) <= batch_id).join(touched, "file", "left_semi").drop(BATCH)
         write_batch(lg.volume_findings_from_events(events), findings_dir, batch_id)

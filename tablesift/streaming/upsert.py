@@ -6,10 +6,9 @@ report_id.  The merge keeps the greatest (written_at, report_id) per table,
 so applying a batch twice, or rows that repeat, changes nothing.
 
 The target is catalog-sized (one row per audited table).  Every batch writes
-a complete new version of it, `target/batch=<b>/`, then a commit mark,
-`commits/batch=<b>/`; readers take the latest committed version.  A batch
-replayed after a stop rewrites its own version from the previous committed
-one, so no batch is applied twice.
+a complete new version of it, `target/batch=<b>/attempt=<a>/`; readers take
+the latest finished version.  A batch replayed after a stop rewrites its own
+version from the previous finished one, so no batch is applied twice.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tablesift.session import new_work_dir
 from tablesift.sources.tables import read_table
-from tablesift.streaming.common import BATCH, file_stream, read_batches, run_to_end, write_batch
+from tablesift.streaming.common import committed_attempts, file_stream, run_to_end, write_batch
 
 TARGET_COLUMNS = ["TABLA", "report_id", "modo", "written_at"]
 TARGET_SCHEMA = "TABLA string, report_id bigint, modo string, written_at timestamp_ntz"
@@ -31,20 +30,17 @@ def latest_per_table(df: DataFrame) -> DataFrame:
     return best.select("TABLA", "r.report_id", "r.modo", "r.written_at")
 
 
-def committed_version(spark: SparkSession, state: str, before: int | None = None) -> int | None:
-    commits = read_batches(spark, f"{state}/commits")
-    if commits is None:
-        return None
-    if before is not None:
-        commits = commits.where(F.col(BATCH) < before)
-    row = commits.agg(F.max(BATCH).alias("v")).collect()[0]
-    return row["v"]
+def committed_version(spark: SparkSession, state: str, before: int | None = None) -> str | None:
+    """Folder of the latest finished target version (below `before`)."""
+    attempts = committed_attempts(spark, f"{state}/target")
+    ids = [b for b in attempts if before is None or b < before]
+    return attempts[max(ids)] if ids else None
 
 
-def read_target(spark: SparkSession, state: str, version: int | None) -> DataFrame:
-    if version is None:
+def read_target(spark: SparkSession, path: str | None) -> DataFrame:
+    if path is None:
         return spark.createDataFrame([], TARGET_SCHEMA)
-    return spark.read.parquet(f"{state}/target/{BATCH}={version}").select(*TARGET_COLUMNS)
+    return spark.read.parquet(path).select(*TARGET_COLUMNS)
 
 
 class UpsertBatches:
@@ -53,15 +49,14 @@ class UpsertBatches:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = read_target(spark, self.state, committed_version(spark, self.state, before=batch_id))
+        previous = read_target(spark, committed_version(spark, self.state, before=batch_id))
         merged = latest_per_table(previous.unionByName(batch.select(*TARGET_COLUMNS)))
         write_batch(merged, f"{self.state}/target", batch_id)
-        write_batch(spark.createDataFrame([(batch_id,)], "version bigint"), f"{self.state}/commits", batch_id)
 
 
 def current_reports(spark: SparkSession, state: str) -> DataFrame:
     state = state.rstrip("/")
-    return read_target(spark, state, committed_version(spark, state))
+    return read_target(spark, committed_version(spark, state))
 
 
 def run_upsert_stream(spark: SparkSession, source: DataFrame, state: str) -> None:

@@ -55,7 +55,7 @@ def test_failing_table_is_recorded_and_others_go_on(spark, sf0001, monkeypatch):
     monkeypatch.setattr(audit, "_audit_tables", lambda s, r: ["BROKEN", "VACANTES"])
     out = tempfile.mkdtemp(prefix="audit-fail-")
     store = audit.run_row_audit(spark, sf0001, out, resume=False)
-    status = {r["TABLA"]: r["estado"] for r in store.read_section("status", "TABLA string, estado string, error string, written_at timestamp_ntz").collect()}
+    status = {r["TABLA"]: r["estado"] for r in store.latest_status().collect()}
     assert status == {"BROKEN": "ERROR", "VACANTES": "EXITOSO"}
     assert [r["TABLA"] for r in store.summaries().collect()] == ["VACANTES"]
     assert store.summaries().where(F.col("TABLA") == "BROKEN").count() == 0
