@@ -13,6 +13,7 @@ from tablesift.operators import master as ms
 from tablesift.operators.asof import latest_marker
 from tablesift.sources.listing import parse_table_list
 
+# Made-up constraints for the test, including a same-named one of another owner.
 CONSTRAINTS = [
     ("APP", "customer", "PK_CUSTOMER", "P", ["c_custkey"]),
     ("APP", "customer", "UQ_CUSTOMER", "U", ["c_name"]),
@@ -63,6 +64,7 @@ def test_integrity_summary_of_empty_catalog_has_no_rows(spark):
 
 
 def test_listing_parse(spark):
+    # A made-up table listing with headers, separators, counts and padding.
     lines = ["table_name | rows", "-----------------", "  customer | 1500", "", "orders", "| orphan",
              "IDX$TEXT$K", "orders", "\t \r", "TABLE_NAME", "  spaced　"]
     df = spark.createDataFrame([(i + 1, v) for i, v in enumerate(lines)], "line_no long, value string")
@@ -78,6 +80,8 @@ def test_listing_parse(spark):
                       "postgres_tables": 1, "mongodb_tables": 3}
 
 
+# Made-up audit run logs for the test: an empty-table line before any table,
+# a trailing CR, a replacement character in place of an accented letter.
 LOG_A = [
     "2024-01-01 08:00:00,000 [INFO] STATUS: TABLA VACÍA. Registrando...",
     "2024-01-01 08:00:01,000 [INFO]  PROCESANDO 1/4: staging",
