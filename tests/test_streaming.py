@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tablesift.plans.logs import log_volume_findings
@@ -42,12 +44,14 @@ def run_in_two_phases(spark, df, run, parts=4, seed=3):
     return state
 
 
-def test_stream_quarantine_equals_batch_audit(spark, sf001):
-    raw = read_table(spark, sf001, "oferentes")
-    settings = rule_settings(spark, sf001, "OFERENTES")
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_stream_quarantine_equals_batch_audit(spark, data):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], data)
+    raw = read_table(spark, folder, "oferentes")
+    settings = rule_settings(spark, folder, "OFERENTES")
     state = run_in_two_phases(spark, raw, lambda s, st: sq.run_quarantine_stream(spark, s, st, settings))
     got = rows_of_spark(sq.quarantine_view(spark, state))
-    assert compare(got, rows_of_spark(dirty_rows(spark, sf001))) is None
+    assert compare(got, rows_of_spark(dirty_rows(spark, folder))) is None
 
 
 def test_replayed_quarantine_batch_changes_nothing(spark, sf0001):
