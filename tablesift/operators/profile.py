@@ -211,6 +211,16 @@ def column_cardinality(df: DataFrame, tabla: str) -> DataFrame:
                         F.coalesce(F.col("v"), F.lit(0)).cast("long").alias("non_null"))
 
 
+def key_candidates(df: DataFrame, tabla: str) -> DataFrame:
+    """TABLA, COLUMNA, registros for columns with a value in every row and
+    no value twice (a table with rows only)."""
+    card = column_cardinality(df, tabla)
+    rows = row_count(df, tabla)
+    return card.join(rows, "TABLA").where(
+        (F.col("registros") > 0) & (F.col("non_null") == F.col("registros"))
+        & (F.col("distinct_values") == F.col("registros"))).select("TABLA", "COLUMNA", "registros")
+
+
 def spark_names(df: DataFrame, fields) -> DataFrame:
     """(i, COLUMNA) for the columns of `df`, from its schema."""
     return df.sparkSession.createDataFrame([(i, f.name) for i, f in enumerate(fields)], "i int, COLUMNA string")

@@ -54,14 +54,7 @@ def key_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Columns of each source table that could serve as a single-column key:
     a value in every row and no value twice.  Proposes keys for tables whose
     declared key is missing or fails the duplicate rule."""
-    parts = []
-    for t, df in _sources(spark, root):
-        card = pf.column_cardinality(df, t)
-        rows = pf.row_count(df, t)
-        parts.append(card.join(rows, "TABLA").where(
-            (F.col("registros") > 0) & (F.col("non_null") == F.col("registros"))
-            & (F.col("distinct_values") == F.col("registros"))).select("TABLA", "COLUMNA", "registros"))
-    return _union(parts)
+    return _union([pf.key_candidates(df, t) for t, df in _sources(spark, root)])
 
 
 def column_length_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -84,3 +84,11 @@ def test_length_quantiles_within_rank_error(spark):
         tol = math.ceil(0.01 * n)
         allowed = {lens[i - 1] for i in range(max(1, pos - tol), min(n, pos + tol) + 1)}
         assert got in allowed
+
+
+def test_key_candidates(spark):
+    df = spark.createDataFrame(
+        [(1, "a", 1.0, None), (2, "b", float("nan"), "x"), (3, "b", 2.0, "y")], "ID long, S string, D double, N string")
+    got = sorted(r["COLUMNA"] for r in pf.key_candidates(df, "T").collect())
+    assert got == ["D", "ID"]
+    assert pf.key_candidates(df.limit(0), "T").count() == 0
