@@ -7,7 +7,7 @@
     python -m tablesift query NAME ROOT [--out PATH] [--format parquet|csv|json]
 
 Under spark-submit the session comes from the submit options; run with plain
-Python it is a local session.  Output folders should be shared by the
+Python it is a local session.  The web UI is kept off.  Output folders should be shared by the
 cluster, as should `spark.checkpoint.dir`.
 """
 
@@ -55,7 +55,7 @@ def main(argv=None) -> int:
     q.add_argument("--out"), q.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     args = p.parse_args(argv)
 
-    spark = SparkSession.builder.appName("tablesift").getOrCreate()
+    spark = SparkSession.builder.appName("tablesift").config("spark.ui.enabled", "false").getOrCreate()
     from tablesift.plans import audit, catalog
     if args.cmd == "catalog":
         catalog.write_catalog(spark, args.root, args.out).show(truncate=False)
