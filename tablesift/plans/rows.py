@@ -235,8 +235,10 @@ def table_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Row-mode column detail of each source table."""
-    parts = [row_audit(spark, root, t).column_detail().select(*COLUMN_DETAIL_COLUMNS) for t in sorted(SOURCE_TABLES)]
+    """Row-mode column detail of each source table (no rule is needed, so
+    no key lookup or key join is planned)."""
+    parts = [row_audit(spark, root, t, settings=ru.RuleSettings()).column_detail().select(*COLUMN_DETAIL_COLUMNS)
+             for t in sorted(SOURCE_TABLES)]
     return _union(parts)
 
 
