@@ -204,7 +204,7 @@ def column_cardinality(df: DataFrame, tabla: str) -> DataFrame:
     ])).alias("p")).select("p.i", "p.v").where(F.col("v").isNotNull())
     counts = pairs.groupBy("i", "v").agg(F.count(F.lit(1)).alias("n")).groupBy("i").agg(
         F.count(F.lit(1)).alias("d"), F.sum("n").alias("v"))
-    names = spark_names(df, fields)
+    names = column_positions(df, fields)
     every = names.join(counts, "i", "left")
     return every.select(F.lit(tabla).alias("TABLA"), "COLUMNA",
                         F.coalesce(F.col("d"), F.lit(0)).cast("long").alias("distinct_values"),
@@ -221,7 +221,7 @@ def key_candidates(df: DataFrame, tabla: str) -> DataFrame:
         & (F.col("distinct_values") == F.col("registros"))).select("TABLA", "COLUMNA", "registros")
 
 
-def spark_names(df: DataFrame, fields) -> DataFrame:
+def column_positions(df: DataFrame, fields) -> DataFrame:
     """(i, COLUMNA) for the columns of `df`, from its schema."""
     return df.sparkSession.createDataFrame([(i, f.name) for i, f in enumerate(fields)], "i int, COLUMNA string")
 
