@@ -69,14 +69,18 @@ def test_replayed_quarantine_batch_changes_nothing(spark, sf0001):
     assert compare(first, rows_of_spark(dirty_rows(spark, sf0001))) is None
 
 
-def test_stream_log_findings_equal_batch(spark, sf001):
-    lines = read_table(spark, sf001, "run_log")
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_stream_log_findings_equal_batch(spark, data):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], data)
+    lines = read_table(spark, folder, "run_log")
     state = run_in_two_phases(spark, lines, lambda s, st: sl.run_log_findings_stream(spark, s, st), parts=6)
     got = rows_of_spark(sl.findings_view(spark, state))
-    assert compare(got, rows_of_spark(log_volume_findings(spark, sf001))) is None
+    assert compare(got, rows_of_spark(log_volume_findings(spark, folder))) is None
 
 
-def test_upsert_equals_latest_reports(spark, sf001):
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_upsert_equals_latest_reports(spark, data):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], data)
     summary = read_table(spark, sf001, "report_summary")
     state = run_in_two_phases(spark, summary, lambda s, st: su.run_upsert_stream(spark, s, st), parts=4)
     got = rows_of_spark(su.current_reports(spark, state))
