@@ -188,6 +188,39 @@ def quality_by_employer(spark: SparkSession, root: str) -> DataFrame:
                     percent_text(F.col("total_rows") - F.col("dirty_rows"), F.col("total_rows")).alias("INDICE_CALIDAD"))
 
 
+def email_domains(df: DataFrame, tabla: str) -> DataFrame:
+    """TABLA, COLUMNA, dominio, rows, share for the text e-mail columns of a
+    cleansed table: the domain is the text after the last '@', stripped and
+    lower-cased (null without an '@' or when empty); share is the domain's
+    rows over the column's non-null values, times 100."""
+    from tablesift.functions.text import strip
+    names = [f.name for f in df.schema.fields
+             if isinstance(f.dataType, T.StringType) and f.name in ru.email_columns(cl.visible_columns(df))]
+    if not names:
+        return df.sparkSession.createDataFrame(
+            [], "TABLA string, COLUMNA string, dominio string, rows bigint, share double")
+    cells = df.select(F.explode(F.array(*[F.struct(F.lit(n).alias("COLUMNA"), col(n).alias("v")) for n in names]))
+                      .alias("c")).select("c.COLUMNA", "c.v").where(F.col("v").isNotNull())
+    domain = F.when(F.col("v").contains("@"), F.lower(strip(F.substring_index(F.col("v"), "@", -1))))
+    domain = F.when(domain != "", domain)
+    per = cells.groupBy("COLUMNA", domain.alias("dominio")).agg(F.count(F.lit(1)).alias("rows"))
+    # Column totals are one row per e-mail column; joined back, they keep
+    # the many domains of a column spread over tasks.
+    totals = cells.groupBy("COLUMNA").agg(F.count(F.lit(1)).alias("__all"))
+    share = F.col("rows").cast("double") / F.col("__all").cast("double") * 100.0
+    return per.join(totals, "COLUMNA").select(F.lit(tabla).alias("TABLA"), "COLUMNA", "dominio",
+                                              F.col("rows").cast("long"), share.alias("share"))
+
+
+def email_domain_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per e-mail domain in each e-mail column of the source tables, to
+    spot placeholder, misspelled and free-mail domains before migrating
+    contact data.  Values are cleansed first; a domain holding most rows is
+    pre-aggregated in every task."""
+    parts = [email_domains(cl.cleanse(read_table(spark, root, SOURCE_TABLES[t])), t) for t in sorted(SOURCE_TABLES)]
+    return _union(parts)
+
+
 def duplicate_key_groups(spark: SparkSession, root: str) -> DataFrame:
     """Each repeated job-seeker key: rows sharing it and distinct versions."""
     raw = read_table(spark, root, SOURCE_TABLES[JOB_SEEKERS])
