@@ -92,3 +92,27 @@ def test_key_candidates(spark):
     got = sorted(r["COLUMNA"] for r in pf.key_candidates(df, "T").collect())
     assert got == ["D", "ID"]
     assert pf.key_candidates(df.limit(0), "T").count() == 0
+
+
+def test_approx_queries_meet_their_bounds_on_the_source_table(spark, sf001):
+    import math
+
+    from tablesift.plans import profiles
+    from tablesift.sources.tables import read_table
+    exact = {r["COLUMNA"]: r["distinct_values"] for r in profiles.column_cardinality(spark, sf001).collect()
+             if r["TABLA"] == "OFERENTES"}
+    approx = {r["COLUMNA"]: r["approx_distinct"] for r in profiles.approx_column_cardinality(spark, sf001).collect()}
+    assert set(approx) == set(exact)
+    for c, n in exact.items():
+        assert (approx[c] == 0) if n == 0 else abs(approx[c] - n) <= 0.05 * n, (c, n, approx[c])
+
+    raw = read_table(spark, sf001, "oferentes")
+    got = {r["COLUMNA"]: (r["p50_len"], r["p95_len"]) for r in profiles.approx_text_length_quantiles(spark, sf001).collect()}
+    for c, (p50, p95) in got.items():
+        lens = sorted(r[0] for r in raw.select(F.char_length(c)).where(F.col(c).isNotNull()).collect())
+        n = len(lens)
+        for q, value in ((0.5, p50), (0.95, p95)):
+            pos, tol = math.ceil(q * n), math.ceil(0.01 * n)
+            allowed = {lens[i - 1] for i in range(max(1, pos - tol), min(n, pos + tol) + 1)}
+            assert value in allowed, (c, q, value)
+    assert "FAX" not in got  # no non-null value
