@@ -4,6 +4,7 @@
     python -m tablesift audit-rows ROOT OUT [--fresh] [--massive-above N] [--skip-massive]
     python -m tablesift audit-metadata ROOT OUT [--fresh]
     python -m tablesift rebuild ROOT OUT [--cutoff 'yyyy-MM-dd HH:mm:ss']
+    python -m tablesift status OUT
     python -m tablesift query NAME ROOT [--out PATH] [--format parquet|csv|json]
 
 Under spark-submit the session comes from the submit options; run with plain
@@ -50,6 +51,8 @@ def main(argv=None) -> int:
     r = sub.add_parser("rebuild", help="rebuild a master report from run logs and earlier reports")
     r.add_argument("root"), r.add_argument("out")
     r.add_argument("--cutoff", default="2025-05-01 00:00:00")
+    st = sub.add_parser("status", help="latest outcome of each table in a stored audit")
+    st.add_argument("out")
     q = sub.add_parser("query", help="run one query and show or store its result")
     q.add_argument("name"), q.add_argument("root")
     q.add_argument("--out"), q.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
@@ -67,6 +70,9 @@ def main(argv=None) -> int:
         store = audit.run_metadata_audit(spark, args.root, args.out, resume=not args.fresh,
                                          massive_above=args.massive_above)
         store.summaries().show(truncate=False)
+    elif args.cmd == "status":
+        from tablesift.sinks.reports import ReportStore
+        ReportStore(spark, args.out).latest_status().orderBy("TABLA").show(truncate=False)
     elif args.cmd == "rebuild":
         audit.rebuild_master_report(spark, args.root, args.out, cutoff=args.cutoff).show(truncate=False)
     else:

@@ -20,3 +20,12 @@ def test_catalog_command_writes_the_catalog(spark, sf0001):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "catalog")
     assert main(["catalog", sf0001, out]) == 0
     assert spark.read.parquet(out).columns == ["TABLA", "descripcion", "destino_sugerido", "sensible"]
+
+
+def test_status_command_shows_each_table(spark, sf0001, capsys):
+    from tablesift.plans import audit
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "rows")
+    audit.run_row_audit(spark, sf0001, out, resume=False)
+    assert main(["status", out]) == 0
+    text = capsys.readouterr().out
+    assert "OFERENTES" in text and "VACANTES" in text and "EXITOSO" in text
