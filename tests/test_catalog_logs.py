@@ -185,3 +185,29 @@ def test_listing_file_is_read_in_order(spark, tmp_path):
     (tmp_path / "tablas.txt").write_text("\n".join(lines) + "\n")
     got = [r["TABLA"] for r in parse_table_list(read_listing_text(spark, str(tmp_path / "tablas.txt"))).orderBy("line_no").collect()]
     assert got == ["A", "B", "C$X"]
+
+
+def test_text_log_files_give_the_same_findings_as_the_log_table(spark, sf0001, tmp_path):
+    import os
+
+    from tablesift.sources.tables import read_table
+    from tablesift.sources.textlog import read_text_lines
+    table = read_table(spark, sf0001, "run_log")
+    rows = table.orderBy("file", "line_no").collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r["file"], []).append(r["value"])
+    names = {}
+    for i, (f, values) in enumerate(sorted(by_file.items())):
+        name = f"run{i}.log"
+        names[name] = f
+        end = "\r\n" if i == 0 else "\n"
+        (tmp_path / name).write_bytes((end.join(values) + end).encode("utf-8"))
+    text = read_text_lines(spark, str(tmp_path), strip_cr=True)
+    text = text.withColumn("file", F.element_at(F.create_map(*[x for k, v in names.items()
+                                                                for x in (F.lit(k), F.lit(v))]),
+                                                F.element_at(F.split("file", "/"), -1)))
+    from_text = sorted(tuple(r) for r in lg.volume_findings_from_events(lg.parse_run_log(text)).collect())
+    from_table = sorted(tuple(r) for r in lg.volume_findings_from_events(lg.parse_run_log(table)).collect())
+    assert from_text == from_table
+    assert os.listdir(tmp_path)
