@@ -50,3 +50,11 @@ def test_row_summary_reads_rows_once_plus_the_key_column(spark, sf0001):
     assert len(re.findall(r"FileScan parquet \[ID_OFERENTE#\d+L,TIPO_DOCUMENTO", text)) == 1
     assert len(re.findall(r"FileScan parquet \[ID_OFERENTE#\d+L\]", text)) == 1
     assert "FileScan parquet []" not in text
+
+
+def test_row_pass_runs_in_whole_stage_code_generation(spark, sf0001):
+    text = _final_plan(rows.table_summary(spark, sf0001))
+    partial = [line for line in text.splitlines() if "HashAggregate(keys=[], functions=[partial_count(1)" in line]
+    assert partial and all("*(" in line for line in partial)
+    joins = [line for line in text.splitlines() if "HashJoin" in line or "SortMergeJoin" in line]
+    assert joins and all("*(" in line for line in joins)
