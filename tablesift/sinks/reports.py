@@ -111,8 +111,8 @@ class ReportStore:
                                      *metrics)
         out = observed.select(*[F.col(f"`{c}`") for c in columns], F.col(REASON_COLUMN))
         base = self.path("rows", tabla, f"{RUN}={version}")
-        verdict = F.when(~dirty, F.lit(CLEAN)).otherwise(F.lit(DIRTY))
-        out.withColumn(SECTION, verdict).write.partitionBy(SECTION).parquet(base)
+        row_section = F.when(~dirty, F.lit(CLEAN)).otherwise(F.lit(DIRTY))
+        out.withColumn(SECTION, row_section).write.partitionBy(SECTION).parquet(base)
         got = obs.get
         empty = annotated.select(*[F.col(f"`{c}`") for c in columns], F.col(REASON_COLUMN)).limit(0)
         for section, n in ((CLEAN, got["__clean"]), (DIRTY, got["__dirty"])):
