@@ -81,6 +81,10 @@ def store_row_report(spark: SparkSession, root: str, store: rp.ReportStore, tabl
     volume = spark.createDataFrame([(tabla, got["rows"])], "TABLA string, registros bigint").select(
         "TABLA", "registros", pf.volume_class(F.col("registros"), massive_above).alias("clase"))
     detail_c = cat.constraint_detail(spark.createDataFrame([(tabla,)], "TABLA string"), constraint_columns(spark, root))
+    notices = [(tabla, section, text) for section, _, text in ms.EMPTY_SECTION_NOTICES
+               if got["clean" if section == "CLEAN" else "__dirty"] == 0]
+    if notices:
+        store.write_section(spark.createDataFrame(notices, rp.NOTICE_SCHEMA), "notices", version)
     store.write_section(detail, "columns", version, rp.COLUMN_DETAIL_SCHEMA)
     store.write_section(detail_c, "constraints", version)
     store.write_section(volume, "volume", version)

@@ -8,6 +8,7 @@ new version (a sortable id) and nothing is ever deleted:
     <root>/constraints/TABLA=<t>/run=<v>/              constraint detail of the table
     <root>/volume/TABLA=<t>/run=<v>/                   volume class of the table
     <root>/status/TABLA=<t>/run=<v>/                   outcome of one audit of the table
+    <root>/notices/TABLA=<t>/run=<v>/                  fixed notice for an empty CLEAN or DIRTY section
     <root>/summary/TABLA=<t>/run=<v>/                  summary (ANALISIS_TECNICO), written last
     <root>/master/run=<v>/<SECTION>/                   master-report sections
 
@@ -66,6 +67,7 @@ COLUMN_DETAIL_SCHEMA = T.StructType([
 STATUS_SCHEMA = "TABLA string, estado string, error string, written_at timestamp_ntz"
 CONSTRAINT_SCHEMA = "PK string, FK string, `UNIQUE` string, `CHECK` string, TABLA string"
 VOLUME_SCHEMA = "TABLA string, registros bigint, clase string"
+NOTICE_SCHEMA = "TABLA string, section string, INFO string"
 
 SECTION = "SECTION"
 CLEAN = "CLEAN"
@@ -176,6 +178,10 @@ class ReportStore:
     def summaries(self) -> DataFrame:
         return self.read_section("summary", ROW_SUMMARY_SCHEMA)
 
+    def notices(self) -> DataFrame:
+        """Notices standing in the empty sections of current reports."""
+        return self.read_section("notices", NOTICE_SCHEMA)
+
     def column_details(self) -> DataFrame:
         return self.read_section("columns", COLUMN_DETAIL_SCHEMA)
 

@@ -58,6 +58,7 @@ def test_empty_table_report_is_stored_typed(spark, monkeypatch):
     assert "CARGO" in store.read_rows("VACANTES", "CLEAN").columns
     vol = store.read_section("volume", "TABLA string, registros bigint, clase string").collect()[0]
     assert (vol["registros"], vol["clase"]) == (0, "VACIA")
+    assert sorted(r["section"] for r in store.notices().collect()) == ["CLEAN", "DIRTY"]
 
 
 def _data(spark):
