@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tablesift.operators import catalog as cat
 from tablesift.operators import master as ms
 from tablesift.operators import profile as pf
+from tablesift.operators.frames import union_all
 from tablesift.operators.cleanse import visible_columns
 from tablesift.plans import profiles as pp
 from tablesift.plans.catalog import catalog_names
@@ -40,12 +41,6 @@ SUMMARY_SECTION = "ANALISIS_TECNICO"
 DETAIL_SECTION = "DETALLE_COLUMNAS"
 
 
-def _union(parts):
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
 
 def _metrics_frame(spark: SparkSession, got: dict, n_cols: int) -> DataFrame:
     names = ["rows", "bytes", "clean"] + [f"n{i}" for i in range(n_cols)]
@@ -229,7 +224,7 @@ def write_master_report(spark: SparkSession, root: str, store: rp.ReportStore, m
 def _master_counts(store: rp.ReportStore, names: list[str]) -> DataFrame:
     parts = [store.read_master(n).agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
         F.lit(n).alias("section"), "rows") for n in names]
-    return _union(parts)
+    return union_all(parts)
 
 
 def _report_master(spark, root, mixed: bool) -> DataFrame:
@@ -277,7 +272,7 @@ def _section_counts(store: rp.ReportStore, tables: list[str], row_mode: bool) ->
             parts.append(store.read_section(name, schema).where(F.col("TABLA") == t).agg(
                 F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("TABLA"), F.lit(section).alias("section"),
                                                         F.col("rows").cast("long")))
-    return _union(parts)
+    return union_all(parts)
 
 
 def store_table_reports(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from tablesift.functions.numbers import percent_text
 from tablesift.operators import catalog as cat
 from tablesift.operators import master as ms
 from tablesift.operators import profile as pf
+from tablesift.operators.frames import union_all
 from tablesift.plans.settings import MASSIVE_ABOVE, sensitive_names, with_sensitivity
 from tablesift.sources.tables import AUDITED_OWNER, SOURCE_TABLES, read_table
 
@@ -19,12 +20,6 @@ from tablesift.sources.tables import AUDITED_OWNER, SOURCE_TABLES, read_table
 LARGEST_SOURCE = "OFERENTES"
 
 
-def _union(parts):
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
 
 def _sources(spark, root):
     return [(t, read_table(spark, root, SOURCE_TABLES[t])) for t in sorted(SOURCE_TABLES)]
@@ -32,34 +27,34 @@ def _sources(spark, root):
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Exact row count of each source table (an unreadable table fails)."""
-    return _union([pf.row_count(df, t) for t, df in _sources(spark, root)])
+    return union_all([pf.row_count(df, t) for t, df in _sources(spark, root)])
 
 
 def column_null_counts(spark: SparkSession, root: str) -> DataFrame:
     """True-null count of every column of each source table, one pass each."""
-    return _union([pf.null_counts(df, t) for t, df in _sources(spark, root)]).drop("pos")
+    return union_all([pf.null_counts(df, t) for t, df in _sources(spark, root)]).drop("pos")
 
 
 def dead_columns(spark: SparkSession, root: str) -> DataFrame:
     """Columns wholly null in source tables that have rows."""
-    return pf.dead_columns(_union([pf.null_counts(df, t) for t, df in _sources(spark, root)]))
+    return pf.dead_columns(union_all([pf.null_counts(df, t) for t, df in _sources(spark, root)]))
 
 
 def column_cardinality(spark: SparkSession, root: str) -> DataFrame:
     """Exact distinct and non-null values per column of each source table."""
-    return _union([pf.column_cardinality(df, t) for t, df in _sources(spark, root)])
+    return union_all([pf.column_cardinality(df, t) for t, df in _sources(spark, root)])
 
 
 def key_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Columns of each source table that could serve as a single-column key:
     a value in every row and no value twice.  Proposes keys for tables whose
     declared key is missing or fails the duplicate rule."""
-    return _union([pf.key_candidates(df, t) for t, df in _sources(spark, root)])
+    return union_all([pf.key_candidates(df, t) for t, df in _sources(spark, root)])
 
 
 def column_length_profile(spark: SparkSession, root: str) -> DataFrame:
     """Text length profile per string column of each source table."""
-    return _union([pf.length_profile(df, t) for t, df in _sources(spark, root)])
+    return union_all([pf.length_profile(df, t) for t, df in _sources(spark, root)])
 
 
 def approx_column_cardinality(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +113,7 @@ def declared_columns(spark: SparkSession, root: str, owner: str = AUDITED_OWNER)
 def table_null_counts(tables: dict) -> DataFrame:
     """True-null counts of every column of each table, one aggregate per
     table: TABLA, COLUMNA, CANTIDAD_NULOS, TOTAL_FILAS, pos."""
-    return _union([pf.null_counts(df, t) for t, df in sorted(tables.items())])
+    return union_all([pf.null_counts(df, t) for t, df in sorted(tables.items())])
 
 
 def metadata_column_detail(spark: SparkSession, root: str, tables: dict | None = None,

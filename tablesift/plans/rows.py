@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from tablesift.functions.text import col, has_question_mark, is_invalid_email, scrub
 from tablesift.operators import cleanse as cl
 from tablesift.operators import profile as pf
+from tablesift.operators.frames import union_all
 from tablesift.operators import rules as ru
 from tablesift.plans.settings import declared_keys, rule_settings, sensitive_names, with_sensitivity
 from tablesift.session import new_work_dir
@@ -218,7 +219,7 @@ def email_domain_profile(spark: SparkSession, root: str) -> DataFrame:
     contact data.  Values are cleansed first; a domain holding most rows is
     pre-aggregated in every task."""
     parts = [email_domains(cl.cleanse(read_table(spark, root, SOURCE_TABLES[t])), t) for t in sorted(SOURCE_TABLES)]
-    return _union(parts)
+    return union_all(parts)
 
 
 def duplicate_key_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -264,7 +265,7 @@ def table_summary(spark: SparkSession, root: str) -> DataFrame:
     keys = declared_keys(spark, root, sorted(SOURCE_TABLES))
     parts = [row_audit(spark, root, t, settings=rule_settings(spark, root, t, keys[t])).summary(sens)
              for t in sorted(SOURCE_TABLES)]
-    return _union(parts)
+    return union_all(parts)
 
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -272,7 +273,7 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
     no key lookup or key join is planned)."""
     parts = [row_audit(spark, root, t, settings=ru.RuleSettings()).column_detail().select(*COLUMN_DETAIL_COLUMNS)
              for t in sorted(SOURCE_TABLES)]
-    return _union(parts)
+    return union_all(parts)
 
 
 def map_inferred_types(spark: SparkSession, root: str) -> DataFrame:
@@ -288,11 +289,6 @@ def size_from_data(spark: SparkSession, root: str) -> DataFrame:
         c = row_audit(spark, root, t, settings=ru.RuleSettings()).cleansed
         parts.append(c.agg(F.sum(pf.row_bytes(c)).alias("b")).select(
             F.lit(t).alias("TABLA"), pf.mib(F.coalesce(F.col("b"), F.lit(0))).alias("PESO_ESTIMADO_MB")))
-    return _union(parts)
+    return union_all(parts)
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
