@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from itertools import accumulate, chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 FIRST_CHAR = 0x100
 
 # Chunks of text whose ids a worker remembers, and texts encoded together.
-_REMEMBERED = 500_000
+_REMEMBERED = 200_000
 _TOGETHER = 200
 
 
@@ -66,6 +66,9 @@ def serialize_model(ranks: dict[bytes, int]) -> bytes:
     return b"".join(pieces) + _field(2, trainer) + _field(3, identity)
 
 
+_NONE = np.empty(0, np.int32)
+
+
 class Encoder:
     """Encodes texts in one process.
 
@@ -130,13 +133,14 @@ def bpe_encode(text: Column, ranks: dict[bytes, int]) -> Column:
     model = serialize_model(ranks)
     by_piece = np.array([-1, *sorted(ranks.values())], np.int32)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(model, by_piece)
         for texts in batches:
-            rows = texts.tolist()
-            yield pd.Series([ids for a in range(0, len(rows), _TOGETHER)
-                             for ids in encoder.encode(rows[a:a + _TOGETHER])], dtype=object)
+            rows = [ids for a in range(0, len(texts), _TOGETHER)
+                    for ids in encoder.encode(texts.slice(a, _TOGETHER).to_pylist())]
+            ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([_NONE, *rows])))
 
     return encode(text)
 
@@ -145,10 +149,9 @@ def bpe_decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes (binary) that an array of token ids stands for."""
     tokens = {rank: token for token, rank in ranks.items()}
 
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for rows in batches:
-            yield pd.Series([b"".join([tokens[i] for i in row.tolist()]) if row is not None else None
-                             for row in rows], dtype=object)
+    @F.arrow_udf("binary")
+    def decode(rows: pa.Array) -> pa.Array:
+        return pa.array((None if row is None else b"".join([tokens[i] for i in row.values.to_numpy().tolist()])
+                         for row in rows), pa.binary())
 
     return decode(ids)

@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesift.llm import byte_bpe, source_mixing, topk_search, toxicity
+from tablesift.llm import (
+    byte_bpe,
+    license_rules,
+    near_duplicates,
+    personal_data,
+    quality_ratio,
+    secret_owners,
+    source_mixing,
+    topk_search,
+    toxicity,
+)
+from tablesift.llm.spans import count_kind, span_list
 from tablesift.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -59,3 +70,44 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     score = toxicity.toxicity_score(F.col("text"), toxicity_model(spark, root))
     docs = read_table(spark, root, "documents").select("doc_id", _held_out().alias("held_out"), score.alias("score"))
     return docs.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def judge_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Quality verdict on every document; the labelled good ones are trusted."""
+    trusted = read_table(spark, root, "labels").where("quality = 1")
+    judged = quality_ratio.judge_quality(read_table(spark, root, "documents"), trusted)
+    return judged.select("doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "ratio", "base_failed", "kept")
+
+
+def find_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that the text of every document declares."""
+    found = license_rules.recognize_licenses(read_table(spark, root, "documents"))
+    return found.select("doc.doc_id", "sentences", "licenses", F.size("licenses").alias("n_licenses"))
+
+
+def _span_digests(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    return found.select(F.col("id").alias("doc_id"), *[count_kind(F.col("base"), k).alias(f"n_{k}") for k in kinds],
+                        F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
+                        span_list(F.col("spans")).alias("spans"))
+
+
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document, as counts and places."""
+    return _span_digests(personal_data.find_personal_data(read_table(spark, root, "documents")), personal_data.KINDS)
+
+
+def document_secrets(docs: DataFrame) -> DataFrame:
+    """Credentials of documents.  A source owns one repository per language."""
+    return secret_owners.find_secrets(docs, repository=F.concat_ws("/", "source", "lang"), owner=F.col("source"))
+
+
+def find_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document, as counts and places."""
+    return _span_digests(document_secrets(read_table(spark, root, "documents")), secret_owners.KINDS)
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of every document, on four-word shingles."""
+    found = near_duplicates.near_duplicates(read_table(spark, root, "documents"), shingle_words=4)
+    return found.withColumnRenamed("id", "doc_id")

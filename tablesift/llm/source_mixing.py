@@ -72,6 +72,7 @@ def mix_sources(docs: DataFrame, weights=(5, 2, 1), share: float = 1.5, most: fl
     rows = (pack(docs).withColumn("source", d[source]).withColumn("size", word_count(d[text]))
             .withColumn("size_class", _size_class(F.col("size")))
             .withColumn("slice", F.pmod(F.xxhash64(F.lit(seed), d[doc_id]), F.lit(SLICES)).cast("int"))
+            .withColumn("tie", F.xxhash64(d[text]))
             # Null sources need a value to be joined on.
             .withColumn("part", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))))
     keys = ["part", "size_class", "slice"]
@@ -90,7 +91,7 @@ def mix_sources(docs: DataFrame, weights=(5, 2, 1), share: float = 1.5, most: fl
               .select(*keys, (F.col("classes_before") + F.col("slices_before")).alias("before"),
                       "source_size", "target"))
 
-    in_slice = Window.partitionBy(*keys).orderBy(d[doc_id], F.xxhash64(d[text]))
+    in_slice = Window.partitionBy(*keys).orderBy(d[doc_id], "tie")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     offset = F.pmod(F.xxhash64(F.lit(seed), F.lit("offset"), "part"), F.lit(_STEP)) / F.lit(float(_STEP))
     place = F.col("before") + F.col("number")

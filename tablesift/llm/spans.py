@@ -39,3 +39,21 @@ def span_list(spans: Column) -> Column:
 
 def count_kind(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == F.lit(kind))).cast("long")
+
+
+def apart_from(spans: Column, others: Column) -> Column:
+    """The spans that share no character with any of `others`."""
+    return F.filter(spans, lambda s: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
+
+
+def replace_spans(text: Column, spans: Column, by) -> Column:
+    """The text with `by(span)` in place of each span.  The spans are sorted;
+    one that begins inside an earlier one only extends it."""
+    def step(acc: Column, s: Column) -> Column:
+        gap = F.substring(text, acc["at"] + 1, F.greatest(s["start"] - acc["at"], F.lit(0)))
+        put = F.when(s["start"] >= acc["at"], F.concat(gap, by(s))).otherwise(F.lit(""))
+        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.array_append(acc["parts"], put).alias("parts"))
+
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    return F.aggregate(spans, begin, step, lambda acc: F.concat(
+        F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.length(text))))
