@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablesift.llm import (
     byte_bpe,
     license_rules,
+    lm_scoring,
     near_duplicates,
     personal_data,
     quality_ratio,
@@ -111,3 +112,10 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document, on four-word shingles."""
     found = near_duplicates.near_duplicates(read_table(spark, root, "documents"), shingle_words=4)
     return found.withColumnRenamed("id", "doc_id")
+
+
+def score_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much more every document resembles the good ones than the rest."""
+    trusted = read_table(spark, root, "labels").where("quality = 1")
+    found = lm_scoring.score_by_language_models(read_table(spark, root, "documents"), trusted)
+    return found.withColumnRenamed("id", "doc_id")
