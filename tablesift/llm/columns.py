@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
-GAP = r"[\x20\x09-\x0D]+"
 
 
 def let(value: Column, body) -> Column:
@@ -31,4 +30,4 @@ def word_count(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The words of a text in order; an empty array for null."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), GAP), "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")

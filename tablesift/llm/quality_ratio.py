@@ -13,51 +13,68 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesift.llm.columns import GAP, let, pack, words
+from tablesift.llm.columns import let, pack, words
 
 BUCKETS = 1 << 16
 WINDOW = 8
 
 
-def repeated_words(found: Column) -> Column:
-    """How many words lie in a window of eight that occurs twice or more."""
-    first, last = F.lit(1), F.size(found) - (WINDOW - 1)
+def _covered(windows: Column) -> Column:
+    """Words inside the windows that occur twice or more."""
+    placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+    same = lambda a, i, j: F.coalesce(F.get(a, j)["hash"] == F.get(a, i)["hash"], F.lit(False))
+    twice = let(placed, lambda a: F.sort_array(F.filter(
+        F.transform(a, lambda x, i: F.when(same(a, i, i - 1) | same(a, i, i + 1), x["at"])),
+        lambda at: at.isNotNull())))
+    return let(twice, lambda a: F.aggregate(
+        F.transform(a, lambda at, i: F.least(F.coalesce(F.get(a, i + 1) - at, F.lit(WINDOW)), F.lit(WINDOW))),
+        F.lit(0), lambda total, n: total + n))
 
-    def covered(windows: Column) -> Column:
-        placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
-        same = lambda a, i, j: F.coalesce(F.get(a, j)["hash"] == F.get(a, i)["hash"], F.lit(False))
-        twice = let(placed, lambda a: F.sort_array(F.filter(
-            F.transform(a, lambda x, i: F.when(same(a, i, i - 1) | same(a, i, i + 1), x["at"])),
-            lambda at: at.isNotNull())))
-        return let(twice, lambda a: F.aggregate(
-            F.transform(a, lambda at, i: F.least(F.coalesce(F.get(a, i + 1) - at, F.lit(WINDOW)), F.lit(WINDOW))),
-            F.lit(0).cast("long"), lambda total, n: total + n))
 
-    hashes = F.transform(found, lambda w: F.xxhash64(w))
-    windows = let(hashes, lambda h: F.transform(F.sequence(first, last), lambda i: F.xxhash64(F.slice(h, i, WINDOW))))
-    repeats = let(windows, lambda w: F.when(F.size(F.array_distinct(w)) < F.size(w), covered(w)).otherwise(F.lit(0)))
-    return F.when(F.size(found) > WINDOW, repeats).otherwise(F.lit(0)).cast("long")
+def repeated_words(pairs: Column) -> Column:
+    """How many words lie in a window of eight that occurs twice or more;
+    `pairs` has a hash of every word with the next."""
+    windows = F.slice(F.transform(pairs, lambda h, i: F.xxhash64(
+        h, F.get(pairs, i + 2), F.get(pairs, i + 4), F.get(pairs, i + 6))), 1, F.size(pairs) - (WINDOW - 1))
+    repeats = let(windows, lambda w: F.when(F.size(F.array_distinct(w)) < F.size(w), _covered(w)).otherwise(F.lit(0)))
+    return F.when(F.size(pairs) > WINDOW, repeats).otherwise(F.lit(0)).cast("long")
 
 
-def rule_counts(text: Column) -> Column:
-    """What the fixed rules count in a text, as one struct; zeros for null."""
-    text = F.coalesce(text, F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    return let(words(text), lambda w: F.struct(
-        F.size(w).cast("long").alias("n_words"),
-        F.length(F.regexp_replace(text, GAP, "")).cast("long").alias("word_chars"),
-        F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-        let(lines, lambda a: F.size(a) - F.size(F.array_distinct(a))).cast("long").alias("n_dup_lines"),
-        repeated_words(w).alias("n_repeat_words")))
+def _hashed(found: Column, body) -> Column:
+    """`body(words, pairs)` with the hashes of all words and of each word with
+    the next; the last word's pair is itself."""
+    pairs = lambda h: F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + 1)))
+    return let(F.transform(found, lambda w: F.xxhash64(w)), lambda h: let(pairs(h), lambda p: body(h, p)))
+
+
+def _bucket(hashed: Column) -> Column:
+    return F.pmod(hashed, F.lit(BUCKETS)).cast("int")
 
 
 def features(text: Column) -> Column:
     """Buckets of the words and word pairs of a text."""
-    hashes = F.transform(words(text), lambda w: F.xxhash64(w))
-    bucket = lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int")
-    return let(hashes, lambda h: F.concat(
-        F.transform(h, bucket),
-        F.transform(h, lambda x, i: bucket(F.xxhash64(x, F.get(h, i + 1))))))
+    return _hashed(words(text), lambda h, p: F.transform(F.concat(h, p), _bucket))
+
+
+def measure(text: Column, weights: Column) -> Column:
+    """What the fixed rules count in a text and its mean weight, as a struct;
+    zeros for null."""
+    text = F.coalesce(text, F.lit(""))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+
+    def counts(w: Column, h: Column, p: Column, weights: Column) -> Column:
+        each = F.transform(h, lambda x, i: F.get(weights, _bucket(x)) + F.get(weights, _bucket(F.get(p, i))))
+        return F.struct(
+            F.size(w).cast("long").alias("n_words"),
+            F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
+            F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
+            let(lines, lambda a: F.size(a) - F.size(F.array_distinct(a))).cast("long").alias("n_dup_lines"),
+            repeated_words(p).alias("n_repeat_words"),
+            (F.aggregate(each, F.lit(0.0), lambda total, x: total + x) / F.greatest(2 * F.size(w), F.lit(1)))
+            .alias("ratio"))
+
+    return let(F.struct(words(text).alias("words"), weights.alias("weights")),
+               lambda m: _hashed(m["words"], lambda h, p: counts(m["words"], h, p, m["weights"])))
 
 
 def bucket_weights(docs: DataFrame, trusted: DataFrame, max_trusted: int = 20_000, doc_id: str = "doc_id",
@@ -85,16 +102,13 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.1,
                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Apply the rules and the ratio to every document.
 
-    Returns `doc` (the input row), the counts of `rule_counts`, `base_failed`
+    Returns `doc` (the input row), the counts of the rules, `base_failed`
     (under 20 words, or over 30% of the words repeated), `ratio` (0 without
     words) and `kept`.  Null texts count as empty and fail.  Without trusted
     documents the ratio decides nothing."""
     weights = bucket_weights(docs, trusted, max_trusted, doc_id, text).scalar()
-    mean = F.transform(F.array(F.struct(features(F.col("doc")[text]).alias("found"), "weights")),
-                       lambda m: F.aggregate(m["found"], F.lit(0.0), lambda total, b: total + F.get(m["weights"], b))
-                       / F.greatest(F.size(m["found"]), F.lit(1)))[0]
-    judged = (pack(docs).withColumn("weights", weights)
-              .withColumn("rules", rule_counts(F.col("doc")[text])).withColumn("ratio", mean))
+    measured = (pack(docs).withColumn("weights", weights)
+                .select("doc", measure(F.col("doc")[text], F.col("weights")).alias("found")))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return (judged.select("doc", "rules.*", "ratio").withColumn("base_failed", failed)
+    return (measured.select("doc", "found.*").withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= threshold)))
