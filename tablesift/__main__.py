@@ -1,7 +1,7 @@
 """Command line: run an audit job or any query over a data root.
 
     python -m tablesift catalog ROOT OUT
-    python -m tablesift audit-rows ROOT OUT [--fresh] [--massive-above N] [--skip-massive]
+    python -m tablesift audit-rows ROOT OUT [--fresh] [--massive-above N]
     python -m tablesift audit-metadata ROOT OUT [--fresh]
     python -m tablesift rebuild ROOT OUT [--cutoff 'yyyy-MM-dd HH:mm:ss']
     python -m tablesift status OUT
@@ -46,8 +46,6 @@ def main(argv=None) -> int:
         a.add_argument("root"), a.add_argument("out")
         a.add_argument("--fresh", action="store_true", help="audit every table again instead of resuming")
         a.add_argument("--massive-above", type=int, default=1_000_000)
-        if name == "audit-rows":
-            a.add_argument("--skip-massive", action="store_true")
     r = sub.add_parser("rebuild", help="rebuild a master report from run logs and earlier reports")
     r.add_argument("root"), r.add_argument("out")
     r.add_argument("--cutoff", default="2025-05-01 00:00:00")
@@ -64,7 +62,7 @@ def main(argv=None) -> int:
         catalog.write_catalog(spark, args.root, args.out).show(truncate=False)
     elif args.cmd == "audit-rows":
         store = audit.run_row_audit(spark, args.root, args.out, resume=not args.fresh,
-                                    massive_above=args.massive_above, skip_massive=args.skip_massive)
+                                    massive_above=args.massive_above)
         store.summaries().show(truncate=False)
     elif args.cmd == "audit-metadata":
         store = audit.run_metadata_audit(spark, args.root, args.out, resume=not args.fresh,

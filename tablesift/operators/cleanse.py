@@ -8,7 +8,9 @@ characters are deleted from every string.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,9 +62,9 @@ def datetime_text(spark: SparkSession, c: Column, dt: T.DataType) -> Column:
     if isinstance(dt, T.DateType):
         return F.concat(c.cast("string"), F.lit(" 00:00:00"))
     if isinstance(dt, T.TimestampType):
-        tz = spark.conf.get("spark.sql.session.timeZone", "UTC")
-        c = F.convert_timezone(F.lit(tz), F.lit("UTC"), c.cast("timestamp_ntz"))
-    return F.substring(c.cast("string"), 1, 19)
+        # Local time repeats an hour each autumn; time since the epoch doesn't.
+        c = F.lit("1970-01-01").cast("timestamp_ntz") + F.lit(timedelta(microseconds=1)) * F.unix_micros(c)
+    return F.substring_index(c.cast("string"), ".", 1)
 
 
 def normalize_types(df: DataFrame) -> DataFrame:
@@ -106,10 +108,14 @@ def cleanse(df: DataFrame, options: CleanseOptions = CleanseOptions()) -> DataFr
 
     The result holds the kept columns in table order, then one hidden boolean
     `__present__<name>` per masked binary column (taken before masking).
-    A source column named REJECTION_REASON is rejected rather than overwritten.
+    A source column named REJECTION_REASON or like a helper column is rejected
+    rather than overwritten.
     """
     if REASON_COLUMN in df.columns:
         raise ValueError(f"source column {REASON_COLUMN} clashes with the reason column")
+    taken = [c for c in df.columns if HELPER.fullmatch(c)]
+    if taken:
+        raise ValueError(f"source columns {taken} clash with helper columns")
     spark = df.sparkSession
     fields = [
         f for f in df.schema.fields
@@ -131,13 +137,14 @@ def cleanse(df: DataFrame, options: CleanseOptions = CleanseOptions()) -> DataFr
     return df.select(*out, *flags)
 
 
-HIDDEN_PREFIX = "__"
+# Helper columns of the row rules; a source column can't have these names.
+HELPER = re.compile(PRESENT_PREFIX + r".*|__key_rows|__key\d+|__k\d+|__row_id|__local_reason")
 
 
 def visible_columns(df: DataFrame) -> list[str]:
     """Columns of a cleansed frame without hidden helper columns (presence
-    flags, key counts), whose names start with a double underscore."""
-    return [c for c in df.columns if not c.startswith(HIDDEN_PREFIX)]
+    flags, key counts)."""
+    return [c for c in df.columns if not HELPER.fullmatch(c)]
 
 
 def drop_hidden(df: DataFrame) -> DataFrame:

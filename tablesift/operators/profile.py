@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tablesift.functions import typemap
 from tablesift.functions.numbers import mib, percent_text
 from tablesift.functions.text import col
-from tablesift.operators.cleanse import HIDDEN_PREFIX, PRESENT_PREFIX, REASON_COLUMN, visible_columns
+from tablesift.operators.cleanse import HELPER, PRESENT_PREFIX, REASON_COLUMN, visible_columns
 
 DEAD = "MUERTA (BORRAR)"
 ACTIVE = "ACTIVA"
@@ -72,7 +72,7 @@ def row_bytes(df: DataFrame) -> Column:
     fixed = 0
     parts = []
     for f in df.schema.fields:
-        if f.name.startswith(HIDDEN_PREFIX) or f.name == REASON_COLUMN:
+        if HELPER.fullmatch(f.name) or f.name == REASON_COLUMN:
             continue
         dt = f.dataType
         if isinstance(dt, FIXED_WIDTH_TYPES):
@@ -160,7 +160,7 @@ def null_counts(df: DataFrame, tabla: str) -> DataFrame:
     TABLA, COLUMNA, CANTIDAD_NULOS, TOTAL_FILAS, pos."""
     cols = df.columns
     aggs = [F.count(F.lit(1)).alias("rows")] + [
-        F.count_if(col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)]
+        (F.count(F.lit(1)) - F.count(col(c))).alias(f"n{i}") for i, c in enumerate(cols)]
     m = df.agg(*aggs)
     structs = [F.struct(F.lit(i).alias("pos"), F.lit(c).alias("COLUMNA"), F.col(f"n{i}").alias("CANTIDAD_NULOS"))
                for i, c in enumerate(cols)]
@@ -228,10 +228,13 @@ def column_positions(df: DataFrame, fields) -> DataFrame:
 
 def _sketch_key(name: str, dt: T.DataType) -> Column:
     """A value the HLL sketch accepts that keeps distinct values distinct:
-    strings, binary and integers as they are, other types as text (NaN is one
-    value; -0.0 and 0.0 are one value, as they compare equal)."""
+    integers as they are, other types as text (NaN is one value; -0.0 and 0.0
+    are one value, as they compare equal).  The sketch skips empty strings, so
+    text and binary get a character in front."""
     c = col(name)
-    if isinstance(dt, (T.StringType, T.BinaryType, T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+    if isinstance(dt, (T.StringType, T.BinaryType)):
+        return F.concat(F.lit("="), F.hex(c) if isinstance(dt, T.BinaryType) else c)
+    if isinstance(dt, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         return c
     if isinstance(dt, (T.FloatType, T.DoubleType)):
         return F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double")).cast("string")

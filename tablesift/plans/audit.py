@@ -51,7 +51,7 @@ def _metrics_frame(spark: SparkSession, got: dict, n_cols: int) -> DataFrame:
 # --- row mode --------------------------------------------------------------------------
 
 def store_row_report(spark: SparkSession, root: str, store: rp.ReportStore, tabla: str,
-                     massive_above: int = MASSIVE_ABOVE, skip_massive: bool = False) -> None:
+                     massive_above: int = MASSIVE_ABOVE) -> None:
     """Audit one table in row mode and store its four sections; the summary
     is written last.  Rows are read once: clean and dirty rows are written in
     one pass while the profile metrics are gathered."""
@@ -60,12 +60,6 @@ def store_row_report(spark: SparkSession, root: str, store: rp.ReportStore, tabl
     cols = visible_columns(audit.cleansed)
     annotated = audit.annotated
     metrics = pf.row_mode_metric_columns(annotated, None, cols)
-    if skip_massive:
-        rows = read_table(spark, root, SOURCE_TABLES[tabla]).count()
-        if rows > massive_above:
-            store.write_section(spark.createDataFrame([(tabla, rows, "MASIVA")], rp.VOLUME_SCHEMA), "volume", version)
-            store.write_status(tabla, "SKIP_MASIVA")
-            return
     got = store.write_rows(annotated, cols, tabla, metrics, version)
     got = dict(got)
     got["clean"] = got.pop("__clean")
@@ -101,16 +95,16 @@ def _pending(store: rp.ReportStore, tables: list[str], resume: bool) -> list[str
 
 
 def run_row_audit(spark: SparkSession, root: str, out: str, resume: bool = True,
-                  massive_above: int = MASSIVE_ABOVE, skip_massive: bool = False) -> rp.ReportStore:
+                  massive_above: int = MASSIVE_ABOVE) -> rp.ReportStore:
     """Row-mode audit of the catalog's tables into `out`; returns the store."""
     store = rp.ReportStore(spark, out)
     tables = _audit_tables(spark, root)
     for tabla in _pending(store, tables, resume):
         try:
-            store_row_report(spark, root, store, tabla, massive_above, skip_massive)
+            store_row_report(spark, root, store, tabla, massive_above)
         except Exception as exc:  # one table's failure must not stop the run
             log.error("audit of %s failed: %s", tabla, exc)
-            store.write_status(tabla, "ERROR", str(exc)[:2000])
+            store.write_status(tabla, "ERROR", str(exc))
     write_master_report(spark, root, store, mixed=False)
     return store
 
@@ -160,7 +154,7 @@ def run_metadata_audit(spark: SparkSession, root: str, out: str, resume: bool =
             store_metadata_report(spark, root, store, tabla, massive_above)
         except Exception as exc:  # one table's failure must not stop the run
             log.error("metadata audit of %s failed: %s", tabla, exc)
-            store.write_status(tabla, "ERROR", str(exc)[:2000])
+            store.write_status(tabla, "ERROR", str(exc))
     write_master_report(spark, root, store, mixed=True)
     return store
 
@@ -293,10 +287,14 @@ def store_metadata_reports(spark: SparkSession, root: str) -> DataFrame:
     return _section_counts(store, tables, row_mode=False)
 
 
+# Quotes are doubled, as most tools expect, and edge blanks are kept.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def export_profiles(df: DataFrame, out: str, max_records_per_file: int = 1_000_000) -> None:
     """Write a profile as CSV (header, UTF-8) and as JSON lines into the new
     folders `out`/csv and `out`/json (an existing folder is an error)."""
-    (df.write.option("header", True).option("encoding", "UTF-8")
+    (df.write.options(**CSV_OPTIONS).option("encoding", "UTF-8")
      .option("maxRecordsPerFile", max_records_per_file).csv(f"{out}/csv"))
     df.write.option("maxRecordsPerFile", max_records_per_file).json(f"{out}/json")
 
@@ -306,7 +304,7 @@ def export_column_profiles(spark: SparkSession, root: str) -> DataFrame:
     prof = column_profile(spark, root)
     out = new_work_dir(spark, "export")
     export_profiles(prof, out)
-    return spark.read.schema(prof.schema).option("header", True).csv(f"{out}/csv")
+    return spark.read.schema(prof.schema).options(**CSV_OPTIONS).csv(f"{out}/csv")
 
 
 def file_manifest(spark: SparkSession, folder: str) -> DataFrame:

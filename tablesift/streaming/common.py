@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesift.session import hadoop_path_exists
+from tablesift.sources.tables import read_table, table_path
 
 BATCH = "batch"
 ATTEMPT = "attempt"
@@ -69,6 +70,17 @@ def file_stream(spark: SparkSession, folder: str, schema, glob: str | None = Non
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stored table as a stream, whether it is one file or a folder of
+    part files; a single file can only be streamed through its folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    schema = read_table(spark, root, name).schema
+    if files.getFileStatus(path).isDirectory():
+        return file_stream(spark, table_path(root, name), schema)
+    return file_stream(spark, root, schema, glob=f"{name}.parquet")
+
+
 def run_to_end(writer, checkpoint: str) -> None:
     """Run a stream over all data available now, then stop."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

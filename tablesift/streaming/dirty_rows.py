@@ -37,7 +37,7 @@ from tablesift.operators import rules as ru
 from tablesift.session import new_work_dir
 from tablesift.sources.tables import SOURCE_TABLES, read_table
 from tablesift.streaming.common import (
-    BATCH, committed_attempts, file_stream, null_safe_match, read_batches, run_to_end, write_batch,
+    BATCH, committed_attempts, null_safe_match, read_batches, run_to_end, table_stream, write_batch,
 )
 
 ROW_ID = "__row_id"
@@ -144,10 +144,9 @@ def stream_dirty_rows(spark: SparkSession, root: str) -> DataFrame:
     quarantine once every row has arrived."""
     from tablesift.plans.settings import rule_settings
     name = SOURCE_TABLES["OFERENTES"]
-    schema = read_table(spark, root, name).schema
     settings = rule_settings(spark, root, "OFERENTES")
     state = new_work_dir(spark, "stream-quarantine")
-    source = file_stream(spark, root, schema, glob=f"{name}.parquet")
+    source = table_stream(spark, root, name)
     run_quarantine_stream(spark, source, state, settings)
     view = quarantine_view(spark, state)
     if view is None:

@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 
 from tablesift.operators import logs as lg
 from tablesift.session import new_work_dir
-from tablesift.sources.tables import read_table
-from tablesift.streaming.common import BATCH, file_stream, read_batches, run_to_end, write_batch
+from tablesift.streaming.common import BATCH, read_batches, run_to_end, table_stream, write_batch
 
 FINDINGS_SCHEMA = "file string, line_no bigint, lista string, nombre string, registros bigint"
 
@@ -58,7 +57,6 @@ def run_log_findings_stream(spark: SparkSession, source: DataFrame, state: str)
 
 def stream_log_volume_findings(spark: SparkSession, root: str) -> DataFrame:
     """Run-log lines read as a stream; the live findings once all have arrived."""
-    schema = read_table(spark, root, "run_log").schema
     state = new_work_dir(spark, "stream-log-findings")
-    run_log_findings_stream(spark, file_stream(spark, root, schema, glob="run_log.parquet"), state)
+    run_log_findings_stream(spark, table_stream(spark, root, "run_log"), state)
     return findings_view(spark, state)

@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesift.session import new_work_dir
-from tablesift.sources.tables import read_table
-from tablesift.streaming.common import committed_attempts, file_stream, run_to_end, write_batch
+from tablesift.streaming.common import committed_attempts, run_to_end, table_stream, write_batch
 
 TARGET_COLUMNS = ["TABLA", "report_id", "modo", "written_at"]
 TARGET_SCHEMA = "TABLA string, report_id bigint, modo string, written_at timestamp_ntz"
@@ -65,7 +64,6 @@ def run_upsert_stream(spark: SparkSession, source: DataFrame, state: str) -> Non
 
 def upsert_latest_reports(spark: SparkSession, root: str) -> DataFrame:
     """Stored report summaries streamed into the table of current reports."""
-    schema = read_table(spark, root, "report_summary").schema
     state = new_work_dir(spark, "upsert-reports")
-    run_upsert_stream(spark, file_stream(spark, root, schema, glob="report_summary.parquet"), state)
+    run_upsert_stream(spark, table_stream(spark, root, "report_summary"), state)
     return current_reports(spark, state)
