@@ -1,8 +1,10 @@
 """Command line: run an audit job or any query over a data root.
 
     python -m tablesift catalog ROOT OUT
-    python -m tablesift audit-rows ROOT OUT [--fresh] [--massive-above N]
-    python -m tablesift audit-metadata ROOT OUT [--fresh]
+    python -m tablesift audit-rows ROOT OUT [--fresh] [--massive-above N] [--schema FILE]
+    python -m tablesift audit-metadata ROOT OUT [--fresh] [--massive-above N] [--schema FILE]
+    python -m tablesift import-listing FILE ROOT
+    python -m tablesift import-logs FOLDER ROOT
     python -m tablesift rebuild ROOT OUT [--cutoff 'yyyy-MM-dd HH:mm:ss']
     python -m tablesift status OUT
     python -m tablesift query NAME ROOT [--out PATH] [--format parquet|csv|json]
@@ -46,6 +48,10 @@ def main(argv=None) -> int:
         a.add_argument("root"), a.add_argument("out")
         a.add_argument("--fresh", action="store_true", help="audit every table again instead of resuming")
         a.add_argument("--massive-above", type=int, default=1_000_000)
+        a.add_argument("--schema", help="JSON file with owner, sources, required and keys of the schema to audit")
+    for name, what in (("import-listing", "a plain-text table listing"), ("import-logs", "plain-text run logs")):
+        i = sub.add_parser(name, help=f"store {what} as a table of a data root")
+        i.add_argument("text"), i.add_argument("root")
     r = sub.add_parser("rebuild", help="rebuild a master report from run logs and earlier reports")
     r.add_argument("root"), r.add_argument("out")
     r.add_argument("--cutoff", default="2025-05-01 00:00:00")
@@ -58,16 +64,23 @@ def main(argv=None) -> int:
 
     spark = SparkSession.builder.appName("tablesift").config("spark.ui.enabled", "false").getOrCreate()
     from tablesift.plans import audit, catalog
+    from tablesift.plans.settings import AuditedSchema
+    from tablesift.sources import listing, tables, textlog
+    schema = AuditedSchema.load(args.schema) if getattr(args, "schema", None) else None
     if args.cmd == "catalog":
         catalog.write_catalog(spark, args.root, args.out).show(truncate=False)
     elif args.cmd == "audit-rows":
         store = audit.run_row_audit(spark, args.root, args.out, resume=not args.fresh,
-                                    massive_above=args.massive_above)
+                                    massive_above=args.massive_above, schema=schema)
         store.summaries().show(truncate=False)
     elif args.cmd == "audit-metadata":
         store = audit.run_metadata_audit(spark, args.root, args.out, resume=not args.fresh,
-                                         massive_above=args.massive_above)
+                                         massive_above=args.massive_above, schema=schema)
         store.summaries().show(truncate=False)
+    elif args.cmd == "import-listing":
+        listing.read_listing_text(spark, args.text).write.parquet(tables.table_path(args.root, "table_listing"))
+    elif args.cmd == "import-logs":
+        textlog.read_text_lines(spark, args.text, strip_cr=True).write.parquet(tables.table_path(args.root, "run_log"))
     elif args.cmd == "status":
         from tablesift.sinks.reports import ReportStore
         ReportStore(spark, args.out).latest_status().orderBy("TABLA").show(truncate=False)

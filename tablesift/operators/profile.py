@@ -140,7 +140,7 @@ def summary_row(df: DataFrame, metrics: DataFrame, tabla: str) -> DataFrame:
     cols = visible_columns(df)
     dead = F.lit(0)
     for i in range(len(cols)):
-        dead = dead + F.when(F.col(f"n{i}") == F.col("rows"), 1).otherwise(0)
+        dead = dead + F.when((F.col("rows") > 0) & (F.col(f"n{i}") == F.col("rows")), 1).otherwise(0)
     return metrics.select(
         F.lit(tabla).alias("TABLA"),
         F.col("rows").cast("long").alias("TOTAL_FILAS_ORACLE"),
@@ -149,7 +149,7 @@ def summary_row(df: DataFrame, metrics: DataFrame, tabla: str) -> DataFrame:
         (F.col("rows") - F.col("clean")).cast("long").alias("FILAS_CON_ERROR"),
         F.lit(len(cols)).cast("long").alias("COLUMNAS_TOTALES"),
         dead.cast("long").alias("COLUMNAS_MUERTAS"),
-        percent_text(F.col("clean"), F.col("rows")).alias("INDICE_CALIDAD"),
+        F.coalesce(percent_text(F.col("clean"), F.col("rows")), F.lit("0.00%")).alias("INDICE_CALIDAD"),
     )
 
 
@@ -176,19 +176,18 @@ def dead_columns(counts: DataFrame) -> DataFrame:
 
 
 def _distinct_key(name: str, dt: T.DataType) -> Column:
-    """Text that is equal for two values exactly when the values are equal
-    as grouping keys: strings as they are, binary as hex of its bytes, NaN as
-    one value and -0.0 as 0.0, other types by their exact text form."""
+    """Bytes that are equal for two values exactly when the values are equal as
+    grouping keys: NaN is one value, -0.0 is 0.0, and other types count by their
+    exact text.  From 32 bytes on, a value is replaced by its SHA-256 digest, so
+    photos and documents never travel; shorter ones can't equal a digest."""
     c = col(name)
-    if isinstance(dt, T.StringType):
-        return c
-    if isinstance(dt, T.BinaryType):
-        return F.hex(c)
     if isinstance(dt, (T.FloatType, T.DoubleType)):
-        return F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double")).cast("string")
-    if isinstance(dt, (T.ArrayType, T.MapType, T.StructType)):
-        return F.to_json(c)
-    return c.cast("string")
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double")).cast("string")
+    elif isinstance(dt, (T.ArrayType, T.MapType, T.StructType)):
+        c = F.to_json(c)
+    elif not isinstance(dt, T.BinaryType):
+        c = c.cast("string")
+    return F.when(F.octet_length(c) < 32, c.cast("binary")).otherwise(F.unhex(F.sha2(c.cast("binary"), 256)))
 
 
 def column_cardinality(df: DataFrame, tabla: str) -> DataFrame:
@@ -199,6 +198,8 @@ def column_cardinality(df: DataFrame, tabla: str) -> DataFrame:
     then counted per column.  NaN values group together, binary values
     compare by bytes."""
     fields = df.schema.fields
+    if not fields:
+        return df.sparkSession.createDataFrame([], "TABLA string, COLUMNA string, distinct_values long, non_null long")
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("i"), _distinct_key(f.name, f.dataType).alias("v")) for i, f in enumerate(fields)
     ])).alias("p")).select("p.i", "p.v").where(F.col("v").isNotNull())
@@ -213,12 +214,13 @@ def column_cardinality(df: DataFrame, tabla: str) -> DataFrame:
 
 def key_candidates(df: DataFrame, tabla: str) -> DataFrame:
     """TABLA, COLUMNA, registros for columns with a value in every row and
-    no value twice (a table with rows only)."""
-    card = column_cardinality(df, tabla)
-    rows = row_count(df, tabla)
-    return card.join(rows, "TABLA").where(
-        (F.col("registros") > 0) & (F.col("non_null") == F.col("registros"))
-        & (F.col("distinct_values") == F.col("registros"))).select("TABLA", "COLUMNA", "registros")
+    no value twice (a table with rows only).  Nulls are counted first, so only
+    columns without any have their values compared."""
+    counts = null_counts(df, tabla).collect()
+    full = [r["COLUMNA"] for r in counts if r["CANTIDAD_NULOS"] == 0 < r["TOTAL_FILAS"]]
+    rows = F.lit(counts[0]["TOTAL_FILAS"] if counts else 0).cast("long")
+    return column_cardinality(df.select(*[col(c) for c in full]), tabla).where(F.col("distinct_values") == rows).select(
+        "TABLA", "COLUMNA", rows.alias("registros"))
 
 
 def column_positions(df: DataFrame, fields) -> DataFrame:
@@ -299,10 +301,12 @@ def approx_length_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
 def duplicate_key_groups(df: DataFrame, key: str) -> DataFrame:
     """Repeated key values: group size and number of distinct full rows.
 
-    Rows are first grouped by all their columns (null equals null, NaN equals
-    NaN), which spreads a hot key over many tasks; the distinct versions are
-    then counted per key with partial aggregation."""
-    versions = df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
+    Repeated keys are found from the key column alone; only their rows travel.
+    These are grouped by all their columns (null equals null, NaN equals NaN),
+    which spreads a hot key over many tasks; the distinct versions are then
+    counted per key with partial aggregation."""
+    repeated = df.groupBy(col(key).alias("repeated")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("repeated")
+    versions = df.join(repeated, df[f"`{key}`"].eqNullSafe(repeated["repeated"]), "left_semi").groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
     return (
         versions.groupBy(col(key))
         .agg(F.sum("__n").cast("long").alias("rows"), F.count(F.lit(1)).cast("long").alias("versions"))

@@ -5,15 +5,18 @@ store clean and dirty rows, column detail and summary per table, then build
 the master report from storage.  Metadata mode stores only summary and column
 detail, from declared columns, true-null counts and statistics.
 
-Each table is one distributed job; the driver loops over catalog tables only.
-A failing table is recorded with its error and the run goes on.  A resumed
-run skips tables whose summary (the commit marker) is already stored.
+Several tables are audited at a time; the driver sees their names and one row
+of metrics each.  A failing table is recorded with its error and the run goes
+on.  A resumed run skips tables whose summary (the commit marker) is stored.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,87 +28,116 @@ from tablesift.operators.cleanse import visible_columns
 from tablesift.plans import profiles as pp
 from tablesift.plans.catalog import catalog_names
 from tablesift.plans.rows import COLUMN_DETAIL_COLUMNS, SUMMARY_COLUMNS, column_profile, row_audit
-from tablesift.plans.settings import MASSIVE_ABOVE, constraint_columns, sensitive_names, with_sensitivity
+from tablesift.plans.settings import (
+    MASSIVE_ABOVE,
+    AuditedSchema,
+    constraint_columns,
+    declared_keys,
+    sensitive_names,
+    with_sensitivity,
+)
 from tablesift.session import new_work_dir
 from tablesift.sinks import reports as rp
-from tablesift.sources.tables import SOURCE_TABLES, read_table
+from tablesift.sources.tables import AUDITED_OWNER, SOURCE_TABLES, read_table
 
 log = logging.getLogger(__name__)
 
-MASTER_GENERAL = "INVENTARIO_GENERAL"
-MASTER_TYPES = "CATALOGO_TIPOS_DATOS"
-MASTER_CONSTRAINTS = "DETALLE_CONSTRAINTS"
-MASTER_INTEGRITY = "RESUMEN_INTEGRIDAD"
-VOLUME_SECTIONS = {"VACIA": "TABLAS_VACIAS", "MASIVA": "TABLAS_MASIVAS", "POCOS_REGISTROS": "TABLAS_POCOS_REGISTROS"}
 SUMMARY_SECTION = "ANALISIS_TECNICO"
 DETAIL_SECTION = "DETALLE_COLUMNAS"
 
+# Tables audited at a time: their small writes overlap, while Spark shares the
+# executors among the large ones.
+TABLES_AT_ONCE = 8
+
+
+def _side_by_side(spark: SparkSession, audit_one: Callable, tables: list[str]) -> list:
+    """`audit_one` of every table, in the order of the tables."""
+    if not tables:
+        return []
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(audit_one), tables))
 
 
 def _metrics_frame(spark: SparkSession, got: dict, n_cols: int) -> DataFrame:
+    """The metrics of one table as a one-row frame."""
     names = ["rows", "bytes", "clean"] + [f"n{i}" for i in range(n_cols)]
-    schema = ", ".join(f"{n} bigint" for n in names)
-    return spark.createDataFrame([tuple(got.get(n) for n in names)], schema)
+    return spark.range(1).select(*[F.lit(got.get(n)).cast("long").alias(n) for n in names])
+
+
+def _volume(spark: SparkSession, tabla: str, rows: int, massive_above: int) -> DataFrame:
+    return spark.range(1).select(F.lit(tabla).alias("TABLA"), F.lit(rows).cast("long").alias("registros"),
+                                 pf.volume_class(F.lit(rows), massive_above).alias("clase"))
 
 
 # --- row mode --------------------------------------------------------------------------
 
 def store_row_report(spark: SparkSession, root: str, store: rp.ReportStore, tabla: str,
-                     massive_above: int = MASSIVE_ABOVE) -> None:
-    """Audit one table in row mode and store its four sections; the summary
-    is written last.  Rows are read once: clean and dirty rows are written in
-    one pass while the profile metrics are gathered."""
-    version = rp.new_version()
-    audit = row_audit(spark, root, tabla)
+                     massive_above: int = MASSIVE_ABOVE, schema: AuditedSchema | None = None,
+                     declared: dict | None = None, version: str | None = None) -> str:
+    """Audit one table in row mode and store its sections; the summary is
+    written last.  Rows are read once: clean and dirty rows are written in one
+    pass while the profile metrics are gathered.  `declared` holds the declared
+    keys, looked up unless given."""
+    schema = schema or AuditedSchema()
+    version = version or rp.new_version()
+    declared = declared_keys(spark, root, [tabla], schema.owner) if declared is None else declared
+    audit = row_audit(spark, root, tabla, schema.read(spark, root, tabla), schema.rules(tabla, declared))
     cols = visible_columns(audit.cleansed)
-    annotated = audit.annotated
-    metrics = pf.row_mode_metric_columns(annotated, None, cols)
-    got = store.write_rows(annotated, cols, tabla, metrics, version)
-    got = dict(got)
+    got = dict(store.write_rows(audit.annotated, cols, tabla, pf.row_mode_metric_columns(audit.annotated, None, cols),
+                                version))
     got["clean"] = got.pop("__clean")
     m = _metrics_frame(spark, got, len(cols))
-    detail = pf.column_detail_rows(audit.cleansed, m, tabla).select(*COLUMN_DETAIL_COLUMNS)
-    summary = with_sensitivity(pf.summary_row(audit.cleansed, m, tabla), sensitive_names(spark, root)).select(
-        *SUMMARY_COLUMNS).withColumn("modo", F.lit(ms.ROW_MODE)).withColumn("written_at", F.localtimestamp())
-    volume = spark.createDataFrame([(tabla, got["rows"])], "TABLA string, registros bigint").select(
-        "TABLA", "registros", pf.volume_class(F.col("registros"), massive_above).alias("clase"))
-    detail_c = cat.constraint_detail(spark.createDataFrame([(tabla,)], "TABLA string"), constraint_columns(spark, root))
     notices = [(tabla, section, text) for section, _, text in ms.EMPTY_SECTION_NOTICES
                if got["clean" if section == "CLEAN" else "__dirty"] == 0]
     if notices:
-        store.write_section(spark.createDataFrame(notices, rp.NOTICE_SCHEMA), "notices", version)
-    store.write_section(detail, "columns", version, rp.COLUMN_DETAIL_SCHEMA)
-    store.write_section(detail_c, "constraints", version)
-    store.write_section(volume, "volume", version)
-    store.write_section(summary, "summary", version, rp.ROW_SUMMARY_SCHEMA)
-    store.write_status(tabla, "EXITOSO")
+        store.write_section(spark.createDataFrame(notices, rp.NOTICE_SCHEMA), "notices", tabla, version)
+    detail = pf.column_detail_rows(audit.cleansed, m, tabla).select(*COLUMN_DETAIL_COLUMNS)
+    store.write_section(detail, "columns", tabla, version, rp.COLUMN_DETAIL_SCHEMA)
+    store.write_section(_volume(spark, tabla, got["rows"], massive_above), "volume", tabla, version)
+    summary = with_sensitivity(pf.summary_row(audit.cleansed, m, tabla), sensitive_names(spark, root)).select(
+        *SUMMARY_COLUMNS).withColumn("modo", F.lit(ms.ROW_MODE)).withColumn("written_at", F.localtimestamp())
+    store.write_section(summary, "summary", tabla, version, rp.ROW_SUMMARY_SCHEMA)
+    return "EXITOSO"
 
 
-def _audit_tables(spark: SparkSession, root: str) -> list[str]:
-    """Catalog names that have a source table (a short list of names)."""
-    names = catalog_names(spark, root).where(F.col("TABLA").isin(list(SOURCE_TABLES)))
+def _tables_to_audit(spark: SparkSession, root: str, store: rp.ReportStore, schema: AuditedSchema,
+                     resume: bool) -> list[str]:
+    """Catalog names that have a source table, on a resumed run only those
+    without a stored report (a short list of names)."""
+    names = catalog_names(spark, root).where(F.col("TABLA").isin(list(schema.sources)))
+    if resume:
+        names = cat.pending_tables(names, store.stored_tables())
     return sorted(r["TABLA"] for r in names.collect())
 
 
-def _pending(store: rp.ReportStore, tables: list[str], resume: bool) -> list[str]:
-    if not resume:
-        return tables
-    done = {r["TABLA"] for r in store.stored_tables().where(F.col("TABLA").isin(tables)).collect()}
-    return [t for t in tables if t not in done]
-
+def _run_audit(spark: SparkSession, root: str, store: rp.ReportStore, schema: AuditedSchema, tables: list[str],
+               version: str, audit_one: Callable[[str], str]) -> None:
+    """Audit the tables and record how each went.  Their constraint detail is
+    written beforehand in one go; it counts once a table's summary is there."""
+    if not tables:
+        return
 
-def run_row_audit(spark: SparkSession, root: str, out: str, resume: bool = True,
-                  massive_above: int = MASSIVE_ABOVE) -> rp.ReportStore:
-    """Row-mode audit of the catalog's tables into `out`; returns the store."""
-    store = rp.ReportStore(spark, out)
-    tables = _audit_tables(spark, root)
-    for tabla in _pending(store, tables, resume):
+    def attempt(tabla: str) -> tuple[str, str, str | None]:
         try:
-            store_row_report(spark, root, store, tabla, massive_above)
+            return tabla, audit_one(tabla), None
         except Exception as exc:  # one table's failure must not stop the run
             log.error("audit of %s failed: %s", tabla, exc)
-            store.write_status(tabla, "ERROR", str(exc))
-    write_master_report(spark, root, store, mixed=False)
+            return tabla, "ERROR", str(exc)
+
+    names = catalog_names(spark, root).where(F.col("TABLA").isin(tables))
+    store.write_tables(cat.constraint_detail(names, constraint_columns(spark, root, schema.owner)), "constraints", version)
+    store.write_status(_side_by_side(spark, attempt, tables))
+
+
+def run_row_audit(spark: SparkSession, root: str, out: str, resume: bool = True, massive_above: int = MASSIVE_ABOVE,
+                  schema: AuditedSchema | None = None) -> rp.ReportStore:
+    """Row-mode audit of the catalog's tables into `out`; returns the store."""
+    store, schema, version = rp.ReportStore(spark, out), schema or AuditedSchema(), rp.new_version()
+    tables = _tables_to_audit(spark, root, store, schema, resume)
+    declared = declared_keys(spark, root, tables, schema.owner)
+    _run_audit(spark, root, store, schema, tables, version, lambda tabla: store_row_report(
+        spark, root, store, tabla, massive_above, schema, declared, version))
+    write_master_report(spark, root, store, mixed=False, owner=schema.owner)
     return store
 
 
@@ -119,43 +151,40 @@ def audit_schema_rows(spark: SparkSession, root: str) -> DataFrame:
 # --- metadata mode ---------------------------------------------------------------------
 
 def store_metadata_report(spark: SparkSession, root: str, store: rp.ReportStore, tabla: str,
-                          massive_above: int = MASSIVE_ABOVE) -> bool:
-    """Audit one table in metadata mode; False when the dictionary has no
-    column for it (the table is skipped)."""
-    raw = read_table(spark, root, SOURCE_TABLES[tabla])
-    dic = pp.declared_columns(spark, root).where(F.col("TABLA") == tabla)
-    if not dic.limit(1).collect():
-        store.write_status(tabla, "SIN_COLUMNAS")
-        return False
+                          massive_above: int = MASSIVE_ABOVE, schema: AuditedSchema | None = None,
+                          version: str | None = None) -> str:
+    """Audit one table in metadata mode; a table for which the dictionary has
+    no column is skipped, which the returned outcome says."""
+    schema = schema or AuditedSchema()
+    version = version or rp.new_version()
+    raw = schema.read(spark, root, tabla)
+    dic = pp.declared_columns(spark, root, schema.owner).where(F.col("TABLA") == tabla)
+    if dic.isEmpty():
+        return "SIN_COLUMNAS"
     # The null counts of every column and the row count come from one
     # aggregate over the table; it is one row per column, kept for reuse.
     counts = pp.table_null_counts({tabla: raw}).persist()
-    detail = pp.metadata_column_detail(spark, root, {tabla: raw}, dic, counts=counts)
-    summary = pp.metadata_summary(spark, root, counts, detail, keep_without_columns=False)
-    summary = summary.withColumn("modo", F.lit(ms.METADATA_MODE)).withColumn("written_at", F.localtimestamp())
-    rows = counts.select("TOTAL_FILAS").limit(1).collect()[0]["TOTAL_FILAS"]
-    volume = spark.createDataFrame([(tabla, rows)], "TABLA string, registros bigint").select(
-        "TABLA", "registros", pf.volume_class(F.col("registros"), massive_above).alias("clase"))
-    version = rp.new_version()
-    store.write_section(detail.drop("column_id", "TOTAL_FILAS"), "columns", version, rp.COLUMN_DETAIL_SCHEMA)
-    store.write_section(volume, "volume", version)
-    store.write_section(summary, "summary", version, rp.ROW_SUMMARY_SCHEMA)
-    store.write_status(tabla, "EXITOSO")
-    counts.unpersist()
-    return True
+    try:
+        detail = pp.metadata_column_detail(spark, root, {tabla: raw}, dic, counts=counts)
+        summary = pp.metadata_summary(spark, root, counts, detail, keep_without_columns=False, owner=schema.owner)
+        summary = summary.withColumn("modo", F.lit(ms.METADATA_MODE)).withColumn("written_at", F.localtimestamp())
+        rows = counts.first()["TOTAL_FILAS"]
+        store.write_section(detail.drop("column_id", "TOTAL_FILAS"), "columns", tabla, version, rp.COLUMN_DETAIL_SCHEMA)
+        store.write_section(_volume(spark, tabla, rows, massive_above), "volume", tabla, version)
+        store.write_section(summary, "summary", tabla, version, rp.ROW_SUMMARY_SCHEMA)
+    finally:
+        counts.unpersist()
+    return "EXITOSO"
 
 
 def run_metadata_audit(spark: SparkSession, root: str, out: str, resume: bool = True,
-                       massive_above: int = MASSIVE_ABOVE) -> rp.ReportStore:
-    store = rp.ReportStore(spark, out)
-    tables = _audit_tables(spark, root)
-    for tabla in _pending(store, tables, resume):
-        try:
-            store_metadata_report(spark, root, store, tabla, massive_above)
-        except Exception as exc:  # one table's failure must not stop the run
-            log.error("metadata audit of %s failed: %s", tabla, exc)
-            store.write_status(tabla, "ERROR", str(exc))
-    write_master_report(spark, root, store, mixed=True)
+                       massive_above: int = MASSIVE_ABOVE, schema: AuditedSchema | None = None) -> rp.ReportStore:
+    """Metadata-mode audit of the catalog's tables into `out`."""
+    store, schema, version = rp.ReportStore(spark, out), schema or AuditedSchema(), rp.new_version()
+    tables = _tables_to_audit(spark, root, store, schema, resume)
+    _run_audit(spark, root, store, schema, tables, version, lambda tabla: store_metadata_report(
+        spark, root, store, tabla, massive_above, schema, version))
+    write_master_report(spark, root, store, mixed=True, owner=schema.owner)
     return store
 
 
@@ -174,24 +203,25 @@ def master_sections(general: DataFrame | None, types: DataFrame, detail: DataFra
     the type catalog and the three volume lists are always present."""
     sections: dict[str, DataFrame] = {}
     if general is not None:
-        sections[MASTER_GENERAL] = general
-    sections[MASTER_TYPES] = types
+        sections[rp.MASTER_GENERAL] = general
+    sections[rp.MASTER_TYPES] = types
     if detail is not None:
-        sections[MASTER_CONSTRAINTS] = detail
-        sections[MASTER_INTEGRITY] = cat.integrity_summary(detail)
-    for lista in VOLUME_SECTIONS.values():
-        sections[lista] = volume_lists.where(F.col("lista") == lista).select("nombre", "registros")
-    return sections
+        sections[rp.MASTER_CONSTRAINTS] = detail
+        sections[rp.MASTER_INTEGRITY] = cat.integrity_summary(detail)
+    return sections | rp.volume_sections(volume_lists)
 
 
 def _non_empty(df: DataFrame) -> bool:
     return bool(df.limit(1).collect())
 
 
-def write_master_report(spark: SparkSession, root: str, store: rp.ReportStore, mixed: bool) -> DataFrame:
-    """Master report of a store: summaries and column detail from storage,
-    constraint detail of the catalog, volume lists from stored classes and,
-    for catalog tables without rows read, from statistics."""
+def write_master_report(spark: SparkSession, root: str, store: rp.ReportStore, mixed: bool,
+                        owner: str = AUDITED_OWNER) -> DataFrame:
+    """Master report of a store, from its stored reports.  For catalog tables
+    without one, the dictionary gives the constraints and the statistics the
+    volume class.  Damaged report files are skipped and named in the log."""
+    for damaged in store.damaged_files().collect():
+        log.warning("damaged report file skipped in section %s: %s", damaged["section"], damaged["file"])
     summaries = store.summaries()
     general = summaries.select("TABLA", "modo", *SUMMARY_COLUMNS[1:]) if _non_empty(summaries) else None
     cols = store.column_details()
@@ -203,10 +233,12 @@ def write_master_report(spark: SparkSession, root: str, store: rp.ReportStore, m
         types = cols.select("TIPO_ORACLE_PANDAS", "SUGERENCIA_POSTGRES", "SUGERENCIA_MONGODB").distinct().orderBy(
             "TIPO_ORACLE_PANDAS", "SUGERENCIA_POSTGRES", "SUGERENCIA_MONGODB")
     names = catalog_names(spark, root)
-    detail = cat.constraint_detail(names, constraint_columns(spark, root))
+    stored_detail = store.read_section("constraints", rp.CONSTRAINT_SCHEMA)
+    detail = stored_detail.unionByName(cat.constraint_detail(
+        names.join(stored_detail.select("TABLA"), "TABLA", "left_anti"), constraint_columns(spark, root, owner)))
     detail = detail if _non_empty(detail) else None
     stored_volume = store.read_section("volume", rp.VOLUME_SCHEMA)
-    from_stats = pp.volume_classes(spark, root).join(names, "TABLA", "left_semi").join(
+    from_stats = pp.volume_classes(spark, root, owner=owner).join(names, "TABLA", "left_semi").join(
         stored_volume.select("TABLA"), "TABLA", "left_anti")
     volume = stored_volume.unionByName(from_stats)
     lists = ms.volume_findings(volume)
@@ -274,8 +306,7 @@ def store_table_reports(spark: SparkSession, root: str) -> DataFrame:
     read back from storage."""
     store = rp.ReportStore(spark, new_work_dir(spark, "reports-rows"))
     tables = sorted(SOURCE_TABLES)
-    for t in tables:
-        store_row_report(spark, root, store, t)
+    _side_by_side(spark, lambda t: store_row_report(spark, root, store, t), tables)
     return _section_counts(store, tables, row_mode=True)
 
 
@@ -283,7 +314,9 @@ def store_metadata_reports(spark: SparkSession, root: str) -> DataFrame:
     """Store every source table's metadata-mode report under its own root and
     count each section read back."""
     store = rp.ReportStore(spark, new_work_dir(spark, "reports-metadata"))
-    tables = [t for t in sorted(SOURCE_TABLES) if store_metadata_report(spark, root, store, t)]
+    tables = sorted(SOURCE_TABLES)
+    outcomes = _side_by_side(spark, lambda t: store_metadata_report(spark, root, store, t), tables)
+    tables = [t for t, outcome in zip(tables, outcomes, strict=True) if outcome == "EXITOSO"]
     return _section_counts(store, tables, row_mode=False)
 
 
@@ -293,10 +326,15 @@ CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 
 def export_profiles(df: DataFrame, out: str, max_records_per_file: int = 1_000_000) -> None:
     """Write a profile as CSV (header, UTF-8) and as JSON lines into the new
-    folders `out`/csv and `out`/json (an existing folder is an error)."""
-    (df.write.options(**CSV_OPTIONS).option("encoding", "UTF-8")
-     .option("maxRecordsPerFile", max_records_per_file).csv(f"{out}/csv"))
-    df.write.option("maxRecordsPerFile", max_records_per_file).json(f"{out}/json")
+    folders `out`/csv and `out`/json (an existing folder is an error).  The
+    profile is computed once for both."""
+    df = df.persist()
+    try:
+        (df.write.options(**CSV_OPTIONS).option("encoding", "UTF-8")
+         .option("maxRecordsPerFile", max_records_per_file).csv(f"{out}/csv"))
+        df.write.option("maxRecordsPerFile", max_records_per_file).json(f"{out}/json")
+    finally:
+        df.unpersist()
 
 
 def export_column_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -320,8 +358,7 @@ def report_file_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Store the source tables' reports, then list every written file with
     its size and SHA-256 digest."""
     store = rp.ReportStore(spark, new_work_dir(spark, "reports-manifest"))
-    for t in sorted(SOURCE_TABLES):
-        store_row_report(spark, root, store, t)
+    _side_by_side(spark, lambda t: store_row_report(spark, root, store, t), sorted(SOURCE_TABLES))
     export_profiles(column_profile(spark, root), store.path("export"))
     return file_manifest(spark, store.root)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablesift.operators import catalog as cat
 from tablesift.session import new_work_dir
 from tablesift.plans.settings import constraint_columns as _constraint_columns
+from tablesift.sinks import reports as rp
 from tablesift.sources.listing import parse_table_list as _parse
 from tablesift.sources.tables import AUDITED_OWNER, read_table
 
@@ -75,8 +76,15 @@ def constraint_detail(spark: SparkSession, root: str) -> DataFrame:
 
 
 def integrity_summary(spark: SparkSession, root: str) -> DataFrame:
-    """How many catalog tables declare each constraint kind."""
-    return cat.integrity_summary(constraint_detail(spark, root))
+    """How many catalog tables declare each constraint kind.  The detail and
+    the totals are stored as sections of a master report; an empty catalog has
+    neither."""
+    detail = constraint_detail(spark, root)
+    totals = cat.integrity_summary(detail)
+    if detail.isEmpty():
+        return totals
+    return rp.store_sections(spark, {rp.MASTER_CONSTRAINTS: detail, rp.MASTER_INTEGRITY: totals}).read_master(
+        rp.MASTER_INTEGRITY)
 
 
 def resolve_primary_key(spark: SparkSession, root: str) -> DataFrame:

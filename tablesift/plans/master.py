@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesift.operators import master as ms
+from tablesift.sinks import reports as rp
 from tablesift.sources.tables import read_table
 
 # Cutoff of the reports a rebuilt master report takes (stored wall clock).
@@ -25,13 +26,20 @@ def latest_table_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def general_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """Stored summary of each table's latest report, both modes."""
-    return ms.general_inventory(_summary(spark, root))
+    """Summary of each table's latest report, both modes, stored as a section
+    of a master report; without reports there is no section."""
+    general = ms.general_inventory(_summary(spark, root))
+    if general.isEmpty():
+        return general
+    return rp.store_sections(spark, {rp.MASTER_GENERAL: general}).read_master(rp.MASTER_GENERAL)
 
 
 def type_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct inferred types and targets of latest row-mode reports."""
-    return ms.type_catalog(_summary(spark, root), _columns(spark, root))
+    """Distinct inferred types and targets of latest row-mode reports, stored as
+    a section of a master report, which may be empty."""
+    types = ms.type_catalog(_summary(spark, root), _columns(spark, root))
+    stored = rp.store_sections(spark, {rp.MASTER_TYPES: types}).read_master(rp.MASTER_TYPES)
+    return stored.orderBy(*stored.columns)
 
 
 def type_catalog_mixed(spark: SparkSession, root: str) -> DataFrame:

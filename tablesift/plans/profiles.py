@@ -14,6 +14,7 @@ from tablesift.operators import master as ms
 from tablesift.operators import profile as pf
 from tablesift.operators.frames import union_all
 from tablesift.plans.settings import MASSIVE_ABOVE, sensitive_names, with_sensitivity
+from tablesift.sinks import reports as rp
 from tablesift.sources.tables import AUDITED_OWNER, SOURCE_TABLES, read_table
 
 # Tables sampled by the approximate profiles: the largest source table.
@@ -88,8 +89,9 @@ def size_from_stats(spark: SparkSession, root: str) -> DataFrame:
                      pf.size_from_stats(F.col("avg_row_len"), F.col("num_rows")).alias("PESO_ESTIMADO_MB"))
 
 
-def volume_classes(spark: SparkSession, root: str, massive_above: int = MASSIVE_ABOVE) -> DataFrame:
-    st = _stats(spark, root).where(F.col("num_rows").isNotNull())
+def volume_classes(spark: SparkSession, root: str, massive_above: int = MASSIVE_ABOVE,
+                   owner: str = AUDITED_OWNER) -> DataFrame:
+    st = _stats(spark, root, owner).where(F.col("num_rows").isNotNull())
     return st.select(F.col("table_name").alias("TABLA"), F.col("num_rows").alias("registros"),
                      pf.volume_class(F.col("num_rows"), massive_above).alias("clase"))
 
@@ -100,8 +102,12 @@ def classify_volume(spark: SparkSession, root: str) -> DataFrame:
 
 
 def volume_findings(spark: SparkSession, root: str) -> DataFrame:
-    """The empty, massive and few-rows lists of the master report."""
-    return ms.volume_findings(volume_classes(spark, root))
+    """The empty, massive and few-rows lists, stored as three sections of a
+    master report and read back."""
+    sections = rp.volume_sections(ms.volume_findings(volume_classes(spark, root)))
+    store = rp.store_sections(spark, sections)
+    return union_all([store.read_master(name).select(F.lit(name).alias("lista"), "nombre", "registros")
+                      for name in sections])
 
 
 # --- metadata mode -------------------------------------------------------------------
@@ -152,13 +158,13 @@ METADATA_SUMMARY_COLUMNS = ["TABLA", "TOTAL_FILAS_ORACLE", "PESO_ESTIMADO_MB", "
 
 
 def metadata_summary(spark: SparkSession, root: str, counts: DataFrame, detail: DataFrame,
-                     keep_without_columns: bool = True) -> DataFrame:
+                     keep_without_columns: bool = True, owner: str = AUDITED_OWNER) -> DataFrame:
     """Metadata-mode summary from the tables' null-count aggregate (which
     also carries the row count, so no second scan) and their column detail."""
     rows = counts.select("TABLA", F.col("TOTAL_FILAS").alias("registros")).distinct()
     per = detail.groupBy("TABLA").agg(F.count(F.lit(1)).alias("cols"),
                                       F.count_if(F.col("ESTADO_COLUMNA") == pf.DEAD).alias("dead"))
-    st = _stats(spark, root).select(F.col("table_name").alias("TABLA"), "avg_row_len")
+    st = _stats(spark, root, owner).select(F.col("table_name").alias("TABLA"), "avg_row_len")
     j = rows.join(per, "TABLA", "left" if keep_without_columns else "inner").join(st, "TABLA", "left")
     cols = F.coalesce(F.col("cols"), F.lit(0))
     dead = F.coalesce(F.col("dead"), F.lit(0))

@@ -59,6 +59,7 @@ COLUMN_DETAIL_COLUMNS = ["TABLA", "COLUMNA", "TIPO_ORACLE_PANDAS", "SUGERENCIA_P
 
 def row_audit(spark: SparkSession, root: str, tabla: str, raw: DataFrame | None = None,
               settings: ru.RuleSettings | None = None) -> RowAudit:
+    """Plans for one table; its rows and rules are looked up unless given."""
     raw = read_table(spark, root, SOURCE_TABLES[tabla]) if raw is None else raw
     settings = rule_settings(spark, root, tabla) if settings is None else settings
     cleansed = cl.cleanse(raw)
@@ -207,7 +208,7 @@ def email_domains(df: DataFrame, tabla: str) -> DataFrame:
     per = cells.groupBy("COLUMNA", domain.alias("dominio")).agg(F.count(F.lit(1)).alias("rows"))
     # Column totals are one row per e-mail column; joined back, they keep
     # the many domains of a column spread over tasks.
-    totals = cells.groupBy("COLUMNA").agg(F.count(F.lit(1)).alias("__all"))
+    totals = per.groupBy("COLUMNA").agg(F.sum("rows").alias("__all"))
     share = F.col("rows").cast("double") / F.col("__all").cast("double") * 100.0
     return per.join(totals, "COLUMNA").select(F.lit(tabla).alias("TABLA"), "COLUMNA", "dominio",
                                               F.col("rows").cast("long"), share.alias("share"))

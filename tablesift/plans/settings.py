@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesift.operators import catalog as cat
 from tablesift.operators.rules import RuleSettings
-from tablesift.sources.tables import AUDITED_OWNER, read_table
+from tablesift.sources.tables import AUDITED_OWNER, SOURCE_TABLES, read_jdbc_table, read_table
 
 # Columns that must not be null, per audited table, in rule order.
 REQUIRED_COLUMNS = {
@@ -21,6 +25,35 @@ CONFIGURED_KEYS: dict[str, tuple[str, ...]] = {}
 MASSIVE_ABOVE = 1_000_000
 
 
+@dataclass(frozen=True)
+class AuditedSchema:
+    """The tables of a schema to audit, and what is required of them.
+
+    `sources` maps the catalog name of a table to a dataset of the data root, or
+    to the arguments of `read_jdbc_table` for a table of a live database.
+    `required` and `keys` hold column names per table; a key counts only where
+    the dictionary declares none."""
+
+    owner: str = AUDITED_OWNER
+    sources: Mapping[str, str | dict] = field(default_factory=lambda: SOURCE_TABLES)
+    required: Mapping[str, tuple[str, ...]] = field(default_factory=lambda: REQUIRED_COLUMNS)
+    keys: Mapping[str, tuple[str, ...]] = field(default_factory=lambda: CONFIGURED_KEYS)
+
+    @classmethod
+    def load(cls, path: str) -> AuditedSchema:
+        """Read a JSON file with any of the four fields."""
+        with open(path, encoding="utf-8") as text:
+            return cls(**json.load(text))
+
+    def read(self, spark: SparkSession, root: str, tabla: str) -> DataFrame:
+        source = self.sources[tabla]
+        return read_table(spark, root, source) if isinstance(source, str) else read_jdbc_table(spark, **source)
+
+    def rules(self, tabla: str, declared: Mapping[str, tuple[str, ...]]) -> RuleSettings:
+        return RuleSettings(key=tuple(declared.get(tabla) or self.keys.get(tabla, ())),
+                            required=tuple(self.required.get(tabla, ())))
+
+
 def constraint_columns(spark: SparkSession, root: str, owner: str = AUDITED_OWNER) -> DataFrame:
     return cat.constraint_columns(read_table(spark, root, "dict_constraints"),
                                   read_table(spark, root, "dict_cons_columns"), owner)

@@ -20,6 +20,7 @@ earlier files stay in place.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -28,8 +29,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablesift.operators.cleanse import REASON_COLUMN
+from tablesift.operators.frames import union_all
+from tablesift.session import new_work_dir
 
 RUN = "run"
+# Characters that a folder name writes as a percent sign and their code.
+UNSAFE = re.compile(r"[\x00-\x1F\x7F\"#%'*/:=?\\{}\[\]^]")
 
 
 def new_version() -> str:
@@ -69,6 +74,16 @@ CONSTRAINT_SCHEMA = "PK string, FK string, `UNIQUE` string, `CHECK` string, TABL
 VOLUME_SCHEMA = "TABLA string, registros bigint, clase string"
 NOTICE_SCHEMA = "TABLA string, section string, INFO string"
 
+# Larger tables are stored in more files, none of which grows with the table.
+MAX_RECORDS_PER_FILE = 1_000_000
+
+# Sections of a master report.
+MASTER_GENERAL = "INVENTARIO_GENERAL"
+MASTER_TYPES = "CATALOGO_TIPOS_DATOS"
+MASTER_CONSTRAINTS = "DETALLE_CONSTRAINTS"
+MASTER_INTEGRITY = "RESUMEN_INTEGRIDAD"
+VOLUME_SECTIONS = ("TABLAS_VACIAS", "TABLAS_MASIVAS", "TABLAS_POCOS_REGISTROS")
+
 SECTION = "SECTION"
 CLEAN = "CLEAN"
 DIRTY = "DIRTY"
@@ -96,9 +111,11 @@ class ReportStore:
 
     # --- writing ---------------------------------------------------------------------
 
-    def _write_partitioned(self, df: DataFrame, section: str, version: str) -> None:
-        """Add one version of some tables' rows to a section (append only)."""
-        (df.withColumn(RUN, F.lit(version)).write.mode("append")
+    def write_tables(self, df: DataFrame, section: str, version: str) -> None:
+        """Add one version of several tables' rows to a section (append only).
+        No other write to the section may run meanwhile: it would share the
+        folder in which Spark keeps unfinished files."""
+        (df.coalesce(1).withColumn(RUN, F.lit(version)).write.mode("append")
          .partitionBy("TABLA", RUN).parquet(self.path(section)))
 
     def write_rows(self, annotated: DataFrame, columns: list[str], tabla: str, metrics: list, version: str) -> dict:
@@ -114,7 +131,8 @@ class ReportStore:
         out = observed.select(*[F.col(f"`{c}`") for c in columns], F.col(REASON_COLUMN))
         base = self.path("rows", tabla, f"{RUN}={version}")
         row_section = F.when(~dirty, F.lit(CLEAN)).otherwise(F.lit(DIRTY))
-        out.withColumn(SECTION, row_section).write.partitionBy(SECTION).parquet(base)
+        (out.withColumn(SECTION, row_section).write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+         .partitionBy(SECTION).parquet(base))
         got = obs.get
         empty = annotated.select(*[F.col(f"`{c}`") for c in columns], F.col(REASON_COLUMN)).limit(0)
         for section, n in ((CLEAN, got["__clean"]), (DIRTY, got["__dirty"])):
@@ -122,16 +140,20 @@ class ReportStore:
                 empty.write.parquet(f"{base}/{SECTION}={section}")
         return got
 
-    def write_section(self, df: DataFrame, section: str, version: str,
-                      schema: T.StructType | str | None = None) -> None:
-        if isinstance(schema, T.StructType):
+    def write_section(self, df: DataFrame, section: str, tabla: str, version: str,
+                      schema: T.StructType | None = None) -> None:
+        """Write one table's rows of a section into a folder of their own, so
+        several tables can be written at a time."""
+        if schema is not None:
             df = _conform(df, schema)
-        self._write_partitioned(df, section, version)
+        folder = UNSAFE.sub(lambda c: f"%{ord(c[0]):02X}", tabla)
+        df.drop("TABLA").coalesce(1).write.parquet(self.path(section, f"TABLA={folder}", f"{RUN}={version}"))
 
-    def write_status(self, tabla: str, estado: str, error: str | None = None) -> None:
-        df = self.spark.createDataFrame([(tabla, estado, error)], "TABLA string, estado string, error string").withColumn(
+    def write_status(self, outcomes: list[tuple[str, str, str | None]]) -> None:
+        """Record the outcome of some tables' audits: name, outcome, error."""
+        df = self.spark.createDataFrame(outcomes, "TABLA string, estado string, error string").withColumn(
             "written_at", F.localtimestamp())
-        self._write_partitioned(df, "status", new_version())
+        self.write_tables(df, "status", new_version())
 
     def write_master(self, sections: dict[str, DataFrame]) -> str:
         """Write one master report, every section in a new version folder."""
@@ -169,6 +191,21 @@ class ReportStore:
         v = self._read_versions(section, schema)
         return v.join(self.committed(), ["TABLA", RUN], "left_semi").select(*[F.col(f"`{n}`") for n in names])
 
+    def damaged_files(self) -> DataFrame:
+        """`section`, `file`: stored report files that no row can be read from.
+        Readers skip them, so the tables they belong to lack these rows."""
+        parts = []
+        for section, schema in (("summary", ROW_SUMMARY_SCHEMA), ("columns", COLUMN_DETAIL_SCHEMA)):
+            if self.has_section(section):
+                files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+                         .option("pathGlobFilter", "*.parquet").load(self.path(section)))
+                read = (self.spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(self.path(section))
+                        .select(F.col("_metadata.file_path").alias("file"), "SENSIBLE" if section == "summary" else "COLUMNA")
+                        .select("file").distinct())
+                parts.append(files.select(F.lit(section).alias("section"), F.col("_metadata.file_path").alias("file"))
+                             .join(read, "file", "left_anti").select("section", "file"))
+        return union_all(parts) if parts else self.spark.createDataFrame([], "section string, file string")
+
     def latest_status(self) -> DataFrame:
         """The outcome of each table's latest audit, committed or not."""
         v = self._read_versions("status", STATUS_SCHEMA)
@@ -213,3 +250,15 @@ class ReportStore:
     def read_master(self, name: str) -> DataFrame:
         """A section of the latest master report."""
         return self.spark.read.parquet(self.path("master", f"{RUN}={self.master_version()}", name))
+
+
+def volume_sections(lists: DataFrame) -> dict[str, DataFrame]:
+    """The volume lists as one section each, kept when empty."""
+    return {name: lists.where(F.col("lista") == name).select("nombre", "registros") for name in VOLUME_SECTIONS}
+
+
+def store_sections(spark: SparkSession, sections: dict[str, DataFrame]) -> ReportStore:
+    """A store of its own that holds these sections of a master report."""
+    store = ReportStore(spark, new_work_dir(spark, "master"))
+    store.write_master(sections)
+    return store

@@ -25,12 +25,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_sources(spark: SparkSession, root: str, names: dict | None = None) -> dict[str, DataFrame]:
-    """Catalog name -> raw source DataFrame, in catalog-name order."""
-    names = SOURCE_TABLES if names is None else names
-    return {tabla: read_table(spark, root, ds) for tabla, ds in sorted(names.items())}
-
-
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
                     partition_column: str | None = None, lower_bound: int | None = None,
                     upper_bound: int | None = None, num_partitions: int | None = None,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablesift.plans import audit
 from tablesift.plans.rows import table_summary
+from tablesift.plans.settings import AuditedSchema
 from tablesift.sinks.reports import ReportStore
 from tests.sqlcompare import compare, rows_of_spark
 
@@ -50,11 +51,10 @@ def test_row_audit_equals_table_summary_and_resume_skips(spark, sf0001):
 
 
 def test_failing_table_is_recorded_and_others_go_on(spark, sf0001, monkeypatch):
-    from tablesift.sources import tables
-    monkeypatch.setitem(tables.SOURCE_TABLES, "BROKEN", "no_such_table")
-    monkeypatch.setattr(audit, "_audit_tables", lambda s, r: ["BROKEN", "VACANTES"])
+    monkeypatch.setattr(audit, "_tables_to_audit", lambda *_: ["BROKEN", "VACANTES"])
     out = tempfile.mkdtemp(prefix="audit-fail-")
-    store = audit.run_row_audit(spark, sf0001, out, resume=False)
+    schema = AuditedSchema(sources={"BROKEN": "no_such_table", "VACANTES": "vacantes"})
+    store = audit.run_row_audit(spark, sf0001, out, resume=False, schema=schema)
     status = {r["TABLA"]: r["estado"] for r in store.latest_status().collect()}
     assert status == {"BROKEN": "ERROR", "VACANTES": "EXITOSO"}
     assert [r["TABLA"] for r in store.summaries().collect()] == ["VACANTES"]
