@@ -146,12 +146,8 @@ def bpe_encode(text: Column, ranks: dict[bytes, int]) -> Column:
 
 
 def bpe_decode(ids: Column, ranks: dict[bytes, int]) -> Column:
-    """The bytes (binary) that an array of token ids stands for."""
-    tokens = {rank: token for token, rank in ranks.items()}
-
-    @F.arrow_udf("binary")
-    def decode(rows: pa.Array) -> pa.Array:
-        return pa.array((None if row is None else b"".join([tokens[i] for i in row.values.to_numpy().tolist()])
-                         for row in rows), pa.binary())
-
-    return decode(ids)
+    """The bytes (binary) that an array of token ids stands for.  SQL functions
+    look the tokens up, so decoding needs no Python worker beside the encoder's."""
+    tokens = {rank: token.hex() for token, rank in ranks.items()}
+    table = F.split(F.lit(",".join(tokens.get(i, "") for i in range(max(tokens) + 1))), ",")
+    return F.unhex(F.array_join(F.transform(ids, lambda i: table[i]), ""))
