@@ -18,12 +18,12 @@ its own `attempt=` folder, see `streaming.common`):
     quarantine/batch=<b>/   quarantine entries decided in batch b
 
 For batch b, the totals of the batch's keys come from the latest compacted
-totals plus the key files written since (grouped, so a hot key is
-pre-aggregated).  A key seen exactly once before and repeated now is newly
-duplicated; its one earlier row is the key's first row, which is read back
-from the single batch folder that holds it.  The quarantine view keeps each
-row id's latest entry.  Once all rows are in, it equals the batch audit's
-dirty rows.
+totals plus the key files written since, both joined to these keys before they
+are summed up; all keys are grouped only when totals are compacted.  A key seen
+exactly once before and repeated now is newly duplicated; its one earlier row is
+the key's first row, which is read back from the single batch folder that holds
+it.  The quarantine view keeps each row id's latest entry.  Once all rows are
+in, it equals the batch audit's dirty rows.
 """
 
 from __future__ import annotations
@@ -60,20 +60,17 @@ class QuarantineBatches:
     def _key_aliases(self):
         return [f"__k{i}" for i in range(len(self.key))]
 
-    def _running_totals(self, spark: SparkSession, upto: int) -> DataFrame | None:
-        """Count and first row id of every key in batches <= upto, from the
-        latest compacted totals before `upto` and the key files after it."""
-        aliases = self._key_aliases()
+    def _history(self, spark: SparkSession, upto: int) -> DataFrame:
+        """Counts and first row ids by key in batches <= upto: the latest
+        compacted totals before `upto` and the key files after it, so a key can
+        have several rows."""
+        columns = [*self._key_aliases(), "n", "first"]
         snapshots = committed_attempts(spark, self._dir("totals"))
         done = max((b for b in snapshots if b < upto), default=None)
         since = -1 if done is None else done
         key_files = committed_attempts(spark, self._dir("keys"))
-        deltas = read_batches(spark, self._dir("keys"), only=[b for b in key_files if since < b <= upto])
-        parts = [] if deltas is None else [deltas.select(*aliases, "n", "first")]
-        if done is not None:
-            parts.append(spark.read.parquet(snapshots[done]).select(*aliases, "n", "first"))
-        merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return merged.groupBy(*aliases).agg(F.sum("n").alias("n"), F.min("first").alias("first"))
+        deltas = read_batches(spark, self._dir("keys"), only=[b for b in key_files if since < b <= upto]).select(*columns)
+        return deltas if done is None else deltas.unionByName(spark.read.parquet(snapshots[done]).select(*columns))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -95,12 +92,16 @@ class QuarantineBatches:
             F.count(F.lit(1)).alias("n"), F.min(ROW_ID).alias("first"))
         counts_b = spark.read.parquet(write_batch(counts_b, self._dir("keys"), batch_id))
 
-        running = self._running_totals(spark, batch_id)
+        history = self._history(spark, batch_id)
+        summed = [F.sum("n").alias("n"), F.min("first").alias("first")]
         if (batch_id + 1) % self.compact_every == 0:
-            running = spark.read.parquet(write_batch(running, self._dir("totals"), batch_id))
+            history = spark.read.parquet(
+                write_batch(history.groupBy(*aliases).agg(*summed), self._dir("totals"), batch_id))
+        # Only this batch's keys are summed up.
         mine = counts_b.select(*[F.col(a).alias(f"__m{a}") for a in aliases], F.col("n").alias("now"))
-        totals = (running.join(mine, null_safe_match(running, mine, [(a, f"__m{a}") for a in aliases]), "inner")
-                  .select(*aliases, "n", "first", "now").withColumn("prev", F.col("n") - F.col("now")))
+        totals = (history.join(mine, null_safe_match(history, mine, [(a, f"__m{a}") for a in aliases]), "inner")
+                  .groupBy(*aliases).agg(*summed, F.max("now").alias("now"))
+                  .withColumn("prev", F.col("n") - F.col("now")))
         dup_token = F.lit(ru.duplicate_token(self.key) + ru.SEPARATOR)
 
         # Rows of this batch: duplicated keys gain the duplicate reason first.

@@ -3,7 +3,8 @@
 Lines of a file may arrive split over batches and out of order, so an
 empty-table line can arrive before the PROCESANDO line that names it.  Each
 batch stores its typed events (the only lines that matter) and recomputes the
-findings of the files it touched from all stored events of those files.
+findings of the files it touched from all stored events of those files, which
+are read from the batches that touched them before.
 
 State, written per batch:
 
@@ -36,8 +37,13 @@ class LogFindingBatches:
         events_dir, findings_dir, covered_dir = (f"{self.state}/{n}" for n in ("events", "findings", "covered"))
         mine = spark.read.parquet(write_batch(lg.parse_run_log(batch), events_dir, batch_id))
         touched = spark.read.parquet(write_batch(mine.select("file").distinct(), covered_dir, batch_id))
-        events = read_batches(spark, events_dir)
-        events = events.where(F.col(BATCH) <= batch_id).join(touched, "file", "left_semi").drop(BATCH)
+        # Read only the batches that hold events of the touched files.
+        holders = (read_batches(spark, covered_dir).where(F.col(BATCH) <= batch_id)
+                   .join(touched, "file", "left_semi").select(BATCH).distinct().collect())
+        events = mine
+        if holders:
+            events = (read_batches(spark, events_dir, only=[r[BATCH] for r in holders])
+                      .join(touched, "file", "left_semi").drop(BATCH))
         write_batch(lg.volume_findings_from_events(events), findings_dir, batch_id)
 
 
