@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tablesift.llm.word_hashes import hash_words, scramble
 
 # Bytes of text in a block, on average.
-BLOCK = 16 << 20
+BLOCK = 8 << 20
 MIX = 0.5
 # Words have even numbers; pairs, and the start of a text, have odd ones.
 _START = np.uint64(0x9E3779B97F4A7C15)
@@ -55,13 +55,20 @@ def read_grams(texts: pa.Array | pa.ChunkedArray) -> Grams:
 
 
 def _pack(counts: np.ndarray) -> bytes:
-    """Lowest bytes first, then the next: the many zeros compress well."""
-    return counts.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """The number of bytes that the largest count needs; then the lowest byte of
+    all counts, then the next."""
+    width = max(1, (int(counts.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + counts.astype(np.int64).view(np.uint8).reshape(-1, 8).T[:width].tobytes()
 
 
 def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
-    parts = [np.frombuffer(p, np.uint8).reshape(8, -1).T.ravel().view(np.int64) for p in packed.to_pylist()]
-    return np.concatenate([np.empty(0, np.int64), *parts])
+    parts = [np.empty(0, np.int64)]
+    for p in packed.to_pylist():
+        planes = np.frombuffer(p[1:], np.uint8).reshape(p[0], -1)
+        full = np.zeros((planes.shape[1], 8), np.uint8)
+        full[:, :p[0]] = planes.T
+        parts.append(full.view(np.int64).ravel())
+    return np.concatenate(parts)
 
 
 def _ask(blocks: int):
@@ -125,14 +132,14 @@ def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
                      "background_loss": losses[1], "score": losses[1] - losses[0]})
 
 
-def score_by_language_models(docs: DataFrame, trusted: DataFrame, max_trusted: int = 20_000, doc_id: str = "doc_id",
-                             text: str = "text", block_bytes: int = BLOCK) -> DataFrame:
+def score_by_language_models(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                             block_bytes: int = BLOCK) -> DataFrame:
     """Cross-entropies and their difference for every document.
 
-    `trusted` has the ids of target documents, of which `max_trusted` count,
-    chosen by a hash of the id; the background counts all documents.  Returns
-    per row `id`, `n_words`, `target_loss`, `background_loss` (mean per word)
-    and `score`; all three are 0 for null texts and texts without words."""
+    `trusted` has the ids of target documents, which all count; the background
+    counts all documents.  Returns per row `id`, `n_words`, `target_loss`,
+    `background_loss` (mean per word) and `score`; all three are 0 for null texts
+    and texts without words."""
     size = docs.agg(F.sum(F.octet_length(text).cast("long"))).first()[0] or 0
     blocks = 1 + size // block_bytes
     block = lambda hashed: F.pmod(hashed, F.lit(blocks)).alias("block")
@@ -140,8 +147,7 @@ def score_by_language_models(docs: DataFrame, trusted: DataFrame, max_trusted: i
     # Rows without an id are spread by their text.
     placed = docs.select(ids, F.col(text).alias("text")).select(
         "id", "text", block(F.when(F.col("id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("id"))))
-    chosen = (trusted.select(ids).where("id is not null").distinct()
-              .orderBy(F.xxhash64("id"), "id").limit(max_trusted).select("id", block(F.xxhash64("id"))))
+    chosen = trusted.select(ids).where("id is not null").select("id", block(F.xxhash64("id")))
     asked = placed.groupBy("block").cogroup(chosen.groupBy("block")).applyInArrow(
         _ask(blocks), "range long, block long, grams binary, target binary, background binary")
     answers = asked.groupBy("range").applyInArrow(
