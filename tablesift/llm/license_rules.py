@@ -1,7 +1,8 @@
 """Recognise licences by the sequence of their sentences.
 
-A text is cut into sentences, each is normalised and looked up among known
-licence sentences.  Rules then match the resulting sequence of identifiers in
+A text is cut into pieces and normalised.  A known licence sentence is found
+where it begins and ends with a piece, also when it spans several: stops and line
+ends may lie within ("free software: you can", "v. 2.0").  Rules then match the resulting sequence of identifiers in
 their order, longer texts before short notices; a sentence serves one rule
 only.  Only SQL functions run here.
 """
@@ -66,9 +67,11 @@ RULES = [
     ("CC-BY-4.0", ["cc-by-4"]),
 ]
 
-# A sentence ends at a stop followed by space, at an empty line, and where the
-# next line begins with a capital.  Other line ends are layout.
-SENTENCE_END = r"(?<=[.!?:;])\s+|\n(?=\s*\n|\p{Lu})"
+# A piece ends at a stop followed by space, at an empty line, at the end of a
+# comment, and where the next line begins with a capital.  Other line ends are
+# layout, and so are the marks that begin the lines of a comment.
+PIECE_END = r"(?<=[.!?:;])\s+|\*/|-->|\n(?=[^\p{L}\p{N}\n]*+(?:\n|\p{Lu}))"
+COMMENT_WORD = r"(?m)^[ \t]*(?:dnl|rem|REM)[ \t]"
 
 
 def normalize_sentence(sentence: Column) -> Column:
@@ -79,10 +82,13 @@ def normalize_sentence(sentence: Column) -> Column:
 def sentence_ids(text: Column) -> Column:
     """Known licence sentences of a text in order, as identifiers."""
     known = F.create_map(*[F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)])
-    # Every known sentence has one of these words.
-    hints = r"(?i)licen[sc]e|permission|permitted|copyright"
-    likely = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike(hints))
-    return F.filter(F.transform(likely, lambda s: known[normalize_sentence(s)]), lambda name: name.isNotNull())
+    longest = sorted(SENTENCES.values(), key=len, reverse=True)
+    pattern = r"(?<=\|)(?:" + "|".join(s.replace(" ", "[ |]") for s in longest) + r")(?=\|)"
+    pieces = F.transform(F.split(F.regexp_replace(text, COMMENT_WORD, ""), PIECE_END), normalize_sentence)
+    joined = F.concat(F.lit("|"), F.array_join(F.array_remove(pieces, ""), "|"), F.lit("|"))
+    found = F.transform(F.regexp_extract_all(joined, F.lit(pattern), F.lit(0)), lambda s: known[F.translate(s, "|", " ")])
+    # Every known licence has one of these words.
+    return F.when(text.rlike(r"(?i)licen[sc]e|permission|permitted|copyright"), found)
 
 
 def match_rules(ids: Column) -> Column:
