@@ -77,16 +77,15 @@ def measure(text: Column, weights: Column) -> Column:
                lambda m: _hashed(m["words"], lambda h, p: counts(m["words"], h, p, m["weights"])))
 
 
-def bucket_weights(docs: DataFrame, trusted: DataFrame, max_trusted: int = 20_000, doc_id: str = "doc_id",
-                   text: str = "text") -> DataFrame:
+def bucket_weights(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Log ratio of the trusted to the corpus model, one row with an array.
 
-    `trusted` has ids of trusted documents, of which `max_trusted` count, chosen
-    by a hash of the id.  The corpus model counts all documents."""
+    `trusted` has ids of trusted documents, which all count.  The corpus model
+    counts all documents."""
     chosen = (trusted.select(F.col(doc_id).alias("id")).where("id is not null").distinct()
-              .orderBy(F.xxhash64("id"), "id").limit(max_trusted).withColumn("trusted", F.lit(1)))
+              .withColumn("trusted", F.lit(1)))
     counts = (docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-              .join(F.broadcast(chosen), "id", "left")
+              .join(chosen, "id", "left")
               .select("trusted", F.explode(features(F.col("text"))).alias("bucket"))
               .groupBy("bucket").agg(F.count("trusted").alias("trusted"), F.count(F.lit(1)).alias("raw")))
     all_buckets = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
@@ -98,15 +97,15 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, max_trusted: int = 20_00
     return counted.select(F.transform("rows", ratio).alias("weights"))
 
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.1, max_trusted: int = 20_000,
-                  doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.1, doc_id: str = "doc_id",
+                  text: str = "text") -> DataFrame:
     """Apply the rules and the ratio to every document.
 
     Returns `doc` (the input row), the counts of the rules, `base_failed`
     (under 20 words, or over 30% of the words repeated), `ratio` (0 without
     words) and `kept`.  Null texts count as empty and fail.  Without trusted
     documents the ratio decides nothing."""
-    weights = bucket_weights(docs, trusted, max_trusted, doc_id, text).scalar()
+    weights = bucket_weights(docs, trusted, doc_id, text).scalar()
     measured = (pack(docs).withColumn("weights", weights)
                 .select("doc", measure(F.col("doc")[text], F.col("weights")).alias("found")))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
