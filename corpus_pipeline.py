@@ -23,7 +23,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of every group of near duplicates."""
+    """One document of every group of near duplicates.
+
+    Where ids repeat or are missing, rows are told apart by numbers of their own,
+    stored so that they stay the same however often the table is read."""
+    if not docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        folder = new_work_dir(spark, "numbered")
+        docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(folder)
+        rows = spark.read.parquet(folder)
+        found = near_duplicates.near_duplicates(rows.select("row", "doc.text"), doc_id="row")
+        copies = found.where("not kept").select(F.col("id").alias("row"))
+        return rows.join(copies, "row", "left_anti").select("doc.*")
     copies = near_duplicates.near_duplicates(docs).where("not kept").select(F.col("id").alias("doc_id")).distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
