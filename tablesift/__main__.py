@@ -22,7 +22,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-PLAN_MODULES = ["rows", "profiles", "catalog", "master", "logs", "audit"]
+PLAN_MODULES = ["rows", "profiles", "catalog", "master", "logs", "audit", "migration"]
 STREAM_MODULES = {"stream_dirty_rows": "dirty_rows", "stream_log_volume_findings": "log_findings",
                   "upsert_latest_reports": "upsert"}
 

@@ -62,3 +62,12 @@ def latest_marker(probes: DataFrame, markers: DataFrame, group: str, order: str,
         F.when(found, F.col("__iv")).otherwise(F.col("__prev.v")).alias(out),
         F.when(found, F.col("__io")).otherwise(F.col("__prev.o")).alias(f"{out}_order"),
     )
+
+
+def next_marker(probes: DataFrame, markers: DataFrame, group: str, order: str, value: str,
+                block: int = DEFAULT_BLOCK, out: str = "marker") -> DataFrame:
+    """As `latest_marker`, but the nearest marker above the probe's order: with
+    the order turned around, it is the latest below."""
+    turned = lambda df: df.withColumn(order, -F.col(order))
+    found = latest_marker(turned(probes), turned(markers), group, order, value, block=block, out=out)
+    return turned(found).withColumn(f"{out}_order", -F.col(f"{out}_order"))

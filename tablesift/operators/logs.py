@@ -6,11 +6,11 @@ its lines.  Timestamps in the text are never used for order within a file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesift.functions.text import NON_WHITESPACE_CLASS, strip
-from tablesift.operators.asof import DEFAULT_BLOCK, latest_marker
+from tablesift.operators.asof import DEFAULT_BLOCK, latest_marker, next_marker
 
 # Message patterns, searched anywhere in a line, tested in this order.
 # (?d): only LF ends a line, so a trailing CR stays in the captured name and
@@ -29,6 +29,8 @@ STATUS_MARKERS = [
     ("EXITOSO", "STATUS: EXITOSO"),
 ]
 INCOMPLETE = "INCOMPLETO"
+# A run that reached its end says so.
+FINISHED = "RESUMEN FINAL: Pipeline completado"
 
 LISTS = {"VACIA": "TABLAS_VACIAS", "MASIVA": "TABLAS_MASIVAS", "POCOS": "TABLAS_POCOS_REGISTROS"}
 
@@ -93,12 +95,11 @@ def volume_findings_from_events(events: DataFrame, block: int = DEFAULT_BLOCK) -
     return direct.unionByName(empty)
 
 
-def table_status_from_events(events: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Per table name: number of blocks (runs), status of the latest block and
-    where that block starts.  A block is a PROCESANDO line and the lines of its
-    file that follow it up to the next PROCESANDO line; only lines holding a
-    status marker can change a block's status, so only those are assigned to
-    blocks."""
+def block_outcomes(events: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """file, start, nombre, ts, estado: one row per block.  A block is a
+    PROCESANDO line and the lines of its file that follow it up to the next
+    PROCESANDO line; only lines holding a status marker can change a block's
+    status, so only those are assigned to blocks."""
     markers = events.where(F.col("tipo") == "PROCESANDO").select("file", "line_no", "nombre", "ts")
     flagged = events.select("file", "line_no", *[f"__{name}" for name, _ in STATUS_MARKERS])
     owned = latest_marker(flagged, markers, "file", "line_no", "line_no", inclusive=True, block=block, out="start")
@@ -109,8 +110,14 @@ def table_status_from_events(events: DataFrame, block: int = DEFAULT_BLOCK) -> D
         cond = F.col(name) == 1
         status = F.when(cond, F.lit(name)) if status is None else status.when(cond, F.lit(name))
     status = status.otherwise(F.lit(INCOMPLETE))
-    blocks = markers.select("file", F.col("line_no").alias("start"), "nombre", "ts").join(
+    return markers.select("file", F.col("line_no").alias("start"), "nombre", "ts").join(
         per_block, ["file", "start"], "left").select("file", "start", "nombre", "ts", status.alias("estado"))
+
+
+def table_status_from_events(events: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Per table name: number of blocks (runs), status of the latest block and
+    where that block starts."""
+    blocks = block_outcomes(events, block)
     rank = F.struct("ts", "file", "start")
     latest = F.struct(F.col("estado"), F.col("file").alias("last_file"), F.col("start").alias("last_line_no"))
     return blocks.groupBy("nombre").agg(F.count(F.lit(1)).cast("long").alias("runs"),
@@ -120,3 +127,39 @@ def table_status_from_events(events: DataFrame, block: int = DEFAULT_BLOCK) -> D
 
 def table_status_from_logs(lines: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     return table_status_from_events(log_events(lines), block)
+
+
+def line_time(text: Column) -> Column:
+    """The time that a line starts with; null for any other line."""
+    stamp = F.regexp_extract(text, r"^(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3})", 1)
+    return F.translate(stamp, ",", ".").try_cast("timestamp_ntz")
+
+
+def _seconds(earlier: Column, later: Column) -> Column:
+    return (later - earlier).cast("interval second").cast("decimal(18,6)").cast("double")
+
+
+def run_times(lines: DataFrame, events: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """One row per log file: inicio, fin, tablas (blocks), errores, completo, and
+    the longest block's table with its seconds, on a tie the earlier one.
+
+    A block lasts until the next one starts, the last until the file's latest
+    time; if one of the two has no time, the block has no duration.  `events` are
+    the `log_events` of the lines."""
+    runs = lines.groupBy("file").agg(
+        F.min(line_time(F.col("value"))).alias("inicio"), F.max(line_time(F.col("value"))).alias("fin"),
+        F.coalesce(F.bool_or(F.col("value").contains(FINISHED)), F.lit(False)).alias("completo"))
+    blocks = block_outcomes(events, block).withColumn("ts", line_time(F.col("ts"))).withColumnRenamed("start", "line_no")
+    starts = blocks.select("file", "line_no", "ts")
+    timed = (next_marker(blocks, starts, "file", "line_no", "ts", block, out="next")
+             .join(runs.select("file", "fin"), "file")
+             .withColumn("until", F.when(F.col("next_order").isNull(), F.col("fin")).otherwise(F.col("next")))
+             .withColumn("segundos", _seconds(F.col("ts"), F.col("until"))))
+    slowest = F.struct(-F.col("segundos"), "line_no", "nombre", "segundos")
+    per_file = timed.groupBy("file").agg(
+        F.count(F.lit(1)).alias("tablas"), F.count_if(F.col("estado") == "ERROR").alias("errores"),
+        F.min(F.when(F.col("segundos").isNotNull(), slowest)).alias("slowest"))
+    none = F.lit(0).cast("long")
+    return runs.join(per_file, "file", "left").select(
+        "file", "inicio", "fin", F.coalesce("tablas", none).alias("tablas"), F.coalesce("errores", none).alias("errores"),
+        "completo", F.col("slowest.nombre").alias("tabla_lenta"), F.col("slowest.segundos").alias("segundos_lenta"))

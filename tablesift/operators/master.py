@@ -11,12 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesift.operators.profile import ACTIVE, DEAD
+
 SUMMARY_FIELDS = ["modo", "TOTAL_FILAS_ORACLE", "PESO_ESTIMADO_MB", "FILAS_LIMPIAS", "FILAS_CON_ERROR",
                   "COLUMNAS_TOTALES", "COLUMNAS_MUERTAS", "SENSIBLE", "INDICE_CALIDAD"]
 
 ROW_MODE = "NORMAL"
 METADATA_MODE = "MASIVA"
 
+# Outcomes of an attempt at a table.
+SUCCEEDED, FAILED, WITHOUT_COLUMNS = "EXITOSO", "ERROR", "SIN_COLUMNAS"
+
 # Fixed notices that stand in an empty CLEAN or DIRTY section of a report.
 EMPTY_SECTION_NOTICES = [
     ("CLEAN", "FILAS_LIMPIAS", "Sin registros que cumplan las reglas de integridad"),
@@ -100,3 +105,50 @@ def volume_findings(volume: DataFrame) -> DataFrame:
     from tablesift.operators.profile import volume_list_name
     return volume.where(F.col("clase") != "NORMAL").select(
         volume_list_name(F.col("clase")).alias("lista"), F.col("TABLA").alias("nombre"), "registros")
+
+
+def report_changes(summary: DataFrame, columns: DataFrame) -> DataFrame:
+    """The last report of each table and mode against the one before it.
+
+    Returns the two report ids, the differences in rows, rejected rows, dead
+    columns and quality index (percentage points), and the columns that have lost
+    all their values.  Tables with a single report give no row."""
+    index = F.regexp_replace("INDICE_CALIDAD", "%", "").try_cast("double").alias("indice")
+    reports = distinct_reports(summary).select(
+        "TABLA", "modo", F.struct("written_at", "report_id", "TOTAL_FILAS_ORACLE", "FILAS_CON_ERROR", "COLUMNAS_MUERTAS",
+                                  index).alias("report"))
+    # Report ids differ, so the greatest struct is the latest report.
+    last = reports.groupBy("TABLA", "modo").agg(F.max("report").alias("last"))
+    earlier = reports.join(last, ["TABLA", "modo"]).where(F.col("report.report_id") != F.col("last.report_id"))
+    pairs = earlier.groupBy("TABLA", "modo", "last").agg(F.max("report").alias("previous"))
+    states = columns.select("report_id", "COLUMNA", "ESTADO_COLUMNA").distinct()
+    was = states.where(F.col("ESTADO_COLUMNA") == ACTIVE).withColumnRenamed("report_id", "was_id")
+    now = states.where(F.col("ESTADO_COLUMNA") == DEAD).withColumnRenamed("report_id", "now_id")
+    lost = (pairs.select(F.col("last.report_id").alias("now_id"), F.col("previous.report_id").alias("was_id"))
+            .join(now.select("now_id", "COLUMNA"), "now_id").join(was.select("was_id", "COLUMNA"), ["was_id", "COLUMNA"])
+            .groupBy(F.col("now_id").alias("report_id")).agg(F.sort_array(F.collect_set("COLUMNA")).alias("lost")))
+    change = lambda name: F.col(f"last.{name}") - F.col(f"previous.{name}")
+    return pairs.withColumn("report_id", F.col("last.report_id")).join(lost, "report_id", "left").select(
+        "TABLA", "modo", "report_id", F.col("previous.report_id").alias("previous_report_id"),
+        change("TOTAL_FILAS_ORACLE").alias("filas_diff"), change("FILAS_CON_ERROR").alias("errores_diff"),
+        change("COLUMNAS_MUERTAS").alias("muertas_diff"), F.round(change("indice"), 2).alias("indice_diff"),
+        F.coalesce("lost", F.array().cast("array<string>")).alias("columnas_perdidas"))
+
+
+def constraints_as_of(summary: DataFrame, constraints: DataFrame, cutoff: str) -> DataFrame:
+    """PK, FK, UNIQUE, CHECK, TABLA, report_id: per table the constraint detail
+    of its latest report before `cutoff` that has any."""
+    detail = constraints.dropDuplicates(["report_id"]).select("report_id", F.struct("PK", "FK", "UNIQUE", "CHECK").alias("detail"))
+    found = reports_as_of(summary, cutoff).join(detail, "report_id")
+    latest = found.groupBy("TABLA").agg(F.max_by(F.struct("detail.*", "report_id"), F.struct("written_at", "report_id")).alias("r"))
+    return latest.select("r.PK", "r.FK", "r.UNIQUE", "r.CHECK", "TABLA", "r.report_id")
+
+
+def audit_status(status: DataFrame) -> DataFrame:
+    """run_id, TABLA, estado, mensaje, intentos: how each table ended in each run.
+    The last attempt decides; only an error keeps its message."""
+    last = F.max_by(F.struct("estado", "mensaje"), F.struct("written_at", "status_id"))
+    ended = status.dropDuplicates(["status_id"]).groupBy("run_id", "TABLA").agg(
+        last.alias("last"), F.count(F.lit(1)).alias("intentos"))
+    return ended.select("run_id", "TABLA", "last.estado",
+                        F.when(F.col("last.estado") == FAILED, F.col("last.mensaje")).alias("mensaje"), "intentos")

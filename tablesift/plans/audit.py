@@ -38,7 +38,7 @@ from tablesift.plans.settings import (
 )
 from tablesift.session import new_work_dir
 from tablesift.sinks import reports as rp
-from tablesift.sources.tables import AUDITED_OWNER, SOURCE_TABLES, read_table
+from tablesift.sources.tables import SOURCE_TABLES, read_table
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +49,11 @@ DETAIL_SECTION = "DETALLE_COLUMNAS"
 # executors among the large ones.
 TABLES_AT_ONCE = 8
 
+CONSTRAINT_COLUMNS = "table_name string, constraint_name string, constraint_type string, column_name string, position int"
+
+# The schema that the table listing describes.
+LISTED_SCHEMA = AuditedSchema(only_listed=True)
+
 
 def _side_by_side(spark: SparkSession, audit_one: Callable, tables: list[str]) -> list:
     """`audit_one` of every table, in the order of the tables."""
@@ -100,16 +105,28 @@ def store_row_report(spark: SparkSession, root: str, store: rp.ReportStore, tabl
     return "EXITOSO"
 
 
+def _names(spark: SparkSession, tables) -> DataFrame:
+    return spark.createDataFrame([(t,) for t in tables], "TABLA string")
+
+
 def _tables_to_audit(spark: SparkSession, root: str, store: rp.ReportStore, schema: AuditedSchema,
                      resume: bool) -> list[str]:
-    """Catalog names that have a source table, on a resumed run only those
-    without a stored report (a short list of names)."""
-    names = catalog_names(spark, root).where(F.col("TABLA").isin(list(schema.sources)))
+    """The schema's tables, on a resumed run only those without a stored report
+    (a short list of names)."""
+    names = _names(spark, schema.sources)
+    if schema.only_listed:
+        names = names.join(catalog_names(spark, root), "TABLA", "left_semi")
     if resume:
         names = cat.pending_tables(names, store.stored_tables())
     return sorted(r["TABLA"] for r in names.collect())
 
 
+def _declared_detail(spark: SparkSession, root: str, names: DataFrame, owner: str | None) -> DataFrame:
+    """Constraint detail of tables, from the dictionary if it knows the owner."""
+    known = spark.createDataFrame([], CONSTRAINT_COLUMNS) if owner is None else constraint_columns(spark, root, owner)
+    return cat.constraint_detail(names, known)
+
+
 def _run_audit(spark: SparkSession, root: str, store: rp.ReportStore, schema: AuditedSchema, tables: list[str],
                version: str, audit_one: Callable[[str], str]) -> None:
     """Audit the tables and record how each went.  Their constraint detail is
@@ -124,20 +141,21 @@ def _run_audit(spark: SparkSession, root: str, store: rp.ReportStore, schema: Au
             log.error("audit of %s failed: %s", tabla, exc)
             return tabla, "ERROR", str(exc)
 
-    names = catalog_names(spark, root).where(F.col("TABLA").isin(tables))
-    store.write_tables(cat.constraint_detail(names, constraint_columns(spark, root, schema.owner)), "constraints", version)
-    store.write_status(_side_by_side(spark, attempt, tables))
+    store.write_tables(_declared_detail(spark, root, _names(spark, tables), schema.owner), "constraints", version)
+    store.write_status(version, _side_by_side(spark, attempt, tables))
 
 
 def run_row_audit(spark: SparkSession, root: str, out: str, resume: bool = True, massive_above: int = MASSIVE_ABOVE,
                   schema: AuditedSchema | None = None) -> rp.ReportStore:
-    """Row-mode audit of the catalog's tables into `out`; returns the store."""
-    store, schema, version = rp.ReportStore(spark, out), schema or AuditedSchema(), rp.new_version()
+    """Row-mode audit of a schema's tables into `out`; returns the store.  The
+    default schema is the listed one.  A table that can't be read is recorded as
+    failed."""
+    store, schema, version = rp.ReportStore(spark, out), schema or LISTED_SCHEMA, rp.new_version()
     tables = _tables_to_audit(spark, root, store, schema, resume)
     declared = declared_keys(spark, root, tables, schema.owner)
     _run_audit(spark, root, store, schema, tables, version, lambda tabla: store_row_report(
         spark, root, store, tabla, massive_above, schema, declared, version))
-    write_master_report(spark, root, store, mixed=False, owner=schema.owner)
+    write_master_report(spark, root, store, mixed=False, schema=schema)
     return store
 
 
@@ -148,6 +166,22 @@ def audit_schema_rows(spark: SparkSession, root: str) -> DataFrame:
     return store.summaries().select(*SUMMARY_COLUMNS)
 
 
+# Another schema as settings: its tables by the names of their datasets.
+ORDERS_AND_TEXTS = AuditedSchema(
+    owner=None, sources={t: t for t in ("customer", "supplier", "part", "orders", "lineitem", "events", "documents", "pages")},
+    keys={"customer": ("c_custkey",), "supplier": ("s_suppkey",), "part": ("p_partkey",), "orders": ("o_orderkey",),
+          "lineitem": ("l_orderkey", "l_linenumber"), "events": ("event_id",), "documents": ("doc_id",), "pages": ("page_id",)},
+    required={"customer": ("c_name",), "supplier": ("s_name",), "part": ("p_name",), "orders": ("o_custkey", "o_orderdate"),
+              "lineitem": ("l_partkey",), "events": ("ts",), "documents": ("text",), "pages": ("url",)})
+
+
+def audit_other_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Fresh row-mode audit of a schema given by settings alone; one summary row
+    per table with rows, read back from storage."""
+    store = run_row_audit(spark, root, new_work_dir(spark, "audit-other"), resume=False, schema=ORDERS_AND_TEXTS)
+    return store.summaries().select(*SUMMARY_COLUMNS).where("TOTAL_FILAS_ORACLE > 0")
+
+
 # --- metadata mode ---------------------------------------------------------------------
 
 def store_metadata_report(spark: SparkSession, root: str, store: rp.ReportStore, tabla: str,
@@ -180,11 +214,11 @@ def store_metadata_report(spark: SparkSession, root: str, store: rp.ReportStore,
 def run_metadata_audit(spark: SparkSession, root: str, out: str, resume: bool = True,
                        massive_above: int = MASSIVE_ABOVE, schema: AuditedSchema | None = None) -> rp.ReportStore:
     """Metadata-mode audit of the catalog's tables into `out`."""
-    store, schema, version = rp.ReportStore(spark, out), schema or AuditedSchema(), rp.new_version()
+    store, schema, version = rp.ReportStore(spark, out), schema or LISTED_SCHEMA, rp.new_version()
     tables = _tables_to_audit(spark, root, store, schema, resume)
     _run_audit(spark, root, store, schema, tables, version, lambda tabla: store_metadata_report(
         spark, root, store, tabla, massive_above, schema, version))
-    write_master_report(spark, root, store, mixed=True, owner=schema.owner)
+    write_master_report(spark, root, store, mixed=True, schema=schema)
     return store
 
 
@@ -216,9 +250,9 @@ def _non_empty(df: DataFrame) -> bool:
 
 
 def write_master_report(spark: SparkSession, root: str, store: rp.ReportStore, mixed: bool,
-                        owner: str = AUDITED_OWNER) -> DataFrame:
-    """Master report of a store, from its stored reports.  For catalog tables
-    without one, the dictionary gives the constraints and the statistics the
+                        schema: AuditedSchema = LISTED_SCHEMA) -> DataFrame:
+    """Master report of a store, from its stored reports.  For tables of the
+    schema, and listed ones if it has an owner in the dictionary, without one, the dictionary gives the constraints and the statistics the
     volume class.  Damaged report files are skipped and named in the log."""
     for damaged in store.damaged_files().collect():
         log.warning("damaged report file skipped in section %s: %s", damaged["section"], damaged["file"])
@@ -232,15 +266,17 @@ def write_master_report(spark: SparkSession, root: str, store: rp.ReportStore, m
     else:
         types = cols.select("TIPO_ORACLE_PANDAS", "SUGERENCIA_POSTGRES", "SUGERENCIA_MONGODB").distinct().orderBy(
             "TIPO_ORACLE_PANDAS", "SUGERENCIA_POSTGRES", "SUGERENCIA_MONGODB")
-    names = catalog_names(spark, root)
+    names = _names(spark, [] if schema.only_listed else schema.sources)
+    if schema.owner is not None:
+        names = names.union(catalog_names(spark, root)).distinct()
     stored_detail = store.read_section("constraints", rp.CONSTRAINT_SCHEMA)
-    detail = stored_detail.unionByName(cat.constraint_detail(
-        names.join(stored_detail.select("TABLA"), "TABLA", "left_anti"), constraint_columns(spark, root, owner)))
+    detail = stored_detail.unionByName(_declared_detail(
+        spark, root, names.join(stored_detail.select("TABLA"), "TABLA", "left_anti"), schema.owner))
     detail = detail if _non_empty(detail) else None
-    stored_volume = store.read_section("volume", rp.VOLUME_SCHEMA)
-    from_stats = pp.volume_classes(spark, root, owner=owner).join(names, "TABLA", "left_semi").join(
-        stored_volume.select("TABLA"), "TABLA", "left_anti")
-    volume = stored_volume.unionByName(from_stats)
+    volume = stored_volume = store.read_section("volume", rp.VOLUME_SCHEMA)
+    if schema.owner is not None:
+        volume = stored_volume.unionByName(pp.volume_classes(spark, root, owner=schema.owner).join(
+            names, "TABLA", "left_semi").join(stored_volume.select("TABLA"), "TABLA", "left_anti"))
     lists = ms.volume_findings(volume)
     sections = master_sections(general, types, detail, lists)
     store.write_master(sections)

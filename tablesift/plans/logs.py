@@ -39,3 +39,8 @@ def log_volume_findings(spark: SparkSession, root: str) -> DataFrame:
 def table_status_from_logs(spark: SparkSession, root: str) -> DataFrame:
     """Latest outcome of every table named in the logs."""
     return lg.table_status_from_events(log_events(spark, root))
+
+
+def run_times_from_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Start, end, tables, failures and slowest table of every audit run."""
+    return lg.run_times(_lines(spark, root), log_events(spark, root))

@@ -32,16 +32,18 @@ class AuditedSchema:
     `sources` maps the catalog name of a table to a dataset of the data root, or
     to the arguments of `read_jdbc_table` for a table of a live database.
     `required` and `keys` hold column names per table; a key counts only where
-    the dictionary declares none."""
+    the dictionary declares none.  Without an `owner` the dictionary isn't asked.
+    With `only_listed`, tables that the table listing lacks are left out."""
 
-    owner: str = AUDITED_OWNER
+    owner: str | None = AUDITED_OWNER
     sources: Mapping[str, str | dict] = field(default_factory=lambda: SOURCE_TABLES)
     required: Mapping[str, tuple[str, ...]] = field(default_factory=lambda: REQUIRED_COLUMNS)
     keys: Mapping[str, tuple[str, ...]] = field(default_factory=lambda: CONFIGURED_KEYS)
+    only_listed: bool = False
 
     @classmethod
     def load(cls, path: str) -> AuditedSchema:
-        """Read a JSON file with any of the four fields."""
+        """Read a JSON file with any of these fields."""
         with open(path, encoding="utf-8") as text:
             return cls(**json.load(text))
 
@@ -69,9 +71,13 @@ def declared_key(spark: SparkSession, root: str, tabla: str, owner: str = AUDITE
     return CONFIGURED_KEYS.get(tabla, ())
 
 
-def declared_keys(spark: SparkSession, root: str, tables, owner: str = AUDITED_OWNER) -> dict[str, tuple[str, ...]]:
-    """Declared primary keys of several tables in one lookup."""
+def declared_keys(spark: SparkSession, root: str, tables,
+                  owner: str | None = AUDITED_OWNER) -> dict[str, tuple[str, ...]]:
+    """Declared primary keys of several tables in one lookup; none without an
+    owner."""
     tables = list(tables)
+    if owner is None:
+        return {}
     pk = cat.primary_keys(constraint_columns(spark, root, owner).where(F.col("table_name").isin(tables)))
     found = {r["TABLA"]: tuple(r["pk_columns"]) for r in pk.collect() if r["pk_columns"]}
     return {t: found.get(t, CONFIGURED_KEYS.get(t, ())) for t in tables}

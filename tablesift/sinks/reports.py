@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from tablesift.operators.cleanse import REASON_COLUMN
 from tablesift.operators.frames import union_all
+from tablesift.operators.master import audit_status
 from tablesift.session import new_work_dir
 
 RUN = "run"
@@ -69,7 +70,7 @@ COLUMN_DETAIL_SCHEMA = T.StructType([
     T.StructField("ESTADO_COLUMNA", T.StringType()),
 ])
 
-STATUS_SCHEMA = "TABLA string, estado string, error string, written_at timestamp_ntz"
+STATUS_SCHEMA = "status_id bigint, run_id bigint, TABLA string, estado string, mensaje string, written_at timestamp_ntz"
 CONSTRAINT_SCHEMA = "PK string, FK string, `UNIQUE` string, `CHECK` string, TABLA string"
 VOLUME_SCHEMA = "TABLA string, registros bigint, clase string"
 NOTICE_SCHEMA = "TABLA string, section string, INFO string"
@@ -149,11 +150,13 @@ class ReportStore:
         folder = UNSAFE.sub(lambda c: f"%{ord(c[0]):02X}", tabla)
         df.drop("TABLA").coalesce(1).write.parquet(self.path(section, f"TABLA={folder}", f"{RUN}={version}"))
 
-    def write_status(self, outcomes: list[tuple[str, str, str | None]]) -> None:
-        """Record the outcome of some tables' audits: name, outcome, error."""
-        df = self.spark.createDataFrame(outcomes, "TABLA string, estado string, error string").withColumn(
-            "written_at", F.localtimestamp())
-        self.write_tables(df, "status", new_version())
+    def write_status(self, version: str, outcomes: list[tuple[str, str, str | None]]) -> None:
+        """Record how a run's attempts at tables ended, in order: name, outcome,
+        error.  The clock in the version numbers the run."""
+        first, run = time.time_ns(), int(version.split("-")[0])
+        rows = [(first + i, run, *outcome) for i, outcome in enumerate(outcomes)]
+        df = self.spark.createDataFrame(rows, "status_id long, run_id long, TABLA string, estado string, mensaje string")
+        self.write_tables(df.withColumn("written_at", F.localtimestamp()), "status", new_version())
 
     def write_master(self, sections: dict[str, DataFrame]) -> str:
         """Write one master report, every section in a new version folder."""
@@ -206,11 +209,14 @@ class ReportStore:
                              .join(read, "file", "left_anti").select("section", "file"))
         return union_all(parts) if parts else self.spark.createDataFrame([], "section string, file string")
 
+    def statuses(self) -> DataFrame:
+        """Every attempt at a table, committed or not."""
+        return self._read_versions("status", STATUS_SCHEMA).drop(RUN)
+
     def latest_status(self) -> DataFrame:
-        """The outcome of each table's latest audit, committed or not."""
-        v = self._read_versions("status", STATUS_SCHEMA)
-        latest = v.groupBy("TABLA").agg(F.max(RUN).alias(RUN))
-        return v.join(latest, ["TABLA", RUN], "left_semi").drop(RUN)
+        """TABLA, estado, mensaje: how each table's latest audit ended."""
+        return audit_status(self.statuses()).groupBy("TABLA").agg(
+            F.max_by(F.struct("estado", "mensaje"), "run_id").alias("last")).select("TABLA", "last.*")
 
     def summaries(self) -> DataFrame:
         return self.read_section("summary", ROW_SUMMARY_SCHEMA)

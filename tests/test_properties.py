@@ -40,10 +40,10 @@ def test_both_modes_agree_on_null_counts(spark, sf001):
 def test_resumed_run_equals_fresh_run(spark, sf0001, monkeypatch):
     fresh = audit.run_row_audit(spark, sf0001, tempfile.mkdtemp(prefix="fresh-"), resume=False)
     out = tempfile.mkdtemp(prefix="resumed-")
-    all_tables = audit._audit_tables(spark, sf0001)
-    monkeypatch.setattr(audit, "_audit_tables", lambda s, r: all_tables[:1])  # a run stopped early
-    audit.run_row_audit(spark, sf0001, out, resume=True)
-    monkeypatch.setattr(audit, "_audit_tables", lambda s, r: all_tables)
+    pending = audit._tables_to_audit
+    with monkeypatch.context() as stopped:  # a run stopped after its first table
+        stopped.setattr(audit, "_tables_to_audit", lambda *args: pending(*args)[:1])
+        audit.run_row_audit(spark, sf0001, out, resume=True)
     resumed = audit.run_row_audit(spark, sf0001, out, resume=True)
     assert compare(rows_of_spark(resumed.summaries().select(*SUMMARY_COLUMNS)),
                    rows_of_spark(fresh.summaries().select(*SUMMARY_COLUMNS))) is None
