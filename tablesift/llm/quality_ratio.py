@@ -17,6 +17,7 @@ from tablesift.llm.columns import let, pack, words
 
 BUCKETS = 1 << 16
 WINDOW = 8
+PRIOR = 4.0 * BUCKETS
 
 
 def _covered(windows: Column) -> Column:
@@ -77,24 +78,35 @@ def measure(text: Column, weights: Column) -> Column:
                lambda m: _hashed(m["words"], lambda h, p: counts(m["words"], h, p, m["weights"])))
 
 
-def bucket_weights(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def _bucket_counts(texts: DataFrame, name: str) -> DataFrame:
+    return (texts.select(F.explode(features(F.col("text"))).alias("bucket"))
+            .groupBy("bucket").agg(F.count(F.lit(1)).alias(name)))
+
+
+def bucket_weights(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                   prior: float = PRIOR) -> DataFrame:
     """Log ratio of the trusted to the corpus model, one row with an array.
 
-    `trusted` has ids of trusted documents, which all count.  The corpus model
-    counts all documents."""
-    chosen = (trusted.select(F.col(doc_id).alias("id")).where("id is not null").distinct()
-              .withColumn("trusted", F.lit(1)))
-    counts = (docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-              .join(chosen, "id", "left")
-              .select("trusted", F.explode(features(F.col("text"))).alias("bucket"))
-              .groupBy("bucket").agg(F.count("trusted").alias("trusted"), F.count(F.lit(1)).alias("raw")))
-    all_buckets = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
-    full = all_buckets.join(counts, "bucket", "left").fillna(0)
-    counted = full.agg(F.sort_array(F.collect_list(F.struct("bucket", "trusted", "raw"))).alias("rows"),
-                       F.sum("trusted").alias("all_trusted"), F.sum("raw").alias("all_raw"))
-    ratio = lambda r: F.log((r["trusted"] + 0.5) / (F.col("all_trusted") + 0.5 * BUCKETS)
-                            / ((r["raw"] + 0.5) / (F.col("all_raw") + 0.5 * BUCKETS)))
-    return counted.select(F.transform("rows", ratio).alias("weights"))
+    `trusted` has ids of trusted documents, which all count; the corpus model
+    counts all documents.  `prior` words and pairs, spread as in the corpus, are
+    added to the trusted ones: with few trusted documents all ratios are near 0,
+    and without any they are exactly 0.
+
+    The join always sorts and shuffles, so that its cost grows evenly with the
+    corpus; Spark would otherwise broadcast the ids of a small one."""
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    chosen = texts.join(trusted.select(F.col(doc_id).alias("id")).hint("merge"), "id", "left_semi")
+    every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
+    counts = (every.join(_bucket_counts(texts, "raw"), "bucket", "left")
+              .join(_bucket_counts(chosen, "trusted"), "bucket", "left").fillna(0))
+    counted = counts.agg(F.sort_array(F.collect_list(F.struct("bucket", "trusted", "raw"))).alias("rows"),
+                         F.sum("trusted").alias("all_trusted"), F.sum("raw").alias("all_raw"))
+
+    def ratio(r: Column) -> Column:
+        expected = r["raw"] / F.col("all_raw")
+        return F.log((r["trusted"] + prior * expected) / ((F.col("all_trusted") + prior) * expected))
+
+    return counted.select(F.transform("rows", lambda r: F.when(r["raw"] > 0, ratio(r)).otherwise(0.0)).alias("weights"))
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.1, doc_id: str = "doc_id",
@@ -104,7 +116,8 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.1,
     Returns `doc` (the input row), the counts of the rules, `base_failed`
     (under 20 words, or over 30% of the words repeated), `ratio` (0 without
     words) and `kept`.  Null texts count as empty and fail.  Without trusted
-    documents the ratio decides nothing."""
+    documents every ratio is 0, and the rules alone decide.  A trusted document's
+    own words count in its favour."""
     weights = bucket_weights(docs, trusted, doc_id, text).scalar()
     measured = (pack(docs).withColumn("weights", weights)
                 .select("doc", measure(F.col("doc")[text], F.col("weights")).alias("found")))
