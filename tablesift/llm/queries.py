@@ -18,6 +18,7 @@ from tablesift.llm import (
     source_mixing,
     topk_search,
     toxicity,
+    whitening,
 )
 from tablesift.llm.spans import count_kind, span_list
 from tablesift.sources.tables import read_table
@@ -48,6 +49,14 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return topk_search.exact_top_k(vectors, F.col("vec_id") % 20 == 0, k=20)
 
 
+def whiten_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 32 strongest whitened components of every vector, in steps of 1/64."""
+    whole = topk_search.quantize(F.col("embedding"))
+    vectors = read_table(spark, root, "embeddings").select(
+        "vec_id", F.transform(whole, lambda x: x + 1_000_000).alias("vector"))
+    return whitening.whiten(vectors).withColumnRenamed("id", "vec_id")
+
+
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     """Words that the source mix takes of every document."""
     mixed = source_mixing.mix_sources(read_table(spark, root, "documents"))
