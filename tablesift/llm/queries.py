@@ -15,6 +15,7 @@ from tablesift.llm import (
     personal_data,
     quality_ratio,
     secret_owners,
+    sequence_packing,
     source_mixing,
     topk_search,
     toxicity,
@@ -32,6 +33,12 @@ def tokenizer_ranks(folder: str | None = None) -> dict[bytes, int]:
     return byte_bpe.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE))
 
 
+def tokenizer_definition(file: str, folder: str | None = None) -> str:
+    """A tokenizer's JSON definition, from the same folder."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], file), encoding="utf-8") as text:
+        return text.read()
+
+
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text
     decoded from them."""
@@ -49,6 +56,12 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return topk_search.exact_top_k(vectors, F.col("vec_id") % 20 == 0, k=20)
 
 
+def pack_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Place of every document's tokens in sequences of 2,048, with their checksum."""
+    pieces = sequence_packing.token_pieces(read_table(spark, root, "documents"), tokenizer_definition("word_bpe_49k.json"))
+    return sequence_packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def whiten_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 32 strongest whitened components of every vector, in steps of 1/64."""
     whole = topk_search.quantize(F.col("embedding"))
