@@ -17,6 +17,7 @@ from tablesift.llm import (
     secret_owners,
     sequence_packing,
     source_mixing,
+    token_alignment,
     topk_search,
     toxicity,
     whitening,
@@ -56,6 +57,16 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return topk_search.exact_top_k(vectors, F.col("vec_id") % 20 == 0, k=20)
 
 
+def align_tokenizers(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    found = token_alignment.align_tokens(
+        read_table(spark, root, "documents"), tokenizer_definition("byte_bpe_50k.json", folder), model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups").withColumnRenamed("id", "doc_id")
+
+
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """Place of every document's tokens in sequences of 2,048, with their checksum."""
     pieces = sequence_packing.token_pieces(read_table(spark, root, "documents"), tokenizer_definition("word_bpe_49k.json"))
