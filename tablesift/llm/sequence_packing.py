@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tablesift.llm.arrow_text import concatenate
 from tablesift.session import new_work_dir
 
 CAPACITY = 2048
@@ -36,8 +37,8 @@ END = 0
 _FILLINGS, _BRANCHES = 200, 20_000
 # Pieces numbered together, on average.
 _SLICE = 1 << 14
-# Bytes of text tokenised together.
-_TOGETHER = 4 << 20
+# Bytes of text tokenised together, and distinct words in one text for the tokenizer.
+_TOGETHER, _WORDS = 8 << 20, 1 << 12
 
 Plan = list[tuple[tuple[int, ...], int]]  # lengths in a sequence, and how many sequences
 
@@ -48,17 +49,23 @@ def word_tokens(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in a row, and where each text ends.
 
     The tokenizer must treat the words between white space apart, so that each
-    distinct word is encoded once."""
+    distinct word is encoded once, in texts of many words."""
     words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     coded = words.flatten().dictionary_encode()
-    encoded = [e.ids for e in tokenizer.encode_batch(coded.dictionary.to_pylist(), add_special_tokens=False)]
-    sizes = np.array([len(ids) for ids in encoded], np.int64)
-    flat = np.array([i for ids in encoded for i in ids], np.uint32)
-    index = coded.indices.to_numpy()
+    distinct, index = pc.binary_join_element_wise(coded.dictionary, " ", ""), coded.indices.to_numpy()
+    edges = np.append(np.arange(0, len(distinct), _WORDS), len(distinct))
+    encoded = tokenizer.encode_batch(concatenate(distinct, edges).to_pylist(), add_special_tokens=False)
+    chars = np.cumsum(pc.utf8_length(distinct).to_numpy())
+    sizes, flat = np.zeros(len(distinct), np.int64), [np.empty(0, np.uint32)]
+    for first, last, tokens in zip(edges[:-1], edges[1:], encoded, strict=True):
+        ids, ends = tokens.ids, chars[first:last] - (chars[first - 1] if first else 0)
+        starts = np.fromiter((start for start, _ in tokens.offsets), np.int64, len(ids))
+        sizes[first:last] = np.bincount(np.searchsorted(ends, starts, side="right"), minlength=last - first)
+        flat.append(np.array(ids, np.uint32))
     n, ends = sizes[index], np.cumsum(sizes[index])
     places = np.repeat((np.cumsum(sizes) - sizes)[index] - (ends - n), n) + np.arange(n.sum())
     offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
-    return flat[places], np.concatenate([[0], ends])[offsets[1:]]
+    return np.concatenate(flat)[places], np.concatenate([[0], ends])[offsets[1:]]
 
 
 @lru_cache(1)

@@ -15,9 +15,7 @@ of its own pairs back, so no task holds the counts of the corpus.
 from __future__ import annotations
 
 import json
-import os
 from functools import lru_cache
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -27,9 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tablesift.llm.arrow_text import concatenate, offsets_and_data
+from tablesift.llm.byte_bpe import SPLIT_PATTERN
+
 # Bytes of text in a block on average, and ends merged in one piece.
-BLOCK = 12 << 20
+BLOCK = 8 << 20
 PIECE = 1 << 16
+# Distinct words encoded in one text.
+_WORDS = 1 << 12
 
 # Bytes before and after a space that can't belong to white space: both
 # tokenizers then begin a token with that space.
@@ -88,24 +91,26 @@ def _printed_bytes() -> dict[str, bytes]:
 
 
 class Pair:
-    """Both tokenizers with the bytes of their tokens."""
+    """Both tokenizers with the bytes of their tokens.  The ids of the first follow
+    the order of its merges, so its vocabulary alone tells how it merges."""
 
     def __init__(self, definition: str, model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-        self.a, self.b = Tokenizer.from_str(definition), SentencePieceProcessor(model_proto=model)
-        self.a.encode_special_tokens = True
-        printed = _printed_bytes()
-        self.a_bytes = {i: b"".join(printed[c] for c in token) for token, i in json.loads(definition)["model"]["vocab"].items()}
+        from tiktoken import Encoding
+        printed, parts = _printed_bytes(), json.loads(definition)
+        special = {token["id"] for token in parts["added_tokens"] if token["special"]}
+        ranks = {b"".join(printed[c] for c in token): i for token, i in parts["model"]["vocab"].items() if i not in special}
+        self.a = Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_proto=model)
+        self.a_bytes = {i: token for token, i in ranks.items()}
         piece = lambda i: bytes([int(self.b.id_to_piece(i)[3:-1], 16)]) if self.b.is_byte(i) else (
             self.b.id_to_piece(i).replace("▁", " ").encode())
         self.b_bytes = {i: piece(i) for i in range(self.b.get_piece_size())}
+        self.sizes = [np.array([len(of.get(i, b"")) for i in range(max(of) + 1)]) for of in (self.a_bytes, self.b_bytes)]
 
-    def encode(self, words: list[str]) -> tuple[list, list]:
-        """Ids of words that begin with a space, which the second tokenizer adds."""
-        return ([e.ids for e in self.a.encode_batch(words, add_special_tokens=False)],
-                self.b.encode([w[1:] for w in words], num_threads=1))
+    def encode(self, texts: list[str]) -> tuple[list, list]:
+        """Ids of texts that begin with a space, which the second tokenizer adds."""
+        return [self.a.encode_ordinary(t) for t in texts], self.b.encode([t[1:] for t in texts], num_threads=1)
 
 
 @lru_cache(1)
@@ -121,9 +126,8 @@ def spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     token; and how many words each text has."""
     space, nothing = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
     joined = pc.binary_join_element_wise(space, texts.cast(pa.large_string()), nothing)
-    _, offsets, data = joined.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[joined.offset:joined.offset + len(joined) + 1]
-    text = np.frombuffer(data or b"", np.uint8)[:offsets[-1]]
+    offsets, data = offsets_and_data(joined)
+    text = np.frombuffer(data, np.uint8)[:offsets[-1]]
     cut = text == 32
     cut[1:] &= ~_NOT_BEFORE[text[:-1]]
     cut[:-1] &= ~_NOT_AFTER[text[1:]]
@@ -150,13 +154,6 @@ class Aligned(NamedTuple):
     word: np.ndarray  # its distinct word
 
 
-def _concatenate(texts: pa.Array, edges: np.ndarray) -> pa.Array:
-    """One text for the neighbours between each two edges, over the same data."""
-    _, offsets, data = texts.cast(pa.large_string()).buffers()
-    offsets = np.frombuffer(offsets, np.int64)[edges].copy()
-    return pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(offsets), data])
-
-
 def _group_texts(ids: list[np.ndarray], groups: list[np.ndarray], n_words: np.ndarray) -> pa.Array:
     """The ids of every group as text, joined by word."""
     group, side = np.concatenate(groups), np.repeat([0, 1], [len(ids[0]), len(ids[1])])
@@ -168,33 +165,73 @@ def _group_texts(ids: list[np.ndarray], groups: list[np.ndarray], n_words: np.nd
     parts = pc.binary_join_element_wise(pa.array(np.concatenate(ids)[order]).cast(pa.string()), signs, "")
     closing = np.flatnonzero(sign == 2) + 1  # the end of each group
     ends = np.concatenate([[0], closing])[np.concatenate([[0], np.cumsum(n_words)])]
-    return _concatenate(parts, ends)
+    return concatenate(parts, ends)
+
+
+class Tokens(NamedTuple):
+    """Tokens of many words in a row, on either side."""
+
+    ids: list[np.ndarray]
+    ends: list[np.ndarray]  # in bytes
+    counts: list[np.ndarray]  # per word; 0 where the tokenizers disagree on its bytes
+
+
+def encode_words(words: pa.Array, pair: Pair) -> Tokens:
+    """Words that both tokenizers treat apart are encoded in texts of many words.
+    Those that end or go on with white space, and all of a text on which the
+    tokenizers disagree, are encoded one by one."""
+    offsets, data = offsets_and_data(words)
+    text, n = np.frombuffer(data, np.uint8), len(words)
+    second = text[np.minimum(offsets[:-1] + 1, offsets[1:] - 1)]
+    alone = _NOT_BEFORE[text[offsets[1:] - 1]] | _NOT_AFTER[second]
+    breaks = np.flatnonzero(alone)
+    edges = np.unique(np.concatenate([np.arange(0, n, _WORDS), breaks, breaks + 1, [n]]))
+    found: list = [([], []), ([], [])]
+    counts = [np.zeros(n, np.int64), np.zeros(n, np.int64)]
+
+    def encode(edges: np.ndarray) -> list[int]:
+        """Encode the words between edges; returns where the bytes differ."""
+        texts, wrong = concatenate(words, edges).to_pylist(), []
+        for k, (own, *sides) in enumerate(zip(texts, *pair.encode(texts), strict=True)):
+            own = own.encode()
+            if all(b"".join(map(of.__getitem__, ids)) == own for of, ids in zip((pair.a_bytes, pair.b_bytes), sides, strict=True)):
+                first, last = edges[k], edges[k + 1]
+                for side, ids in enumerate(sides):
+                    ids = np.array(ids, np.int64)
+                    ends = offsets[first] + np.cumsum(pair.sizes[side][ids])
+                    counts[side][first:last] = np.diff(np.searchsorted(ends, offsets[first:last + 1], side="right"))
+                    found[side][0].append(ids)
+                    found[side][1].append(ends)
+            else:
+                wrong.append(k)
+        return wrong
+
+    for k in encode(edges):
+        if edges[k + 1] - edges[k] > 1:
+            for i in range(edges[k], edges[k + 1]):
+                encode(np.array([i, i + 1]))
+    ids, ends = ([np.concatenate([np.empty(0, np.int64), *side[i]]) for side in found] for i in (0, 1))
+    order = [np.argsort(e, kind="stable") for e in ends]  # words encoded later return to their place
+    return Tokens([i[o] for i, o in zip(ids, order, strict=True)], [e[o] for e, o in zip(ends, order, strict=True)], counts)
 
 
 def align_texts(texts: pa.Array, pair: Pair) -> Aligned:
     words, counts = spaced_words(pc.fill_null(texts, ""))
     coded = words.dictionary_encode()
-    distinct, index = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
-    ids = pair.encode(distinct)
-    right = np.array([b"".join(map(pair.a_bytes.__getitem__, a)) == b"".join(map(pair.b_bytes.__getitem__, b)) == w.encode()
-                      for w, a, b in zip(distinct, *ids, strict=True)], bool)
+    index = coded.indices.to_numpy().astype(np.int64)
+    ids, ends, n = encode_words(coded.dictionary, pair)
+    size = len(coded.dictionary)
     broken = np.zeros(len(texts), bool)
-    broken[np.repeat(np.arange(len(texts)), counts)[~right[index]]] = True
+    broken[np.repeat(np.arange(len(texts)), counts)[n[0][index] == 0]] = True
     broken |= pc.equal(pc.fill_null(pc.binary_length(texts), 0), 0).to_numpy(zero_copy_only=False)
-    # Words on which the tokenizers disagree have no tokens.
-    ids = [[own if ok else [] for own, ok in zip(side, right, strict=True)] for side in ids]
-    n = [np.array([len(own) for own in side], np.int64) for side in ids]
-    flat = [np.fromiter(chain.from_iterable(side), np.int64, k.sum()) for side, k in zip(ids, n, strict=True)]
-    ends = [np.cumsum(np.fromiter((len(of[i]) for i in side.tolist()), np.int64, len(side)))
-            for side, of in zip(flat, (pair.a_bytes, pair.b_bytes), strict=True)]
     over = merge_ends(*ends)
-    word = np.repeat(np.arange(len(distinct)), n[0])[over.a]
+    word = np.repeat(np.arange(size), n[0])[over.a]
     closed = np.cumsum(over.closes) - over.closes  # group of each overlap
-    group = [closed[np.searchsorted(side, np.arange(len(own)))] for side, own in zip((over.a, over.b), flat, strict=True)]
-    n_groups = np.bincount(word[over.closes], minlength=len(distinct))
+    group = [closed[np.searchsorted(side, np.arange(len(own)))] for side, own in zip((over.a, over.b), ids, strict=True)]
+    n_groups = np.bincount(word[over.closes], minlength=size)
     kept = np.repeat(~broken, counts)
-    return Aligned(index[kept], np.where(broken, 0, counts), *n, n_groups, _group_texts(flat, group, n_groups),
-                   flat[0][over.a], flat[1][over.b], word)
+    return Aligned(index[kept], np.where(broken, 0, counts), *n, n_groups, _group_texts(ids, group, n_groups),
+                   ids[0][over.a], ids[1][over.b], word)
 
 
 def _ask(definition: str, model: bytes):
@@ -231,7 +268,7 @@ def _score(definition: str, model: bytes):
         links = np.bincount(found.word, minlength=len(found.n_a))
         starts = np.cumsum(links) - links
         edges = np.concatenate([[0], np.cumsum(found.counts)])
-        groups = _concatenate(found.groups.take(pa.array(found.index)), edges)
+        groups = concatenate(found.groups.take(pa.array(found.index)), edges)
         return pa.table({
             "id": docs["id"], "n_a": _sums(found.n_a, found), "n_b": _sums(found.n_b, found),
             "n_groups": _sums(found.n_groups, found), "n_links": _sums(links, found),
