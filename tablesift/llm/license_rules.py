@@ -9,12 +9,15 @@ only.  Only SQL functions run here.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesift.llm.columns import let, pack
 
-# Identifier and normalised text of known licence sentences.
+# Identifier and normalised text of known licence sentences.  A star stands for up to
+# twelve words, where licences name a holder or a program.
 SENTENCES = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
                  "associated documentation files the software to deal in the software without restriction including "
@@ -30,18 +33,27 @@ SENTENCES = {
                  "copies",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted "
                  "provided that the following conditions are met",
-    "bsd-endorse": "neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+    "bsd-endorse": "neither the name of * nor the names of its contributors may be used to endorse "
                    "or promote products derived from this software without specific prior written permission",
     "apache-short": "licensed under the apache license version 2 0",
     "apache-use": "you may not use this file except in compliance with the license",
     "apache-long": "licensed under the apache license version 2 0 the license",
     "gpl3-short": "this work is licensed under the gnu general public license version 3",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-                "general public license as published by the free software foundation either version 3 of the license "
-                "or at your option any later version",
-    "gpl2-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-                 "general public license as published by the free software foundation either version 2 of the license "
-                 "or at your option any later version",
+    "gpl-free": "* is free software you can redistribute it and or modify it under the terms of the gnu general public "
+                "license as published by the free software foundation either version 3 of the license or at your option "
+                "any later version",
+    "gpl2-free": "* is free software you can redistribute it and or modify it under the terms of the gnu general public "
+                 "license as published by the free software foundation either version 2 of the license or at your option "
+                 "any later version",
+    "lgpl3-free": "* is free software you can redistribute it and or modify it under the terms of the gnu lesser general "
+                  "public license as published by the free software foundation either version 3 of the license or at your "
+                  "option any later version",
+    "lgpl21-free": "* is free software you can redistribute it and or modify it under the terms of the gnu lesser general "
+                   "public license as published by the free software foundation either version 2 1 of the license or at "
+                   "your option any later version",
+    "agpl3-free": "* is free software you can redistribute it and or modify it under the terms of the gnu affero general "
+                  "public license as published by the free software foundation either version 3 of the license or at your "
+                  "option any later version",
     "mpl2": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "cc-by-nc-4": "licensed under cc by nc 4 0",
     "cc-by-sa-4": "licensed under cc by sa 4 0",
@@ -57,6 +69,9 @@ RULES = [
     ("ISC", ["isc-grant"]),
     ("GPL-3.0-or-later", ["gpl-free"]),
     ("GPL-2.0-or-later", ["gpl2-free"]),
+    ("LGPL-3.0-or-later", ["lgpl3-free"]),
+    ("LGPL-2.1-or-later", ["lgpl21-free"]),
+    ("AGPL-3.0-or-later", ["agpl3-free"]),
     ("GPL-3.0", ["gpl3-short"]),
     ("Apache-2.0", ["apache-short"]),
     ("MPL-2.0", ["mpl2"]),
@@ -67,6 +82,13 @@ RULES = [
     ("CC-BY-4.0", ["cc-by-4"]),
 ]
 
+# Licences that a line "SPDX-License-Identifier: ..." can name.
+SPDX_NAMES = sorted({name for name, _ in RULES} | {
+    "GPL-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "AGPL-3.0-only", "0BSD", "BSL-1.0", "CC0-1.0",
+    "EPL-2.0", "Unlicense", "Zlib"})
+SPDX_LINE = r"(SPDX-License-Identifier:[^\n]*)"
+SPDX = "spdx:"
+
 # A piece ends at a stop followed by space, at an empty line, at the end of a
 # comment, and where the next line begins with a capital.  Other line ends are
 # layout, and so are the marks that begin the lines of a comment.
@@ -79,26 +101,43 @@ def normalize_sentence(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
+def _plain(name: str) -> str:
+    return re.sub(r"[^a-z0-9]+", " ", name.lower())
+
+
 def sentence_ids(text: Column) -> Column:
-    """Known licence sentences of a text in order, as identifiers."""
-    known = F.create_map(*[F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)])
-    longest = sorted(SENTENCES.values(), key=len, reverse=True)
-    pattern = r"(?<=\|)(?:" + "|".join(s.replace(" ", "[ |]") for s in longest) + r")(?=\|)"
-    pieces = F.transform(F.split(F.regexp_replace(text, COMMENT_WORD, ""), PIECE_END), normalize_sentence)
+    """Known licence sentences of a text in order, as identifiers; `spdx:` and the
+    licence for a line that names it."""
+    sentences = SENTENCES | {SPDX + name: f"spdx license identifier {_plain(name)}" for name in SPDX_NAMES}
+    named = {name: s for name, s in sentences.items() if "*" in s}
+    known = F.create_map(*[F.lit(x) for name, s in sentences.items() if name not in named for x in (s, name)])
+    longest = [s.replace(" ", "[ |]").replace("*", r"[^ |]++(?:[ |][^ |]++){0,11}?")
+               for s in sorted(sentences.values(), key=len, reverse=True)]
+    pattern = r"(?<=\|)(?:" + "|".join(longest) + r")(?=\|)"
+    apart = F.regexp_replace(F.regexp_replace(text, COMMENT_WORD, ""), SPDX_LINE, "\n\n$1\n\n")
+    pieces = F.transform(F.split(apart, PIECE_END), normalize_sentence)
     joined = F.concat(F.lit("|"), F.array_join(F.array_remove(pieces, ""), "|"), F.lit("|"))
-    found = F.transform(F.regexp_extract_all(joined, F.lit(pattern), F.lit(0)), lambda s: known[F.translate(s, "|", " ")])
+
+    def identify(found: Column) -> Column:
+        sentence = F.translate(found, "|", " ")
+        return F.coalesce(known[sentence], *[F.when(sentence.like(s.replace("*", "%")), name) for name, s in named.items()])
+
     # Every known licence has one of these words.
-    return F.when(text.rlike(r"(?i)licen[sc]e|permission|permitted|copyright"), found)
+    return F.when(text.rlike(r"(?i)licen[sc]e|permission|permitted|copyright"),
+                  F.transform(F.regexp_extract_all(joined, F.lit(pattern), F.lit(0)), identify))
 
 
 def match_rules(ids: Column) -> Column:
-    """Licences whose rule matches neighbouring identifiers."""
-    left, found = F.concat(F.lit("|"), F.array_join(F.transform(ids, lambda x: F.concat(x, F.lit("|"))), "|")), []
+    """Licences whose rule matches neighbouring identifiers, then those named by
+    an SPDX line."""
+    sentences = F.filter(ids, lambda x: ~x.startswith(SPDX))
+    left, found = F.concat(F.lit("|"), F.array_join(F.transform(sentences, lambda x: F.concat(x, F.lit("|"))), "|")), []
     for name, sequence in RULES:
         pattern = "|" + "||".join(sequence) + "|"
         found.append(F.when(F.contains(left, F.lit(pattern)), F.lit(name)))
         left = F.replace(left, F.lit(pattern), F.lit("/"))
-    return F.array_distinct(F.array_compact(F.array(*found)))
+    named = F.transform(F.filter(ids, lambda x: x.startswith(SPDX)), lambda x: F.substring_index(x, ":", -1))
+    return F.array_distinct(F.concat(F.array_compact(F.array(*found)), named))
 
 
 def recognize_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
