@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesift.llm import (
@@ -120,10 +120,10 @@ def find_licenses(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc.doc_id", "sentences", "licenses", F.size("licenses").alias("n_licenses"))
 
 
-def _span_digests(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+def _span_digests(found: DataFrame, kinds: tuple[str, ...], *more: Column) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), *[count_kind(F.col("base"), k).alias(f"n_{k}") for k in kinds],
                         F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
-                        span_list(F.col("spans")).alias("spans"))
+                        span_list(F.col("spans")).alias("spans"), *more)
 
 
 def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
@@ -137,8 +137,11 @@ def document_secrets(docs: DataFrame) -> DataFrame:
 
 
 def find_secrets(spark: SparkSession, root: str) -> DataFrame:
-    """Credentials in every document, as counts and places."""
-    return _span_digests(document_secrets(read_table(spark, root, "documents")), secret_owners.KINDS)
+    """Credentials in every document, as counts and places; for each, how many
+    owners have it and whether it looks live rather than copied."""
+    each = lambda name: F.transform("spans", lambda s: s[name]).alias(name)
+    return _span_digests(document_secrets(read_table(spark, root, "documents")), secret_owners.KINDS,
+                         each("n_owners"), each("live"))
 
 
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

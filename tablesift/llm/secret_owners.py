@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablesift.llm.columns import pack
 from tablesift.llm.spans import apart_from, find_spans, replace_spans
 from tablesift.session import checkpoint_root
 
@@ -85,9 +86,9 @@ def mask_secrets(docs: DataFrame, found: DataFrame, doc_id: str = "doc_id", text
     its own mark; other texts and all other columns stay as they are."""
     marks = (found.where(F.size("spans") > 0).dropDuplicates(["id", "text_hash"])
              .select(F.struct("id", "text_hash", "spans").alias("found")))
-    own = docs[text]
-    joined = docs.join(marks, docs[doc_id].eqNullSafe(F.col("found.id"))
-                       & (F.xxhash64(own) == F.col("found.text_hash")), "left")
+    own = F.col("doc")[text]
+    joined = pack(docs).join(marks, F.col("doc")[doc_id].eqNullSafe(F.col("found.id"))
+                             & (F.xxhash64(own) == F.col("found.text_hash")), "left")
     mark = lambda s: F.when(s["live"], F.lit("[SECRET]")).otherwise(F.lit("[EXAMPLE KEY]"))
     masked = F.when(F.col("found").isNull(), own).otherwise(replace_spans(own, F.col("found.spans"), mark))
-    return joined.select(*[masked.alias(c) if c == text else docs[c] for c in docs.columns])
+    return joined.select(*[(masked if c == text else F.col("doc")[c]).alias(c) for c in docs.columns])
