@@ -1,9 +1,10 @@
 """Exact inner-product search by the threshold algorithm.
 
-For every dimension a list of the candidates is kept in order of its value.  A
-query walks down all lists together, scores each candidate that it meets, and
-stops once no unseen candidate can reach its k-th score: the values at the
-current depth bound what an unseen one can score.
+For every dimension a list of the candidates is kept in order of its value.
+Queries walk into all lists from both ends, score each candidate that they meet,
+and stop once no unseen candidate can reach their k-th score: the values at the
+current depth bound what an unseen one can score.  Queries walk in groups, so
+that one matrix product scores what they meet.
 
 Candidates and queries are dealt into blocks, and each pair of blocks is one
 task's work, so no task holds more than a block of either.
@@ -12,6 +13,7 @@ task's work, so no task holds more than a block of either.
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 CANDIDATE_BLOCK = 16_384
 QUERY_BLOCK = 4_096
 _FIRST_DEPTH = 32
+_TOGETHER = 256
 
 
 def quantize(vector: Column, scale: int = 64) -> Column:
@@ -31,60 +34,81 @@ def quantize(vector: Column, scale: int = 64) -> Column:
     return F.when(finite & (F.size(vector) > 0), whole)
 
 
+class Found(NamedTuple):
+    """Scored candidates: number of the query, id and score."""
+
+    query: np.ndarray
+    vec_id: np.ndarray
+    score: np.ndarray
+
+    def add(self, more: Found) -> Found:
+        return Found(*[np.concatenate(pair) for pair in zip(self, more, strict=True)])
+
+    def first(self, k: int) -> Found:
+        """The k best of each query, in order."""
+        order = np.lexsort((self.vec_id, -self.score, self.query))
+        query = self.query[order]
+        kept = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+        return Found(*[values[kept] for values in self])
+
+
 class SortedLists:
     """One block of candidates with a sorted list per dimension."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
-        self.order = np.argsort(vectors, axis=0, kind="stable").T.copy()
-        self.values = np.take_along_axis(vectors.T, self.order, axis=1)
-
-    def top(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best, ties to the smaller id."""
-        used = np.flatnonzero(query)
-        weights, n = query[used], len(self.ids)
-        down = weights > 0
-        seen = self.ids == own
-        best_ids, best = np.empty(0, np.int64), np.empty(0, query.dtype)
-        at, step = 0, _FIRST_DEPTH
-        while at < n:
-            to = min(n, at + step)
-            if len(used):
-                met = np.zeros(n, bool)
-                met[self.order[used[down], n - to:n - at]] = True
-                met[self.order[used[~down], at:to]] = True
-                met = np.flatnonzero(met & ~seen)
-            else:
-                to, met = n, np.flatnonzero(~seen)
-            seen[met] = True
-            best = np.concatenate([best, self.vectors[met] @ query])
-            best_ids = np.concatenate([best_ids, self.ids[met]])
-            if len(best) > k:
-                floor = np.partition(best, len(best) - k)[len(best) - k]
-                best_ids, best = best_ids[best >= floor], best[best >= floor]
-            keep = np.lexsort((best_ids, -best))[:k]
-            best_ids, best = best_ids[keep], best[keep]
-            if to < n and len(best) == k:
-                edge = np.where(down, self.values[used, n - to - 1], self.values[used, to])
-                if edge @ weights < best[-1]:
-                    break
-            at, step = to, step * 4
-        return best_ids, best
+        n = len(ids)
+        order = np.argsort(vectors, axis=0, kind="stable")
+        self.values = np.take_along_axis(vectors, order, axis=0)
+        # The depth at which a candidate is first met, from either end of any list.
+        depth = np.full(n, n)
+        from_end = np.minimum(np.arange(n), np.arange(n)[::-1])
+        for column in order.T:
+            depth[column] = np.minimum(depth[column], from_end)
+        met = np.argsort(depth, kind="stable")
+        self.depth, self.ids, self.vectors = depth[met], ids[met], vectors[met]
+
+    def top(self, own: np.ndarray, queries: np.ndarray, k: int) -> Found:
+        """The k best candidates of each query but those with its own id, ties
+        to the smaller id."""
+        n, at, to = len(self.ids), 0, _FIRST_DEPTH
+        best = Found(*[np.empty(0, np.int64)] * 2, np.empty(0, queries.dtype))
+        lowest = np.iinfo(np.int64).min if queries.dtype == np.int64 else -np.inf
+        walking = np.arange(len(queries))
+        while at < n and len(walking):
+            end = int(np.searchsorted(self.depth, to))
+            scores = queries[walking] @ self.vectors[at:end].T
+            wanted = self.ids[at:end] != own[walking, None]
+            if end - at > k:
+                scores[~wanted] = lowest
+                wanted &= scores >= np.partition(scores, end - at - k, axis=1)[:, end - at - k, None]
+            row, column = np.nonzero(wanted)
+            best = best.add(Found(walking[row], self.ids[at:end][column], scores[row, column])).first(k)
+            if end < n:
+                asked = queries[walking]
+                bound = np.maximum(asked, 0) @ self.values[n - 1 - to] + np.minimum(asked, 0) @ self.values[to]
+                last = np.full(len(queries), -np.inf)
+                full = np.flatnonzero(np.bincount(best.query, minlength=len(queries)) == k)
+                last[full] = best.score[np.searchsorted(best.query, full, side="right") - 1]
+                walking = walking[bound >= last[walking]]
+            at, to = end, to * 4
+        return best
 
 
 def _search_block(k: int):
     def search(candidates: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")]
         if len(candidates) and len(queries):
             vectors, asked = np.stack(candidates["vector"]), np.stack(queries["vector"])
             reach = float(np.abs(vectors).max()) * float(np.abs(asked).max()) * vectors.shape[1]
-            exact = np.float64 if reach < 2**53 else np.int64
+            exact = np.float32 if reach < 2**24 else np.float64 if reach < 2**53 else np.int64
             lists = SortedLists(candidates["id"].to_numpy(np.int64), vectors.astype(exact))
-            for own, query in zip(queries["id"].to_numpy(np.int64), asked.astype(exact), strict=True):
-                ids, scores = lists.top(own, query, k)
-                found.append(pd.DataFrame({"query_id": own, "vec_id": ids, "score": scores.astype(np.int64)}))
-        empty = pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        return pd.concat(found) if found else empty
+            ids, asked = queries["id"].to_numpy(np.int64), asked.astype(exact)
+            for at in range(0, len(ids), _TOGETHER):
+                own = ids[at:at + _TOGETHER]
+                best = lists.top(own, asked[at:at + _TOGETHER], k)
+                found.append(pd.DataFrame({"query_id": own[best.query], "vec_id": best.vec_id,
+                                           "score": best.score.astype(np.int64)}))
+        return pd.concat(found)
 
     return search
 
