@@ -17,12 +17,15 @@ from tablesift.functions.text import col
 from tablesift.session import checkpoint_root
 
 
-def _differ(side: Column, cells: list[Column]) -> Column:
-    """Aggregate: whether the cells of the two sides differ as multisets.  Nulls
-    are hashed as such, since a hash function skips them; the halves of a hash
-    are summed apart, so that the sums can't overflow."""
-    row = F.xxhash64(*[x for c in cells for x in (c.isNull(), c)])
-    return (F.sum(side * F.shiftright(row, 32)) != 0) | (F.sum(side * row.bitwiseAND(F.lit(0xFFFFFFFF))) != 0)
+def _hash(cell: Column) -> Column:
+    """A null is hashed as such, since a hash function skips it."""
+    return F.xxhash64(cell.isNull(), cell)
+
+
+def _differ(side: Column, hashed: Column) -> Column:
+    """Aggregate: whether the two sides differ as multisets.  The halves of a
+    hash are summed apart, so that the sums can't overflow."""
+    return (F.sum(side * F.shiftright(hashed, 32)) != 0) | (F.sum(side * hashed.bitwiseAND(F.lit(0xFFFFFFFF))) != 0)
 
 
 def changed_keys(source: DataFrame, copy: DataFrame, key: list[str]) -> DataFrame:
@@ -42,17 +45,17 @@ def changed_keys(source: DataFrame, copy: DataFrame, key: list[str]) -> DataFram
     checkpoint_root(source.sparkSession)
     keys, cells = [f"k{i}" for i in range(len(key))], [f"c{i}" for i in range(len(types))]
     sides = [df.select(F.lit(sign).alias("side"), *[col(c).alias(k) for c, k in zip(key, keys, strict=True)],
-                       *[col(c).alias(x) for c, x in zip(types, cells, strict=True)])
+                       *[_hash(col(c)).alias(x) for c, x in zip(types, cells, strict=True)])
              for df, sign in ((source, 1), (copy, -1))]
     rows, side = sides[0].union(sides[1]), F.col("side")
     found = (rows.groupBy(*keys)
              .agg(F.count_if(side == 1).alias("filas_origen"), F.count_if(side == -1).alias("filas_copia"),
-                  _differ(side, [F.col(x) for x in cells]).alias("changed"))
+                  _differ(side, F.xxhash64(*cells)).alias("changed"))
              .where("changed").drop("changed").checkpoint())
 
     same = lambda a, b: reduce(Column.__and__, [a[k].eqNullSafe(b[k]) for k in keys])
     paired = found.where("filas_origen = filas_copia").select(*keys)
-    names = F.array(*[F.when(_differ(side, [F.col(x)]), F.lit(c)) for c, x in zip(types, cells, strict=True)])
+    names = F.array(*[F.when(_differ(side, F.col(x)), F.lit(c)) for c, x in zip(types, cells, strict=True)])
     columns = (rows.join(paired, same(rows, paired), "left_semi").groupBy(*keys)
                .agg(F.array_compact(names).alias("columnas")))
     return found.join(columns, same(found, columns), "left").select(
