@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from tablesift.operators import references
 from tablesift.operators.definitions import table_definitions, write_script
 from tablesift.operators.load_order import declared_references, load_order
 from tablesift.operators.migrated import changed_keys
-from tablesift.operators.similar import similar_tables
+from tablesift.operators.similar import pairs_to_compare, similar_tables
 from tablesift.session import new_work_dir
 
 NAN = float("nan")
@@ -65,6 +68,21 @@ def test_similar_tables(spark):
     assert similar_tables(df.limit(0)).isEmpty()
 
 
+def test_common_columns_alone_bring_no_tables_together(spark):
+    draw = random.Random(1)
+    tables = [{f"ID_{draw.randrange(5)}", *draw.sample([f"C{i}" for i in range(40)], draw.randrange(2, 30))} for _ in range(500)]
+    tables += [{*draw.sample(sorted(t), len(t) - 1), "NEW"} for t in tables[:40]] + [{*t, "NEW", "X", "Y"} for t in tables[40:80]]
+    for least in (0.5, 0.8):
+        alike = {(a, b) for a, b in combinations(range(len(tables)), 2)
+                 if len(tables[a] & tables[b]) / len(tables[a] | tables[b]) >= least}
+        df = spark.createDataFrame([("A", str(i), c) for i, t in enumerate(tables) for c in t],
+                                   "owner string, table_name string, column_name string")
+        found = {int(r["table_name"]): r["parecidas"] for r in similar_tables(df, least).collect()}
+        assert found == {i: n for i in range(len(tables)) if (n := sum(i in pair for pair in alike))}
+    classes = spark.createDataFrame([(i, sorted(t)) for i, t in enumerate(tables)], "id long, names array<string>")
+    assert pairs_to_compare(classes, 0.8).count() < 10_000  # of 168,000 pairs
+
+
 def test_load_order_with_circles(spark):
     refs = [("a", "b"), ("b", "c"), ("c", "b"), ("c", "d"), ("a", "d"), ("d", "d"), ("a", "b"), ("e", "a"), ("x", "y"), ("y", "x"),
             ("d", "unknown")]
