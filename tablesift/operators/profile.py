@@ -15,6 +15,7 @@ from tablesift.functions import typemap
 from tablesift.functions.numbers import mib, percent_text
 from tablesift.functions.text import col
 from tablesift.operators.cleanse import HELPER, PRESENT_PREFIX, REASON_COLUMN, visible_columns
+from tablesift.operators.frames import row_hashes
 
 DEAD = "MUERTA (BORRAR)"
 ACTIVE = "ACTIVA"
@@ -301,16 +302,17 @@ def approx_length_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
 def duplicate_key_groups(df: DataFrame, key: str) -> DataFrame:
     """Repeated key values: group size and number of distinct full rows.
 
-    Repeated keys are found from the key column alone; only their rows travel.
-    These are grouped by all their columns (null equals null, NaN equals NaN),
-    which spreads a hot key over many tasks; the distinct versions are then
-    counted per key with partial aggregation."""
-    repeated = df.groupBy(col(key).alias("repeated")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("repeated")
-    versions = df.join(repeated, df[f"`{key}`"].eqNullSafe(repeated["repeated"]), "left_semi").groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
+    Instead of the rows, 128-bit hashes of all their columns travel (null equals
+    null, NaN equals NaN).  Grouping by key and hash first spreads a hot key over
+    many tasks; the distinct versions are then counted per key with partial
+    aggregation."""
+    halves = [h.alias(name) for h, name in zip(row_hashes(df), ("__h1", "__h2"), strict=True)]
+    versions = df.select(col(key).alias("__k"), *halves).groupBy("__k", "__h1", "__h2").agg(F.count(F.lit(1)).alias("__n"))
     return (
-        versions.groupBy(col(key))
+        versions.groupBy("__k")
         .agg(F.sum("__n").cast("long").alias("rows"), F.count(F.lit(1)).cast("long").alias("versions"))
         .where(F.col("rows") >= 2)
+        .withColumnRenamed("__k", key)
     )
 
 

@@ -55,6 +55,15 @@ def test_inferred_types(spark):
                       "G": ("object", "TEXT / VARCHAR")}
 
 
+def test_duplicate_key_groups_move_no_cells(spark, capsys):
+    df = spark.createDataFrame([(1, "a", [None, "x"]), (1, "a", ["x", None]), (2, "b", None)], "K long, note string, tags array<string>")
+    found = pf.duplicate_key_groups(df, "K")
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 2)]
+    found.explain("formatted")
+    moved = [step.split("Arguments")[0] for step in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in step]
+    assert moved and not any("note" in step or "tags" in step for step in moved)
+
+
 def test_duplicate_key_groups_counts_versions(spark):
     df = spark.createDataFrame(
         [(1, "a", float("nan")), (1, "a", float("nan")), (1, "b", 1.0), (2, "x", 1.0), (None, "n", 1.0),
