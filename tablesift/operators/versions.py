@@ -3,6 +3,7 @@
 The newest version of a key counts.  Which one that is, and whether others are
 as new, comes from one aggregate over the key, the stamps and a hash of the row,
 so a key held by many rows arrives as one row per task and no task sorts it.
+Only rows whose key may be repeated take part; the others stay where they are.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesift.functions.text import col
+from tablesift.operators.frames import mark_possible, row_hashes
+from tablesift.session import checkpoint_root
 
 STATE = "VERSION_STATE"
 CURRENT = "CURRENT"  # one row per resolved key
@@ -21,10 +24,8 @@ UNRESOLVED = "UNRESOLVED"
 
 def _row_hash(df: DataFrame, sign: int) -> Column:
     """128 bits over all columns as a struct; the other `sign` reverses their
-    order.  Nulls are hashed as such, since a hash function skips them."""
-    cells = [x for c in df.columns for x in (col(c).isNull(), col(c))]
-    halves = [F.xxhash64(F.lit(seed), *cells) for seed in (1, 2)]
-    return F.struct(*[h if sign > 0 else F.bitwise_not(h) for h in halves])
+    order."""
+    return F.struct(*[h if sign > 0 else F.bitwise_not(h) for h in row_hashes(df)])
 
 
 def version_states(df: DataFrame, key: str, newest_by: list[str]) -> DataFrame:
@@ -34,6 +35,17 @@ def version_states(df: DataFrame, key: str, newest_by: list[str]) -> DataFrame:
     one version (null equals null, NaN equals NaN)."""
     if STATE in df.columns:
         raise ValueError(f"source column {STATE} clashes with the state column")
+    checkpoint_root(df.sparkSession)
+    repeated = (df.select(col(key).alias("k")).where("k is not null").groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+                .where("n > 1").select(F.xxhash64("k")).checkpoint())
+    marked = mark_possible(df, F.xxhash64(col(key)), repeated, "__repeated")
+    alone = F.when(col(key).isNull(), UNRESOLVED).otherwise(CURRENT)
+    single = marked.where("not __repeated").drop("__repeated").withColumn(STATE, alone)
+    return single.union(_compared(marked.where("__repeated").drop("__repeated"), key, newest_by))
+
+
+def _compared(df: DataFrame, key: str, newest_by: list[str]) -> DataFrame:
+    """The states of rows found by comparing those of each key."""
     stamps = F.struct(*[F.struct(col(c).isNotNull(), col(c)) for c in newest_by])
     keyed = df.where(col(key).isNotNull())
     newest = (keyed.select(col(key).alias("__k"), F.struct(stamps.alias("at"), _row_hash(df, 1).alias("row")).alias("last"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablesift.operators import declared as dc
 from tablesift.operators import versions as vs
+from tablesift.operators.frames import mark_possible
 from tablesift.operators.references import orphan_rows
 from tablesift.operators.repairs import suggest_repairs, text_values
 from tablesift.plans import audit
@@ -51,6 +52,15 @@ def test_the_newest_version_of_each_key_is_kept(spark):
     assert vs.read_versions(spark, df, empty, vs.CURRENT).count() == 0
 
 
+def test_rows_with_other_keys_need_not_travel(spark):
+    df, keys = spark.range(20_000).withColumn("a b", F.lit("x")), spark.range(0, 20_000, 100).select(F.xxhash64("id"))
+    marked = mark_possible(df, F.xxhash64("id"), keys, "mark")
+    assert marked.columns == ["id", "a b", "mark"] and marked.count() == 20_000
+    found = {r["id"] for r in marked.where("mark").collect()}
+    assert {*range(0, 20_000, 100)} <= found and len(found) < 3000
+    assert mark_possible(df, F.xxhash64("id"), keys.limit(0), "mark").where("mark").isEmpty()
+
+
 def test_repairs_equal_brute_force(spark):
     letters = ["N", "Ñ", "?", "É", "😀", "日"]
     values = ["".join(v) for v in itertools.product(letters, repeat=3)] + ["MU?OZ", "MUÑOZ", "PERE?", "PEREZ", "?", "", None]
