@@ -1,7 +1,9 @@
 """The order in which related tables can be loaded.
 
 Paths between tables are found by joining the paths known so far with themselves,
-so the number of rounds grows with the logarithm of the longest chain.
+so the number of rounds grows with the logarithm of the longest chain.  Most tables
+of a schema are referenced by no other.  No path leads through these, so their
+place follows from the tables that they reference.
 """
 
 from __future__ import annotations
@@ -35,6 +37,11 @@ def _paths(links: DataFrame, longest: int | None = None) -> DataFrame:
     return paths
 
 
+def _inner(links: DataFrame, a: str, b: str) -> DataFrame:
+    """The links from tables that are themselves referenced."""
+    return links.join(links.select(F.col(b).alias(a)).distinct(), a, "left_semi").select(a, b)
+
+
 def load_order(tables: DataFrame, references: DataFrame) -> DataFrame:
     """TABLA, nivel, grupo for each row of `tables` (TABLA, distinct).
 
@@ -46,14 +53,18 @@ def load_order(tables: DataFrame, references: DataFrame) -> DataFrame:
     itself, repeated ones and ones from or to tables not in `tables` count for
     nothing."""
     checkpoint_root(tables.sparkSession)
-    links = (references.join(tables, "TABLA", "left_semi")
-             .join(tables.select(F.col("TABLA").alias("TABLA_REF")), "TABLA_REF", "left_semi").select("TABLA", "TABLA_REF"))
-    reached = _paths(links, longest=1).select("a", "b")
+    links = (references.where("TABLA != TABLA_REF").join(tables, "TABLA", "left_semi")
+             .join(tables.select(F.col("TABLA").alias("TABLA_REF")), "TABLA_REF", "left_semi")
+             .select("TABLA", "TABLA_REF").distinct().checkpoint())
+    reached = _paths(_inner(links, "TABLA", "TABLA_REF"), longest=1).select("a", "b")
     circles = (reached.join(reached.toDF("b", "a"), ["a", "b"]).groupBy(F.col("a").alias("TABLA"))
                .agg(F.min("b").alias("least")))
     groups = (tables.join(circles, "TABLA", "left")
               .select("TABLA", F.least("TABLA", "least").alias("grupo")).checkpoint())
     of = lambda table, group: groups.select(F.col("TABLA").alias(table), F.col("grupo").alias(group))
-    between = links.join(of("TABLA", "g"), "TABLA").join(of("TABLA_REF", "h"), "TABLA_REF").select("g", "h")
-    levels = _paths(between).groupBy(F.col("a").alias("grupo")).agg(F.max("steps").alias("nivel"))
+    between = (links.join(of("TABLA", "g"), "TABLA").join(of("TABLA_REF", "h"), "TABLA_REF")
+               .where("g != h").select("g", "h").distinct().checkpoint())
+    below = _paths(_inner(between, "g", "h")).groupBy(F.col("a").alias("h")).agg(F.max("steps").alias("below"))
+    levels = (between.join(below, "h", "left").groupBy(F.col("g").alias("grupo"))
+              .agg(F.max(F.coalesce("below", F.lit(0)) + 1).alias("nivel")))
     return groups.join(levels, "grupo", "left").select("TABLA", F.coalesce("nivel", F.lit(0).cast("long")).alias("nivel"), "grupo")

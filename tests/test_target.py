@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from tablesift.operators import load_order as order
 from tablesift.operators import references
 from tablesift.operators.definitions import table_definitions, write_script
 from tablesift.operators.load_order import declared_references, load_order
@@ -83,6 +84,16 @@ def test_common_columns_alone_bring_no_tables_together(spark):
     assert pairs_to_compare(classes, 0.8).count() < 10_000  # of 168,000 pairs
 
 
+def test_paths_skip_tables_that_none_references(spark, monkeypatch):
+    paths, seen = order._paths, []
+    monkeypatch.setattr(order, "_paths", lambda links, *more, **named: seen.append(links.count()) or paths(links, *more, **named))
+    refs = [("b", "a"), ("c", "b")] + [(f"t{i}", "abc"[i % 3]) for i in range(90)]
+    tables = spark.createDataFrame([(t,) for t in [*"abc", *[f"t{i}" for i in range(90)]]], "TABLA string")
+    found = {r["TABLA"]: r["nivel"] for r in load_order(tables, spark.createDataFrame(refs, "TABLA string, TABLA_REF string")).collect()}
+    assert found == {"a": 0, "b": 1, "c": 2} | {f"t{i}": i % 3 + 1 for i in range(90)}
+    assert seen == [2, 2]
+
+
 def test_load_order_with_circles(spark):
     refs = [("a", "b"), ("b", "c"), ("c", "b"), ("c", "d"), ("a", "d"), ("d", "d"), ("a", "b"), ("e", "a"), ("x", "y"), ("y", "x"),
             ("d", "unknown")]
