@@ -3,7 +3,8 @@
 Rows of both sides are grouped together, so every key's rows meet once.  Instead
 of the rows, hashes travel: each group sums up 64-bit hashes of its rows, those of
 the copy with the opposite sign, and the sum is 0 if both sides hold the same
-rows.  The columns of a key are compared only if that sum isn't 0.
+rows.  The columns of a key are compared only if that sum isn't 0, and the rows of
+other keys don't travel again.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesift.functions.text import col
+from tablesift.operators.frames import mark_possible
 from tablesift.session import checkpoint_root
 
 
@@ -54,9 +56,11 @@ def changed_keys(source: DataFrame, copy: DataFrame, key: list[str]) -> DataFram
              .where("changed").drop("changed").checkpoint())
 
     same = lambda a, b: reduce(Column.__and__, [a[k].eqNullSafe(b[k]) for k in keys])
-    paired = found.where("filas_origen = filas_copia").select(*keys)
+    key_hash = F.xxhash64(*[_hash(F.col(k)) for k in keys])
+    paired = found.where("filas_origen = filas_copia").select(key_hash)
     names = F.array(*[F.when(_differ(side, F.col(x)), F.lit(c)) for c, x in zip(types, cells, strict=True)])
-    columns = (rows.join(paired, same(rows, paired), "left_semi").groupBy(*keys)
+    columns = (mark_possible(rows, key_hash, paired, "paired").where("paired").groupBy(*keys)
                .agg(F.array_compact(names).alias("columnas")))
+    compared = F.when(F.col("filas_origen") == F.col("filas_copia"), F.col("columnas"))
     return found.join(columns, same(found, columns), "left").select(
-        *[found[k].alias(c) for c, k in zip(key, keys, strict=True)], "filas_origen", "filas_copia", "columnas")
+        *[found[k].alias(c) for c, k in zip(key, keys, strict=True)], "filas_origen", "filas_copia", compared.alias("columnas"))
