@@ -199,7 +199,7 @@ def calibrate(model: Classifier, language: np.ndarray, z: np.ndarray, toxic: np.
 
 def _labelled_texts(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, toxic: str) -> DataFrame:
     """part, id, toxic, language, words: every labelled text, its words hashed,
-    stored in parts of about the same number of texts."""
+    stored in parts of about the same number of texts.  A partition is one part."""
     checkpoint_root(docs.sparkSession)
     known = (labels.where(F.col(doc_id).isNotNull() & F.col(toxic).isNotNull())
              .groupBy(F.col(doc_id).alias("id")).agg(F.max(toxic).cast("int").alias("toxic")).checkpoint())
@@ -217,9 +217,13 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, doc_id: str, text: str,
                 [batch["id"], pa.array(own.language, pa.int32()), pa.ListArray.from_arrays(pa.array(ends), pa.array(words))],
                 ["id", "language", "words"])
 
-    return (found.mapInArrow(hashed, f"id {dict(found.dtypes)['id']}, language int, words array<int>").join(known, "id")
-            .select(F.pmod(key, F.lit(parts)).alias("part"), key.alias("id"), "toxic", "language", "words")
-            .repartition(parts, "part").checkpoint())
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("part", F.pmod(key, F.lit(parts)).cast("int")).repartitionById(parts, F.col("part"))
+
+    # Words and labels are dealt alike, so joining them moves nothing again.
+    words = found.mapInArrow(hashed, f"id {dict(found.dtypes)['id']}, language int, words array<int>")
+    return (dealt(words).join(dealt(known), ["part", "id"])
+            .select("part", key.alias("id"), "toxic", "language", "words").checkpoint())
 
 
 def _read_part(part: pa.Table, learn: bool) -> tuple[Texts, np.ndarray]:
@@ -234,13 +238,24 @@ def _read_part(part: pa.Table, learn: bool) -> tuple[Texts, np.ndarray]:
     return Texts(rows, counts, part["language"].to_numpy()), part["toxic"].to_numpy()
 
 
+def _of_parts(examples: DataFrame, of_part: Callable[[pa.Table], dict[str, np.ndarray]], columns: list[str]) -> DataFrame:
+    """What `of_part` finds in each part, read where it is stored: every pass
+    needs all words, so grouping them again would move them each time."""
+    schema = pa.schema([(c, pa.int64()) for c in columns])
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [b for b in batches if len(b)]
+        if batches:
+            found = of_part(pa.Table.from_batches(batches))
+            yield from pa.table({c: np.asarray(v, np.int64) for c, v in found.items()}, schema=schema).to_batches()
+
+    return examples.mapInArrow(whole, ", ".join(f"{c} long" for c in columns))
+
+
 def _add_up(examples: DataFrame, of_part: Callable[[pa.Table], dict[str, np.ndarray]], keys: list[str],
             sums: list[str]) -> dict[str, np.ndarray]:
     """Sums over all parts of what `of_part` finds in each, by `keys`."""
-    schema = pa.schema([(c, pa.int64()) for c in keys + sums])
-    found = examples.groupBy("part").applyInArrow(
-        lambda part: pa.table({c: np.asarray(v, np.int64) for c, v in of_part(part).items()}, schema=schema),
-        ", ".join(f"{c} long" for c in keys + sums))
+    found = _of_parts(examples, of_part, keys + sums)
     added = found.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]).toArrow().sort_by([(k, "ascending") for k in keys])
     return {c: added[c].to_numpy() for c in keys + sums}
 
