@@ -15,7 +15,6 @@ so far, the first of which comes from best fit.
 
 from __future__ import annotations
 
-import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -28,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tablesift.llm.arrow_text import concatenate
+from tablesift.llm.word_encoder import WordEncoder
 from tablesift.session import new_work_dir
 
 CAPACITY = 2048
@@ -37,55 +36,46 @@ END = 0
 _FILLINGS, _BRANCHES = 200, 20_000
 # Pieces numbered together, on average.
 _SLICE = 1 << 14
-# Bytes of text tokenised together, and distinct words in one text for the tokenizer.
-_TOGETHER, _WORDS = 8 << 20, 1 << 12
+# Bytes of text tokenised together.
+_TOGETHER = 8 << 20
 
 Plan = list[tuple[tuple[int, ...], int]]  # lengths in a sequence, and how many sequences
 
 
 # --- tokens ------------------------------------------------------------------------------
 
-def word_tokens(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
+def word_tokens(texts: pa.Array, encoder: WordEncoder) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in a row, and where each text ends.
 
     The tokenizer must treat the words between white space apart, so that each
-    distinct word is encoded once, in texts of many words."""
+    distinct word is encoded once."""
     words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     coded = words.flatten().dictionary_encode()
-    distinct, index = pc.binary_join_element_wise(coded.dictionary, " ", ""), coded.indices.to_numpy()
-    edges = np.append(np.arange(0, len(distinct), _WORDS), len(distinct))
-    encoded = tokenizer.encode_batch(concatenate(distinct, edges).to_pylist(), add_special_tokens=False)
-    chars = np.cumsum(pc.utf8_length(distinct).to_numpy())
-    sizes, flat = np.zeros(len(distinct), np.int64), [np.empty(0, np.uint32)]
-    for first, last, tokens in zip(edges[:-1], edges[1:], encoded, strict=True):
-        ids, ends = tokens.ids, chars[first:last] - (chars[first - 1] if first else 0)
-        starts = np.fromiter((start for start, _ in tokens.offsets), np.int64, len(ids))
-        sizes[first:last] = np.bincount(np.searchsorted(ends, starts, side="right"), minlength=last - first)
-        flat.append(np.array(ids, np.uint32))
-    n, ends = sizes[index], np.cumsum(sizes[index])
-    places = np.repeat((np.cumsum(sizes) - sizes)[index] - (ends - n), n) + np.arange(n.sum())
+    ids, starts, sizes = encoder.encode(coded.dictionary)
+    index = coded.indices.to_numpy()
+    n = sizes[index]
+    ends = np.cumsum(n)
+    places = np.repeat(starts[index] - (ends - n), n) + np.arange(n.sum())
     offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
-    return np.concatenate(flat)[places], np.concatenate([[0], ends])[offsets[1:]]
+    return ids[places], np.concatenate([[0], ends])[offsets[1:]]
 
 
 @lru_cache(1)
-def _load(definition: str):
+def _load(definition: str) -> WordEncoder:
     """The tokenizer, kept by a Python worker from task to task."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
-    from tokenizers import Tokenizer
-    return Tokenizer.from_str(definition)
+    return WordEncoder(definition)
 
 
 def _cut(definition: str, capacity: int):
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _load(definition)
+        encoder = _load(definition)
         for batch in batches:
             size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
             edges = np.flatnonzero(np.diff(size // _TOGETHER, prepend=0)).tolist()
             for a, b in zip([0, *edges], [*edges, len(batch)], strict=True):
                 if a < b:
                     part, rows = batch.slice(a, b - a), []
-                    ids, ends = word_tokens(part["text"], tokenizer)
+                    ids, ends = word_tokens(part["text"], encoder)
                     for doc, start, end in zip(part["doc_id"].to_pylist(), [0, *ends[:-1]], ends, strict=True):
                         own = np.append(ids[start:end], np.uint32(END)).astype("<u4")
                         rows += [(doc, i, at, min(capacity, len(own) - at), own[at:at + capacity].tobytes())

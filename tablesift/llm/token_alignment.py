@@ -82,7 +82,7 @@ def merge_ends(a: np.ndarray, b: np.ndarray, work: int = PIECE) -> Overlaps:
 
 # --- tokenizers --------------------------------------------------------------------------
 
-def _printed_bytes() -> dict[str, bytes]:
+def printed_bytes() -> dict[str, bytes]:
     """The character that byte-level tokenizers print for each byte: itself if it is
     visible, else one from U+0100 on."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -97,7 +97,7 @@ class Pair:
     def __init__(self, definition: str, model: bytes):
         from sentencepiece import SentencePieceProcessor
         from tiktoken import Encoding
-        printed, parts = _printed_bytes(), json.loads(definition)
+        printed, parts = printed_bytes(), json.loads(definition)
         special = {token["id"] for token in parts["added_tokens"] if token["special"]}
         ranks = {b"".join(printed[c] for c in token): i for token, i in parts["model"]["vocab"].items() if i not in special}
         self.a = Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

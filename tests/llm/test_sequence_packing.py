@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tablesift.llm import queries
 from tablesift.llm import sequence_packing as sp
+from tablesift.llm.word_encoder import WordEncoder
 
 WORDS = queries.tokenizer_definition("word_bpe_49k.json")
 TEXTS = [None, "", " \n ", "one", "Two  words\x0bmore\x1cand\x85more", "l'été ́x é 日本 🙂🙂 they'll 12345", "a" * 5000,
@@ -30,6 +33,28 @@ def test_pieces_hold_the_tokens_of_whole_texts(spark):
         assert all(r["length"] == 300 for r in own[:-1])
 
 
+def test_only_rare_words_need_the_library(monkeypatch):
+    plain = ["Hello,", "don't", "'tis", "it'sit's", "''S", "(a1b2)", "É", "Straße.", "İx", "x²", "supercalifragilistic", "</w>", "~"]
+    rare = ["日本", "a\x85b", "e\u0301", "<|endoftext|>next", "🙂", "", "b" * 300]
+    encoder, by_library, seen = WordEncoder(WORDS), WordEncoder._by_library, []
+    monkeypatch.setattr(WordEncoder, "_by_library", lambda self, words: seen.extend(words.to_pylist()) or by_library(self, words))
+    words = [*plain[:3], *rare, *plain[3:]]
+    ids, starts, sizes = encoder.encode(pa.array(words))
+    whole = Tokenizer.from_str(WORDS)
+    assert [ids[a:a + n].tolist() for a, n in zip(starts, sizes, strict=True)] == [
+        whole.encode(w, add_special_tokens=False).ids for w in words]
+    assert seen == [f"{w} " for w in rare]
+
+
+def test_other_tokenizers_encode_by_the_library():
+    other = json.loads(WORDS)
+    other["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] = r"\S+"
+    encoder, whole = WordEncoder(json.dumps(other)), Tokenizer.from_str(json.dumps(other))
+    ids, starts, sizes = encoder.encode(pa.array(["don't", "a1,"]))
+    assert [ids[a:a + n].tolist() for a, n in zip(starts, sizes, strict=True)] == [
+        whole.encode(w, add_special_tokens=False).ids for w in ("don't", "a1,")]
+
+
 def test_sequences_are_full_and_without_gaps(spark, monkeypatch):
     monkeypatch.setattr(sp, "_SLICE", 50)
     lengths = [*np.random.default_rng(1).integers(1, 60, 600).tolist(), *[7] * 300, 100]
