@@ -127,6 +127,24 @@ def _compare(percent: int):
     return compare
 
 
+def _shared_keys(sets: DataFrame) -> DataFrame:
+    """`node`, `digest`, `keys`: of every set the keys that another set has too,
+    each with its place.  Most sets of a corpus share none and are left out.
+    Where ids repeat, the digest tells the sets of a node apart."""
+    each = sets.select("node", "digest", F.posexplode("keys").alias("place", "value"))
+    shared = each.groupBy("place", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return (each.join(shared, ["place", "value"], "left_semi")
+            .groupBy("node", "digest").agg(F.collect_list(F.struct("place", "value")).alias("keys")))
+
+
+def _table_keys(shared: DataFrame) -> DataFrame:
+    """`node`, `key`: every pair of a set's keys, one from each collection."""
+    first, second = F.filter("keys", lambda k: k["place"] < KEYS), F.filter("keys", lambda k: k["place"] >= KEYS)
+    tables = F.flatten(F.transform(first, lambda a: F.transform(
+        second, lambda b: F.xxhash64(a["value"], b["value"], a["place"] * KEYS + b["place"]))))
+    return shared.select("node", F.explode(tables).alias("key"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """Group documents whose shingle sets are at least `percent` similar.
@@ -144,9 +162,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     sets = (rows.where("id is not null and n_shingles > 0").groupBy(*same)
             .agg(F.min("id").alias("node"), F.first("keys").alias("keys")))
 
-    tables = F.flatten(F.transform(F.slice("keys", 1, KEYS), lambda a, i: F.transform(
-        F.slice("keys", KEYS + 1, KEYS), lambda b, j: F.xxhash64(a, b, i * KEYS + j))))
-    entries = sets.select("node", F.explode(tables).alias("key"))
+    # Sets that meet in a table share both keys, so all others can be left out first.
+    entries = _table_keys(_shared_keys(sets).checkpoint())
     hubs = entries.groupBy("key").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     pairs = (entries.join(hubs, "key").where("node != hub").select("node", "hub").distinct().checkpoint())
 

@@ -38,6 +38,8 @@ FUNCTION_WORDS = {
     "es": "el los las y una por con del",
 }
 _TOGETHER = 1 << 16
+# Texts scored together, to bound the working memory.
+_SCORED = 500
 # Labelled texts in a part, passes over them, and the learning rate.
 _PART, _PASSES, _RATE = 4000, 4, 0.02
 # Parameters are added up as whole numbers, so that their order doesn't matter.
@@ -103,6 +105,10 @@ class Classifier:
         z = self.logits(texts) - self.thresholds[texts.language] + np.log(THRESHOLD / (1 - THRESHOLD))
         return 1 / (1 + np.exp(-np.clip(z.astype(np.float64), -30, 30)))
 
+    def score_texts(self, texts: pa.Array) -> np.ndarray:
+        parts = [self.scores(read_texts(texts.slice(a, _SCORED))) for a in range(0, len(texts), _SCORED)]
+        return np.concatenate([np.empty(0), *parts])
+
     def parameters(self) -> np.ndarray:
         """All that training changes, in rows as wide as the table's."""
         rest = np.concatenate([*[w.ravel() for w in self.filters], self.output, [self.bias]])
@@ -314,6 +320,6 @@ def toxicity_score(text: Column, model: Classifier) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.scores(read_texts(texts)))
+        return pa.array(model.score_texts(texts))
 
     return score(text)
