@@ -9,7 +9,9 @@ independently.  Where two pieces share an end, they are stitched.
 
 How often two ids overlap is counted over the corpus.  Documents lie in blocks; a
 block sends each of its distinct id pairs once, however common, and gets the counts
-of its own pairs back, so no task holds the counts of the corpus.
+of its own pairs back, so no task holds the counts of the corpus.  A pair's row lists
+the blocks that sent it: so the same rows give the counts, the commonest pair of each
+id and the answers, and the texts are encoded once to ask and once to score.
 """
 
 from __future__ import annotations
@@ -31,8 +33,8 @@ from tablesift.llm.byte_bpe import SPLIT_PATTERN
 # Bytes of text in a block on average, and ends merged in one piece.
 BLOCK = 8 << 20
 PIECE = 1 << 16
-# Distinct words encoded in one text.
-_WORDS = 1 << 12
+# Distinct words encoded in one text; sentencepiece slows down on long ones.
+_WORDS = 1 << 9
 
 # Bytes before and after a space that can't belong to white space: both
 # tokenizers then begin a token with that space.
@@ -70,7 +72,8 @@ def merge_ends(a: np.ndarray, b: np.ndarray, work: int = PIECE) -> Overlaps:
     from_b[-1] = len(b)
     found, last = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool))], None
     for i, i_end, j, j_end in zip(from_a[:-1], from_a[1:], from_b[:-1], from_b[1:], strict=True):
-        ends = np.union1d(a[i:i_end], b[j:j_end])
+        ends = np.sort(np.concatenate([a[i:i_end], b[j:j_end]]), kind="stable")  # merges two sorted runs
+        ends = ends[np.append(True, ends[1:] != ends[:-1])[:len(ends)]]
         if len(ends) and ends[0] == last:  # the piece before has this end from the other list
             ends = ends[1:]
         if len(ends):
@@ -106,12 +109,21 @@ class Pair:
         piece = lambda i: bytes([int(self.b.id_to_piece(i)[3:-1], 16)]) if self.b.is_byte(i) else (
             self.b.id_to_piece(i).replace("▁", " ").encode())
         self.b_bytes = {i: piece(i) for i in range(self.b.get_piece_size())}
-        self.sizes = [np.array([len(of.get(i, b"")) for i in range(max(of) + 1)]) for of in (self.a_bytes, self.b_bytes)]
+        self.tokens = [pa.array([of.get(i, b"") for i in range(max(of) + 1)], pa.large_binary())
+                       for of in (self.a_bytes, self.b_bytes)]
 
     def encode(self, texts: list[str]) -> tuple[list, list]:
         """Ids of texts that begin with a space, which the second tokenizer adds."""
         return [self.a.encode_ordinary(t) for t in texts], self.b.encode([t[1:] for t in texts], num_threads=1)
 
+    def ends(self, side: int, ids: np.ndarray, text: pa.Buffer) -> np.ndarray | None:
+        """Where each token of a side ends; None if their bytes are not the text."""
+        if not len(ids):
+            return None
+        _, offsets, data = self.tokens[side].take(pa.array(ids)).buffers()
+        ends = np.frombuffer(offsets, np.int64)[1:len(ids) + 1]
+        return ends if ends[-1] == text.size and data.slice(0, text.size).equals(text) else None
+
 
 @lru_cache(1)
 def _load(definition: str, model: bytes) -> Pair:
@@ -148,23 +160,29 @@ class Aligned(NamedTuple):
     n_a: np.ndarray
     n_b: np.ndarray
     n_groups: np.ndarray
-    groups: pa.Array  # `a1,a2|b1;a3|b2,b3`
-    a: np.ndarray  # ids of each overlap
-    b: np.ndarray
-    word: np.ndarray  # its distinct word
+    ids: list[np.ndarray]  # tokens of the distinct words in a row, on either side
+    over: Overlaps
+    word: np.ndarray  # distinct word of each overlap
+
+    def pairs(self) -> np.ndarray:
+        """Both ids of each overlap as one number."""
+        return self.ids[0][self.over.a] << 32 | self.ids[1][self.over.b]
 
 
-def _group_texts(ids: list[np.ndarray], groups: list[np.ndarray], n_words: np.ndarray) -> pa.Array:
-    """The ids of every group as text, joined by word."""
-    group, side = np.concatenate(groups), np.repeat([0, 1], [len(ids[0]), len(ids[1])])
+def group_texts(found: Aligned) -> pa.Array:
+    """The ids of every group of each distinct word, as `a1,a2|b1;a3|b2,b3;`."""
+    ids, over = found.ids, found.over
+    closed = np.cumsum(over.closes) - over.closes  # group of each overlap
+    groups = [closed[np.searchsorted(side, np.arange(len(own)))] for side, own in zip((over.a, over.b), ids, strict=True)]
+    group, side = np.concatenate(groups), np.repeat(np.array([0, 1], np.int8), [len(ids[0]), len(ids[1])])
     order = np.lexsort((side, group))
     group, side = group[order], side[order]
     same = np.append((group[1:] == group[:-1]) & (side[1:] == side[:-1]), False)
-    sign = np.where(same, 0, np.where(side == 0, 1, 2))
+    sign = np.where(same, np.int8(0), side + np.int8(1))
     signs = pa.array([",", "|", ";"]).take(pa.array(sign))
     parts = pc.binary_join_element_wise(pa.array(np.concatenate(ids)[order]).cast(pa.string()), signs, "")
     closing = np.flatnonzero(sign == 2) + 1  # the end of each group
-    ends = np.concatenate([[0], closing])[np.concatenate([[0], np.cumsum(n_words)])]
+    ends = np.concatenate([[0], closing])[np.concatenate([[0], np.cumsum(found.n_groups)])]
     return concatenate(parts, ends)
 
 
@@ -191,14 +209,15 @@ def encode_words(words: pa.Array, pair: Pair) -> Tokens:
 
     def encode(edges: np.ndarray) -> list[int]:
         """Encode the words between edges; returns where the bytes differ."""
-        texts, wrong = concatenate(words, edges).to_pylist(), []
-        for k, (own, *sides) in enumerate(zip(texts, *pair.encode(texts), strict=True)):
-            own = own.encode()
-            if all(b"".join(map(of.__getitem__, ids)) == own for of, ids in zip((pair.a_bytes, pair.b_bytes), sides, strict=True)):
-                first, last = edges[k], edges[k + 1]
-                for side, ids in enumerate(sides):
-                    ids = np.array(ids, np.int64)
-                    ends = offsets[first] + np.cumsum(pair.sizes[side][ids])
+        wrong = []
+        for k, sides in enumerate(zip(*pair.encode(concatenate(words, edges).to_pylist()), strict=True)):
+            first, last = edges[k], edges[k + 1]
+            own = data.slice(offsets[first], offsets[last] - offsets[first])
+            sides = [np.array(ids, np.int64) for ids in sides]
+            all_ends = [pair.ends(side, ids, own) for side, ids in enumerate(sides)]
+            if all(ends is not None for ends in all_ends):
+                for side, (ids, ends) in enumerate(zip(sides, all_ends, strict=True)):
+                    ends = offsets[first] + ends
                     counts[side][first:last] = np.diff(np.searchsorted(ends, offsets[first:last + 1], side="right"))
                     found[side][0].append(ids)
                     found[side][1].append(ends)
@@ -226,19 +245,15 @@ def align_texts(texts: pa.Array, pair: Pair) -> Aligned:
     broken |= pc.equal(pc.fill_null(pc.binary_length(texts), 0), 0).to_numpy(zero_copy_only=False)
     over = merge_ends(*ends)
     word = np.repeat(np.arange(size), n[0])[over.a]
-    closed = np.cumsum(over.closes) - over.closes  # group of each overlap
-    group = [closed[np.searchsorted(side, np.arange(len(own)))] for side, own in zip((over.a, over.b), ids, strict=True)]
-    n_groups = np.bincount(word[over.closes], minlength=size)
     kept = np.repeat(~broken, counts)
-    return Aligned(index[kept], np.where(broken, 0, counts), *n, n_groups, _group_texts(ids, group, n_groups),
-                   ids[0][over.a], ids[1][over.b], word)
+    return Aligned(index[kept], np.where(broken, 0, counts), *n, np.bincount(word[over.closes], minlength=size), ids, over, word)
 
 
 def _ask(definition: str, model: bytes):
     """The distinct id pairs of a block and how often each is linked."""
     def ask(docs: pa.Table) -> pa.Table:
         found = align_texts(docs["text"].combine_chunks(), _load(definition, model))
-        pairs, places = np.unique(found.a << 32 | found.b, return_inverse=True)
+        pairs, places = np.unique(found.pairs(), return_inverse=True)
         uses = np.bincount(found.index, minlength=len(found.n_a))
         links = np.bincount(places, uses[found.word], len(pairs)).astype(np.int64)
         pairs, links = pairs[links > 0], links[links > 0]
@@ -263,12 +278,12 @@ def _score(definition: str, model: bytes):
         pairs, count = np.append(pairs[order], -1), np.append(answers["count"].to_numpy()[order], 0)
         best = np.append(answers["best"].to_numpy()[order], False)
         # Pairs of texts that take no part have no answer, and nobody reads their sums.
-        at = np.searchsorted(pairs[:-1], found.a << 32 | found.b)
+        at = np.searchsorted(pairs[:-1], found.pairs())
         per_word = lambda values: np.add.reduceat(np.append(values, 0), starts) * (links > 0)
         links = np.bincount(found.word, minlength=len(found.n_a))
         starts = np.cumsum(links) - links
         edges = np.concatenate([[0], np.cumsum(found.counts)])
-        groups = concatenate(found.groups.take(pa.array(found.index)), edges)
+        groups = concatenate(group_texts(found).take(pa.array(found.index)), edges)
         return pa.table({
             "id": docs["id"], "n_a": _sums(found.n_a, found), "n_b": _sums(found.n_b, found),
             "n_groups": _sums(found.n_groups, found), "n_links": _sums(links, found),
@@ -295,11 +310,10 @@ def align_tokens(docs: DataFrame, tokenizer: str, model: bytes, doc_id: str = "d
     placed = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).withColumn(
         "block", F.pmod(F.xxhash64("id", "text"), F.lit(1 + size // block_bytes)))
     asked = placed.groupBy("block").applyInArrow(_ask(tokenizer, model), "block long, a long, b long, links long")
-    dealt = asked.repartition("a", "b")
-    best = dealt.groupBy("a", "b").agg(F.sum("links").alias("n")).groupBy("b").agg(F.max("n").alias("most"))
     # A pair has one row per block at most.
-    counted = dealt.withColumn("count", F.sum("links").over(Window.partitionBy("a", "b")))
-    answers = counted.join(best, "b").select("block", "a", "b", "count", (F.col("count") == F.col("most")).alias("best"))
+    counted = asked.groupBy("a", "b").agg(F.sum("links").alias("count"), F.collect_list("block").alias("blocks"))
+    best = F.col("count") == F.max("count").over(Window.partitionBy("b"))
+    answers = counted.withColumn("best", best).select(F.explode("blocks").alias("block"), "a", "b", "count", "best")
     return placed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _score(tokenizer, model), "id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
                                   "groups string")

@@ -85,3 +85,11 @@ def test_nothing_to_align(spark):
     assert ta.align_tokens(docs, DEFINITION, MODEL).count() == 0
     none = ta.align_tokens(spark.createDataFrame([(1, None), (1, None)], docs.schema), DEFINITION, MODEL).collect()
     assert [tuple(r) for r in none] == [(1, 0, 0, 0, 0, 0, 0, "")] * 2
+
+
+def test_texts_are_encoded_once_to_count_pairs(spark):
+    docs = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
+    plan = ta.align_tokens(docs, DEFINITION, MODEL)._jdf.queryExecution().executedPlan().toString()
+    operators = [line for line in plan.splitlines() if "GroupsInArrow" in line]
+    assert sum("FlatMapGroupsInArrow" in line for line in operators) == 1
+    assert sum("FlatMapCoGroupsInArrow" in line for line in operators) == 1
